@@ -1,0 +1,73 @@
+"""Bounded-memory frequent-item summaries (Misra-Gries), merged across partitions.
+
+Each partition streams its keys through a summary of at most ``k`` counters,
+one Arrow batch at a time, so a task holds at most ``k`` counters plus one
+batch whatever the partition size. The per-partition summaries are then
+merged with an ordinary ``groupBy().sum()`` (a few thousand rows per
+partition). For a stream of ``N`` keys a Misra-Gries counter underestimates
+the true count by at most ``N / (k + 1)``, and the sum of per-partition
+summaries keeps that bound for the whole input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tollbook.operators.broadcast import single_row_join
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from
+    all and drop those that reach zero."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {key: c - cut for key, c in counts.items() if c > cut}
+
+
+def misra_gries_partitions(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Per-partition summaries as rows (item, count), plus one row per
+    partition with a NULL item whose count is the partition's number of keys."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        seen = 0
+        for batch in batches:
+            values = batch[key]
+            seen += len(values)
+            for item, c in values.value_counts(sort=False).items():
+                counts[item] = counts.get(item, 0) + int(c)
+            counts = _reduce(counts, k)
+        items = pd.Series([*counts.keys(), None], dtype="Int64")
+        totals = pd.Series([*counts.values(), seen], dtype="int64")
+        yield pd.DataFrame({"item": items, "count": totals})
+
+    return df.select(key).mapInPandas(summarise, "item long, count long")
+
+
+def heavy_hitters(df: DataFrame, key: str, min_share: float, slack: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the non-NULL ``key`` values.
+
+    Estimates are within ``slack / 2`` x N of the true counts; every key with a
+    true share of ``min_share`` or more is returned, and none with less than
+    ``min_share - slack``. Returns (key, count_estimate, n). The input is read
+    once: the merged summary is one aggregation whose NULL-item row is N, and
+    both uses of it share the same shuffle.
+    """
+    k = int(1.0 / (slack / 2.0)) + 1
+    summaries = misra_gries_partitions(df.where(F.col(key).isNotNull()), key, k)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    total = merged.where(F.col("item").isNull()).select(F.col("count").alias("n"))
+    candidates = merged.where(F.col("item").isNotNull())
+    # Merged counters underestimate by at most N/(k+1) < slack/2 x N; adding
+    # half of that bound back centres the error.
+    bound = F.col("n") / F.lit(float(k + 1))
+    estimate = F.col("count") + bound / F.lit(2.0)
+    kept = single_row_join(candidates, total).where(F.col("count") + bound >= F.lit(min_share) * F.col("n"))
+    return kept.select(
+        F.col("item").alias(key), estimate.cast("double").alias("count_estimate"), F.col("n")
+    ).where(F.col("count_estimate") >= F.lit(min_share - slack / 2.0) * F.col("n"))
