@@ -1,0 +1,49 @@
+WITH cli AS (
+    SELECT account_id, count(*) AS n, max(country) AS country,
+           max(mobile_rate) AS mobile_rate, max(landline_rate) AS landline_rate
+    FROM client_rates GROUP BY account_id
+), car AS (
+    SELECT account_id, count(*) AS n, max(vendor) AS vendor, max(country) AS country,
+           max(number_type) AS number_type, max(mobile_rate) AS mobile_rate, max(landline_rate) AS landline_rate
+    FROM carrier_rates GROUP BY account_id
+), joined AS (
+    SELECT s.period, s.customer, s.account_id, s.duration_seconds, s.called_from, s.call_start,
+           cli.n AS client_rows, car.n AS carrier_rows,
+           CASE WHEN cli.n = 1 THEN cli.country END AS country,
+           CASE WHEN car.n = 1 THEN car.vendor END AS vendor,
+           CASE WHEN car.n = 1 THEN car.country END AS carrier_country,
+           CASE WHEN car.n = 1 THEN car.number_type END AS number_type,
+           CASE WHEN cli.n = 1 THEN cli.mobile_rate END AS cli_mobile,
+           CASE WHEN cli.n = 1 THEN cli.landline_rate END AS cli_landline,
+           CASE WHEN car.n = 1 THEN car.mobile_rate END AS car_mobile,
+           CASE WHEN car.n = 1 THEN car.landline_rate END AS car_landline
+    FROM staged s
+    LEFT JOIN cli ON cli.account_id = s.account_id
+    LEFT JOIN car ON car.account_id = s.account_id
+), ruled AS (
+    SELECT j.*, r.vendor AS rule_vendor, r.minimum_seconds AS m, r.step_seconds AS st, r.direction AS dir,
+           CASE WHEN j.client_rows IS NULL THEN 'no_client_rate'
+                WHEN j.carrier_rows IS NULL THEN 'no_carrier_rate'
+                WHEN j.client_rows > 1 OR j.carrier_rows > 1 THEN 'ambiguous_rate'
+                WHEN r.vendor IS NULL THEN 'unknown_vendor'
+                WHEN j.duration_seconds IS NULL THEN 'no_duration'
+                ELSE 'ok' END AS status
+    FROM joined j LEFT JOIN vendor_rules r ON r.vendor = j.vendor
+), timed AS (
+    SELECT *,
+        (duration_seconds + ((-duration_seconds) % 60 + 60) % 60) // 60 AS client_minutes,
+        CASE WHEN m IS NULL THEN
+                 CASE dir WHEN 'truncate' THEN duration_seconds - duration_seconds % st
+                          WHEN 'up' THEN duration_seconds + ((-duration_seconds) % st + st) % st END
+             WHEN duration_seconds <= m THEN m
+             ELSE m + CASE dir WHEN 'truncate' THEN (duration_seconds - m) - (duration_seconds - m) % st
+                               WHEN 'up' THEN (duration_seconds - m) + ((m - duration_seconds) % st + st) % st END
+        END AS billed_seconds
+    FROM ruled
+)
+SELECT period, customer, account_id, duration_seconds, called_from, call_start,
+       country, vendor, carrier_country, number_type, client_minutes, billed_seconds,
+       CASE WHEN status = 'ok' THEN CAST(client_minutes * CASE WHEN called_from = 'Mobile' THEN cli_mobile ELSE cli_landline END AS DECIMAL(38,6)) END AS revenue,
+       CASE WHEN status = 'ok' THEN CAST(billed_seconds * CASE WHEN called_from = 'Mobile' THEN car_mobile ELSE car_landline END AS DECIMAL(38,6)) END AS cost,
+       status
+FROM timed

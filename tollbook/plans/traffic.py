@@ -188,7 +188,9 @@ def vendor_share_by_country(ledger: DataFrame) -> DataFrame:
         F.col("billed").cast("long").alias("billed_seconds"),
         rating.money(F.col("cost")).alias("total_cost"),
         (F.col("calls") / F.sum("calls").over(country)).cast("double").alias("call_share"),
-        F.when(country_cost != F.lit(0), (F.col("cost") / country_cost).cast("double")).alias("cost_share"),
+        F.when(country_cost != F.lit(0), F.col("cost").cast("double") / country_cost.cast("double")).alias(
+            "cost_share"
+        ),
     )
 
 
@@ -224,7 +226,7 @@ def number_type_mix_by_client(ledger: DataFrame) -> DataFrame:
         F.col("calls").cast("long"),
         rating.money(F.col("revenue")).alias("total_billing"),
         rating.money(F.col("cost")).alias("total_cost"),
-        F.when(customer_revenue != F.lit(0), (F.col("revenue") / customer_revenue).cast("double")).alias(
+        F.when(customer_revenue != F.lit(0), F.col("revenue").cast("double") / customer_revenue.cast("double")).alias(
             "revenue_share"
         ),
     )
@@ -286,7 +288,7 @@ def client_call_profile(ledger: DataFrame) -> DataFrame:
         F.col("calls").cast("long"),
         F.col("avg_duration").cast("double"),
         (F.col("minutes") / F.col("calls")).cast("double").alias("minutes_per_call"),
-        F.when(F.col("minutes") != F.lit(0), (F.col("revenue") / F.col("minutes")).cast("double")).alias(
+        F.when(F.col("minutes") != F.lit(0), F.col("revenue").cast("double") / F.col("minutes")).alias(
             "revenue_per_minute"
         ),
         F.col("max_duration").cast("long"),
