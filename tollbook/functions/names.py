@@ -25,11 +25,24 @@ def fold_text(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name.strip()).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def _fold_series(names: pd.Series) -> pd.Series:
-    return names.map(fold_text, na_action="ignore")
+def _make_fold_udf():
+    # Built in a closure so Spark ships the function by value: executors need
+    # only the standard library and pandas, not this package.
+    def fold(names: pd.Series) -> pd.Series:
+        def one(name):
+            return unicodedata.normalize("NFC", name.strip()).casefold()
+
+        return names.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())
+
+
+_FOLD = None
 
 
 def fold_name(name: Column) -> Column:
     """Folded key of a customer-name Column."""
-    return _fold_series(name)
+    global _FOLD
+    if _FOLD is None:
+        _FOLD = _make_fold_udf()
+    return _FOLD(name)

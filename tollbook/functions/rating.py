@@ -8,6 +8,7 @@ floating point, and money stays decimal until it is rounded for output.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -150,8 +151,8 @@ def margin_pct_zero_guarded(billing: Column, cost: Column) -> Column:
 
 def ceil_div_positive(numerator: Column, denominator: Column) -> Column:
     """Exact ``ceil(numerator / denominator)`` for decimal inputs with at most
-    12 decimals and ``denominator > 0``; both are scaled to integers first."""
-    scale = F.lit(10**12).cast("decimal(13,0)")
-    n = (numerator.cast("decimal(38,12)") * scale).cast("decimal(38,0)")
-    d = (denominator.cast("decimal(38,12)") * scale).cast("decimal(38,0)")
+    10 decimals and ``denominator > 0``; both are scaled to integers first."""
+    scale = F.lit(Decimal(10**10))
+    n = (numerator.cast("decimal(38,10)") * scale).cast("decimal(38,0)")
+    d = (denominator.cast("decimal(38,10)") * scale).cast("decimal(38,0)")
     return ((n + F.pmod(-n, d)) / d).cast("decimal(38,0)")

@@ -123,14 +123,13 @@ def rate_change_impact(ledger: DataFrame, scenarios: DataFrame, dims: list[str]
     sums = _split_sums(ledger, dims)
     one = F.lit(1)
     with_s = sums.join(bounded_broadcast(scenarios), how="inner", on=F.lit(True))
-    billing = rating.money(
-        F.col("rm") * (one + F.col("client_mobile")) + F.col("rl") * (one + F.col("client_landline"))
-    )
-    cost = rating.money(
-        F.col("cm") * (one + F.col("carrier_mobile")) + F.col("cl") * (one + F.col("carrier_landline"))
-    )
-    base_billing = rating.money(F.col("rm") + F.col("rl"))
-    base_cost = rating.money(F.col("cm") + F.col("cl"))
+    # Sums are narrowed to decimal(24,6) so that the products with the
+    # decimal(7,4) changes keep all ten decimals before the final rounding.
+    rm, rl, cm, cl = (F.col(c).cast("decimal(24,6)") for c in ("rm", "rl", "cm", "cl"))
+    billing = rating.money(rm * (one + F.col("client_mobile")) + rl * (one + F.col("client_landline")))
+    cost = rating.money(cm * (one + F.col("carrier_mobile")) + cl * (one + F.col("carrier_landline")))
+    base_billing = rating.money(rm + rl)
+    base_cost = rating.money(cm + cl)
     margin = rating.margin_pct(billing, cost)
     base_margin = rating.margin_pct(base_billing, base_cost)
     return with_s.select(
@@ -169,17 +168,21 @@ def required_rate_increase(
     must satisfy R + x Rs - C >= t (R + x Rs), i.e. x >= (C - (1-t) R) /
     ((1-t) Rs). It is rounded up to a whole basis point, exactly; 0 when the
     target is met already and NULL when there is no revenue in scope.
+    Amounts are sized so that no decimal product drops a digit: sums keep 6
+    decimals and the target at most 4.
     """
     dims = dims or []
     sums = _split_sums(ledger, dims)
-    keep = F.lit(Decimal(1) - target)
-    r = F.col("rm") + F.col("rl")
-    c = F.col("cm") + F.col("cl")
-    met = (r - c) >= F.lit(target) * r
+    amount = "decimal(24,6)"
+    keep = F.lit(Decimal(1) - target).cast("decimal(5,4)")
+    rm, rl = F.col("rm").cast(amount), F.col("rl").cast(amount)
+    r = (rm + rl).cast(amount)
+    c = (F.col("cm") + F.col("cl")).cast(amount)
+    met = (r - c) >= F.lit(target).cast("decimal(5,4)") * r
+    shortfall = (c - keep * r) * F.lit(Decimal(10000))
     rows = []
     for scope in SCOPES:
-        rs = r if scope == "both" else (F.col("rm") if scope == "mobile" else F.col("rl"))
-        shortfall = (c - keep * r) * F.lit(10000)
+        rs = r if scope == "both" else (rm if scope == "mobile" else rl)
         bp = rating.ceil_div_positive(shortfall, keep * rs)
         value = F.when(met, F.lit(0)).when(rs > F.lit(0), bp)
         rows.append(F.struct(F.lit(scope).alias("scope"), value.cast("long").alias("increase_bp")))
