@@ -106,13 +106,21 @@ def margin_pivot_country_by_month(ledger: DataFrame, periods: list[str]) -> Data
 
 
 def _split_sums(ledger: DataFrame, dims: list[str]) -> DataFrame:
-    """Unrounded revenue and cost split into mobile and other origins."""
+    """Unrounded revenue and cost split into mobile and other origins.
+
+    NULL amounts are skipped, so a part with no priced call sums to 0 rather
+    than NULL and one unpriced call cannot blank out a whole group.
+    """
     m = rating.is_mobile(F.col("called_from"))
+
+    def part(flag, column):
+        return F.coalesce(F.sum(F.when(flag, F.col(column)).otherwise(F.lit(0))), F.lit(0))
+
     return ok_calls(ledger).groupBy(*dims).agg(
-        F.sum(F.when(m, F.col("revenue")).otherwise(F.lit(0))).alias("rm"),
-        F.sum(F.when(~m, F.col("revenue")).otherwise(F.lit(0))).alias("rl"),
-        F.sum(F.when(m, F.col("cost")).otherwise(F.lit(0))).alias("cm"),
-        F.sum(F.when(~m, F.col("cost")).otherwise(F.lit(0))).alias("cl"),
+        part(m, "revenue").alias("rm"),
+        part(~m, "revenue").alias("rl"),
+        part(m, "cost").alias("cm"),
+        part(~m, "cost").alias("cl"),
     )
 
 
