@@ -74,66 +74,79 @@ def stage_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def billing_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client billing per customer name, priced on the client card the way the legacy billing report does it."""
     i = Inputs(spark, source_dir)
     return reports.billing_by_client(i.staged(), i.client_rates())
 
 
 def margin_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin per client country as the legacy report computes them, customer-level overcount included."""
     i = Inputs(spark, source_dir)
     return reports.margin_by_country(i.staged(), i.client_rates(), i.carrier_rates())
 
 
 def cost_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier cost per vendor, the sum of the legacy report's rounded per-group costs."""
     i = Inputs(spark, source_dir)
     return reports.cost_by_vendor(i.staged(), i.carrier_rates())
 
 
 def margin_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin per vendor as the legacy report attributes them through the account's carrier rows."""
     i = Inputs(spark, source_dir)
     return reports.margin_by_vendor(i.staged(), i.client_rates(), i.carrier_rates())
 
 
 def margin_by_number_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin per carrier number type as the legacy report computes them."""
     i = Inputs(spark, source_dir)
     return reports.margin_by_number_type(i.staged(), i.client_rates(), i.carrier_rates())
 
 
 def margin_by_country_vendor_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin per (client country, vendor, customer) as the legacy three-key report computes them."""
     i = Inputs(spark, source_dir)
     return reports.margin_by_country_vendor_client(i.staged(), i.client_rates(), i.carrier_rates())
 
 
 def account_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded client billing per customer, account and client country: the subtotal the margin reports build on."""
     i = Inputs(spark, source_dir)
     return reports.account_billing(i.staged(), i.client_rates())
 
 
 def account_billing_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded client billing per customer, account, client country and raw call origin."""
     i = Inputs(spark, source_dir)
     return reports.account_billing(i.staged(), i.client_rates(), by_origin=True)
 
 
 def vendor_cost_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The legacy reports' rounded carrier-cost subtotals, one row per cost group."""
     i = Inputs(spark, source_dir)
     return reports.vendor_cost_groups(i.staged(), i.carrier_rates())
 
 
 def vendor_cost_groups_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The legacy number-type report's cost subtotals: cost groups split by carrier number type."""
     i = Inputs(spark, source_dir)
     return reports.vendor_cost_groups(i.staged(), i.carrier_rates(), by_number_type=True)
 
 
 def customer_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, how much pairing subtotals on the customer name alone multiplies billing and cost."""
     i = Inputs(spark, source_dir)
     return reports.customer_fanout_audit(i.staged(), i.client_rates(), i.carrier_rates())
 
 
 def rounding_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor, the carrier cost gained or lost by rounding each small subtotal before summing."""
     i = Inputs(spark, source_dir)
     return reports.rounding_leakage(i.staged(), i.carrier_rates())
 
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the legacy billing, the legacy fan-out billing and the once-per-call ledger billing, with differences."""
     i = Inputs(spark, source_dir)
     return reports.report_reconciliation(i.staged(), i.client_rates(), i.carrier_rates(), i.ledger())
 
@@ -153,79 +166,97 @@ def call_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_margin_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per customer, each call counted once on its own account's cards."""
     return analyses.ledger_margin(Inputs(spark, source_dir).ledger(), ["customer"])
 
 
 def ledger_margin_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per client country, each call counted once on its own account's cards."""
     return analyses.ledger_margin(Inputs(spark, source_dir).ledger(), ["country"])
 
 
 def ledger_margin_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per vendor, each call counted once on its own account's cards."""
     return analyses.ledger_margin(Inputs(spark, source_dir).ledger(), ["vendor"])
 
 
 def ledger_margin_by_number_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per carrier number type, each call counted once on its own account's cards."""
     return analyses.ledger_margin(Inputs(spark, source_dir).ledger(), ["number_type"])
 
 
 def ledger_margin_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per raw call origin value, each call counted once on its own account's cards."""
     return analyses.ledger_margin(Inputs(spark, source_dir).ledger(), ["called_from"])
 
 
 def ledger_margin_by_country_vendor_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per (client country, vendor, customer), each call counted once."""
     return analyses.ledger_margin(Inputs(spark, source_dir).ledger(), ["country", "vendor", "customer"])
 
 
 def ledger_margin_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per account, each call counted once on its own account's cards."""
     return analyses.ledger_margin_by_account(Inputs(spark, source_dir).ledger())
 
 
 def margin_pivot_vendor_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin cross-tab: a row per vendor plus a total row, a column per origin class plus a total."""
     return analyses.margin_pivot_vendor_by_origin(Inputs(spark, source_dir).ledger())
 
 
 def margin_pivot_country_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing and margin cross-tab: a row per client country plus a total row, a column per file month plus a total."""
     i = Inputs(spark, source_dir)
     return analyses.margin_pivot_country_by_month(i.ledger(), [m.period for m in i.months])
 
 
 def rate_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overall billing, cost and margin under each rate-change scenario, against current rates."""
     i = Inputs(spark, source_dir)
     return analyses.rate_change_impact(i.ledger(), i.scenarios())
 
 
 def rate_change_impact_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin under each rate-change scenario per client country."""
     i = Inputs(spark, source_dir)
     return analyses.rate_change_impact(i.ledger(), i.scenarios(), ["country"])
 
 
 def rate_change_impact_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin under each rate-change scenario per customer."""
     i = Inputs(spark, source_dir)
     return analyses.rate_change_impact(i.ledger(), i.scenarios(), ["customer"])
 
 
 def margin_target_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each rate-change scenario reaches the gross margin target overall, and by how much."""
     i = Inputs(spark, source_dir)
     return analyses.margin_target_check(analyses.rate_change_impact(i.ledger(), i.scenarios()))
 
 
 def required_rate_increase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client rate increase in basis points that lifts overall gross margin to the target, per rate scope."""
     return analyses.required_rate_increase(Inputs(spark, source_dir).ledger())
 
 
 def required_rate_increase_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the client rate increase in basis points that reaches the margin target, per rate scope."""
     return analyses.required_rate_increase(Inputs(spark, source_dir).ledger(), dims=["customer"])
 
 
 def client_profit_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 customers with the highest gross profit."""
     return analyses.profit_ranking(Inputs(spark, source_dir).ledger(), "customer", top=20)
 
 
 def vendor_rank_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Within each client country, every vendor ranked by gross profit."""
     return analyses.profit_ranking(Inputs(spark, source_dir).ledger(), "vendor", within=["country"])
 
 
 def country_profit_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every client country ranked by gross profit."""
     return analyses.profit_ranking(Inputs(spark, source_dir).ledger(), "country")
 
 
@@ -233,16 +264,19 @@ def country_profit_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vendor's best carrier rate per carrier country and number type."""
     i = Inputs(spark, source_dir)
     return vendors.vendor_offers(i.carrier_rates(), i.vendor_rules())
 
 
 def cheapest_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reprice each account's billable traffic under every competing vendor offer and name the cheapest."""
     i = Inputs(spark, source_dir)
     return vendors.cheapest_vendor(i.ledger(), i.carrier_rates(), i.vendor_rules())
 
 
 def vendor_reallocation_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier segments to move to their cheapest vendor offers, biggest saving first, until the margin target is met."""
     i = Inputs(spark, source_dir)
     return vendors.vendor_reallocation_plan(i.ledger(), i.carrier_rates(), i.vendor_rules())
 
@@ -262,44 +296,54 @@ def quarantine_bad_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rate_card_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, repeated, conflicting, zero or NULL prices on both rate cards, and vendors without a rule."""
     i = Inputs(spark, source_dir)
     return audits.rate_card_audit(i.raw_calls(), i.client_rates(), i.carrier_rates(), i.vendor_rules())
 
 
 def unrated_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls and seconds that cannot be billed, by ledger status and file month."""
     return audits.unrated_traffic(Inputs(spark, source_dir).ledger())
 
 
 def unknown_vendor_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic on carrier vendors that have no rating rule."""
     i = Inputs(spark, source_dir)
     return audits.unknown_vendor_traffic(i.staged(), i.carrier_rates(), i.vendor_rules())
 
 
 def customer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer names that differ only in case, surrounding white space or Unicode form."""
     return audits.customer_name_variants(Inputs(spark, source_dir).staged())
 
 
 def account_customer_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts billed under more than one folded customer name."""
     return audits.account_customer_conflicts(Inputs(spark, source_dir).staged())
 
 
 def duplicate_call_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exactly repeated call rows per file month."""
     return audits.duplicate_call_rows(Inputs(spark, source_dir).raw_calls())
 
 
 def origin_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw call-origin value with its volume and the client rate it receives."""
     return audits.origin_value_audit(Inputs(spark, source_dir).staged())
 
 
 def loss_making_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose billable calls cost more than they bill."""
     return audits.loss_making_accounts(Inputs(spark, source_dir).ledger())
 
 
 def zero_price_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that bill nothing while their calls still cost carrier money."""
     return audits.zero_price_accounts(Inputs(spark, source_dir).ledger())
 
 
 def late_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late calls per file month and how many days before the month they started."""
     i = Inputs(spark, source_dir)
     return audits.late_calls(i.raw_calls(), i.months)
 
@@ -308,59 +352,73 @@ def late_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def margin_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per billing file month."""
     return traffic.margin_by_period(Inputs(spark, source_dir).ledger())
 
 
 def client_monthly_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin per customer and file month, the basis of monthly invoices."""
     return traffic.client_monthly_billing(Inputs(spark, source_dir).ledger())
 
 
 def client_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, billing in each file month and the month-to-month changes."""
     i = Inputs(spark, source_dir)
     return traffic.client_month_over_month(i.ledger(), [m.period for m in i.months])
 
 
 def billing_by_call_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing restated by the month each call started rather than the file it came in."""
     return traffic.billing_by_call_month(Inputs(spark, source_dir).ledger())
 
 
 def billed_time_uplift_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor, how much rounding rules inflate billed carrier time and client minutes."""
     return traffic.billed_time_uplift_by_vendor(Inputs(spark, source_dir).ledger())
 
 
 def duration_histogram_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Call duration distribution per vendor in fixed buckets, odd durations included."""
     return traffic.duration_histogram_by_vendor(Inputs(spark, source_dir).ledger())
 
 
 def daily_traffic_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily calls, minutes, billing and cost per client country."""
     return traffic.daily_traffic_by_country(Inputs(spark, source_dir).ledger())
 
 
 def hourly_traffic_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Call volume and billing by UTC hour of day and origin class."""
     return traffic.hourly_traffic_profile(Inputs(spark, source_dir).ledger())
 
 
 def vendor_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vendor's share of billable traffic and cost within each client country."""
     return traffic.vendor_share_by_country(Inputs(spark, source_dir).ledger())
 
 
 def origin_mix_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the share of billable calls and revenue from mobile versus other origins."""
     return traffic.origin_mix_by_client(Inputs(spark, source_dir).ledger())
 
 
 def number_type_mix_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and carrier number type, billable calls, revenue and cost."""
     return traffic.number_type_mix_by_client(Inputs(spark, source_dir).ledger())
 
 
 def top_accounts_by_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accounts with the most billed client minutes."""
     return traffic.top_accounts_by_minutes(Inputs(spark, source_dir).ledger())
 
 
 def vendor_monthly_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier cost per vendor and file month."""
     return traffic.vendor_monthly_cost(Inputs(spark, source_dir).ledger())
 
 
 def client_call_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, average call length, minutes per call and revenue per minute."""
     return traffic.client_call_profile(Inputs(spark, source_dir).ledger())
 
 
@@ -368,31 +426,38 @@ def client_call_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_duration_percentiles_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate duration percentiles per vendor from mergeable sketches."""
     return estimates.approx_duration_percentiles(Inputs(spark, source_dir).ledger())
 
 
 def approx_distinct_accounts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls and approximate distinct accounts and customers per call day."""
     return estimates.approx_distinct_by_day(Inputs(spark, source_dir).staged())
 
 
 def heavy_hitter_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts carrying at least 1% of all staged calls, found in one bounded-memory pass."""
     return estimates.heavy_hitter_accounts(Inputs(spark, source_dir).staged())
 
 
 def sampled_margin_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing, cost and margin per client country estimated from a Bernoulli sample of billable calls."""
     return estimates.sampled_margin_estimate(Inputs(spark, source_dir).ledger())
 
 
 def billing_entity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts and folded customer names linked by shared calls into connected billing entities."""
     work_dir(spark)
     return estimates.billing_entity_components(Inputs(spark, source_dir).staged())
 
 
 def client_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, next month's billing from a least-squares trend over its monthly history."""
     return estimates.client_revenue_forecast(Inputs(spark, source_dir).ledger())
 
 
 def call_cost_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose cost per billed minute is abnormal for their vendor, carrier country and call-length peers."""
     return estimates.call_cost_anomalies(Inputs(spark, source_dir).ledger())
 
 
@@ -468,30 +533,35 @@ def _stream_inputs(spark: SparkSession, source_dir: str, job: str):
 
 
 def streaming_call_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate calls as they arrive, file by file, into the ledger table."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_call_rating")
     stream_jobs.stream_ledger(rated, f"{base}/ledger", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/ledger").select(*ledger_plan.LEDGER_COLUMNS)
 
 
 def streaming_daily_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily margin per client country kept up to date as call files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_daily_margin")
     stream_jobs.stream_daily_margin(rated, f"{base}/table", f"{base}/checkpoint")
     return stream_jobs.read_daily_margin(spark, f"{base}/table")
 
 
 def streaming_client_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running client spend per customer kept up to date as call files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_client_spend")
     stream_jobs.stream_client_spend(rated, f"{base}/table", f"{base}/checkpoint")
     return stream_jobs.read_client_spend(spark, f"{base}/table")
 
 
 def streaming_hourly_vendor_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly carrier cost per vendor kept up to date as call files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_hourly_vendor_cost")
     stream_jobs.stream_hourly_vendor_cost(rated, f"{base}/table", f"{base}/checkpoint")
     return stream_jobs.read_hourly_vendor_cost(spark, f"{base}/table")
 
 
 def spend_threshold_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first day each customer's cumulative billing reaches each spend threshold, as files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "spend_threshold_alerts")
     stream_jobs.stream_spend_alerts(rated, f"{base}/daily", f"{base}/alerts", f"{base}/checkpoint")
     return stream_jobs.read_spend_alerts(spark, f"{base}/alerts")
