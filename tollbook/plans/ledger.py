@@ -58,6 +58,8 @@ def call_ledger(
     status = F.coalesce(
         F.when(F.col("account_id").isNull(), F.lit(cards.STATUS_NO_CLIENT)),
         F.col("account_status"),
+        # An account in neither card has no terms row at all.
+        F.when(F.col("client_rows").isNull(), F.lit(cards.STATUS_NO_CLIENT)),
         F.when(d.isNull(), F.lit(cards.STATUS_NO_DURATION)),
         F.lit(cards.STATUS_OK),
     )
