@@ -72,19 +72,23 @@ RATE_SCENARIOS = [
 ]
 
 
-def write_tables(spark, root: str) -> None:
-    """Write the quarter's seven tables as Parquet under ``root``."""
+def write_tables(spark, root: str, calls=None, client_rates=None, carrier_rates=None) -> None:
+    """Write the quarter's seven tables as Parquet under ``root``; any of the
+    calls and the two cards can be replaced by other rows."""
+    calls = CALLS if calls is None else calls
+    client_rates = CLIENT_RATES if client_rates is None else client_rates
+    carrier_rates = CARRIER_RATES if carrier_rates is None else carrier_rates
 
     def save(rows, schema, table):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{table}.parquet")
 
-    save([(a, c, Decimal(m), Decimal(l)) for a, c, m, l in CLIENT_RATES], schemas.CLIENT_RATES, "client_rates")
+    save([(a, c, Decimal(m), Decimal(l)) for a, c, m, l in client_rates], schemas.CLIENT_RATES, "client_rates")
     save(
-        [(a, v, c, t, Decimal(m), Decimal(l)) for a, v, c, t, m, l in CARRIER_RATES],
+        [(a, v, c, t, Decimal(m), Decimal(l)) for a, v, c, t, m, l in carrier_rates],
         schemas.CARRIER_RATES,
         "carrier_rates",
     )
-    for table, rows in CALLS.items():
+    for table, rows in calls.items():
         start = FIRST_CALL[table]
         save(
             [(c, a, d, o, start + dt.timedelta(minutes=i)) for i, (c, a, d, o) in enumerate(rows)],

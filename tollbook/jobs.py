@@ -158,8 +158,10 @@ def call_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price every staged call once and write the ledger partitioned by period."""
     i = Inputs(spark, source_dir)
     path = job_dir(spark, "call_ledger", source_dir)
-    ledger_plan.write_ledger(i.ledger(), path)
-    return spark.read.parquet(path).select(*ledger_plan.LEDGER_COLUMNS)
+    ledger = i.ledger()
+    ledger_plan.write_ledger(ledger, path)
+    # With the schema given, an empty quarter (no partitions written) reads back as empty.
+    return spark.read.schema(ledger.schema).parquet(path).select(*ledger_plan.LEDGER_COLUMNS)
 
 
 # --------------------------------------------------------- ledger analyses
@@ -505,8 +507,9 @@ def incremental_month_load(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     path = job_dir(spark, "incremental_month_load", source_dir) + "/ledger"
     order = [m.period for m in i.months] + [i.months[1].period]
-    loads.run_loads(order, lambda p: loads.load_month_into_ledger(_rate_month(i, p), path))
-    return loads.read_loaded_ledger(spark, path)
+    written = []
+    loads.run_loads(order, lambda p: written.append(loads.load_month_into_ledger(_rate_month(i, p), path)))
+    return loads.read_loaded_ledger(spark, path, written[-1])
 
 
 def invoice_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -536,28 +539,29 @@ def streaming_call_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate calls as they arrive, file by file, into the ledger table."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_call_rating")
     stream_jobs.stream_ledger(rated, f"{base}/ledger", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/ledger").select(*ledger_plan.LEDGER_COLUMNS)
+    schema = rated.select(*ledger_plan.LEDGER_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{base}/ledger").select(*ledger_plan.LEDGER_COLUMNS)
 
 
 def streaming_daily_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily margin per client country kept up to date as call files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_daily_margin")
-    stream_jobs.stream_daily_margin(rated, f"{base}/table", f"{base}/checkpoint")
-    return stream_jobs.read_daily_margin(spark, f"{base}/table")
+    written = stream_jobs.stream_daily_margin(rated, f"{base}/table", f"{base}/checkpoint")
+    return stream_jobs.read_daily_margin(spark, f"{base}/table", written)
 
 
 def streaming_client_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running client spend per customer kept up to date as call files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_client_spend")
-    stream_jobs.stream_client_spend(rated, f"{base}/table", f"{base}/checkpoint")
-    return stream_jobs.read_client_spend(spark, f"{base}/table")
+    written = stream_jobs.stream_client_spend(rated, f"{base}/table", f"{base}/checkpoint")
+    return stream_jobs.read_client_spend(spark, f"{base}/table", written)
 
 
 def streaming_hourly_vendor_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly carrier cost per vendor kept up to date as call files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_hourly_vendor_cost")
-    stream_jobs.stream_hourly_vendor_cost(rated, f"{base}/table", f"{base}/checkpoint")
-    return stream_jobs.read_hourly_vendor_cost(spark, f"{base}/table")
+    written = stream_jobs.stream_hourly_vendor_cost(rated, f"{base}/table", f"{base}/checkpoint")
+    return stream_jobs.read_hourly_vendor_cost(spark, f"{base}/table", written)
 
 
 def spend_threshold_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

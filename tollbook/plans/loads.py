@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollbook.functions import rating
 from tollbook.functions.timeparts import utc_month
@@ -32,13 +33,18 @@ LOADED_LEDGER_COLUMNS = [
 ]
 
 
-def load_month_into_ledger(rated_month: DataFrame, ledger_path: str) -> None:
-    """Replace one period's rows of the ledger table with ``rated_month``."""
-    replace_period(rated_month.select(*LOADED_LEDGER_COLUMNS), ledger_path)
+def load_month_into_ledger(rated_month: DataFrame, ledger_path: str) -> StructType:
+    """Replace one period's rows of the ledger table with ``rated_month``;
+    returns the schema written, for reading the table back."""
+    rows = rated_month.select(*LOADED_LEDGER_COLUMNS)
+    replace_period(rows, ledger_path)
+    return rows.schema
 
 
-def read_loaded_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.parquet(ledger_path).select(*LOADED_LEDGER_COLUMNS)
+def read_loaded_ledger(spark: SparkSession, ledger_path: str, schema: StructType) -> DataFrame:
+    """The loaded ledger; read with its schema so months without calls
+    (no partitions) read back as no rows."""
+    return spark.read.schema(schema).parquet(ledger_path).select(*LOADED_LEDGER_COLUMNS)
 
 
 def invoice_contributions(rated_month: DataFrame) -> DataFrame:
@@ -59,8 +65,9 @@ def merge_invoice_month(
     contributions: calls and exact revenue summed per line, and ``revisions``
     counting the file periods that contributed to it.
     """
-    replace_period(invoice_contributions(rated_month), contributions_path)
-    contributions = spark.read.parquet(contributions_path)
+    added = invoice_contributions(rated_month)
+    replace_period(added, contributions_path)
+    contributions = spark.read.schema(added.schema).parquet(contributions_path)
     invoice = contributions.groupBy("customer", "call_month").agg(
         F.sum("calls").cast("long").alias("calls"),
         rating.money(F.sum("revenue")).alias("total_billing"),

@@ -54,6 +54,9 @@ RATE_SCENARIOS = T.StructType(
     ]
 )
 
+# The staged call table: the monthly columns plus the billing period.
+STAGED_CALLS = T.StructType([T.StructField("period", T.StringType()), *MONTHLY_CALLS.fields])
+
 STAGED_CALL_COLUMNS = [
     "period",
     "customer",

@@ -46,5 +46,9 @@ def write_staged(calls: DataFrame, path: str) -> None:
 
 
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written staged table back, with its columns in staging order."""
-    return spark.read.parquet(path).select(*schemas.STAGED_CALL_COLUMNS)
+    """Read a written staged table back, with its columns in staging order.
+
+    The schema is given rather than inferred, so a quarter without calls (no
+    period partitions written) reads back as an empty table.
+    """
+    return spark.read.schema(schemas.STAGED_CALLS).parquet(path).select(*schemas.STAGED_CALL_COLUMNS)

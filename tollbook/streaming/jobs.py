@@ -20,6 +20,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from tollbook.functions import rating
 from tollbook.functions.timeparts import utc_date, utc_hour_start
@@ -27,7 +28,7 @@ from tollbook.operators import cards
 from tollbook.plans.ledger import LEDGER_COLUMNS, call_ledger
 from tollbook.sources import schemas
 from tollbook.sources.tables import BillingFolder
-from tollbook.streaming.sinks import changelog_writer, latest_rows, write_batch
+from tollbook.streaming.sinks import changelog_writer, latest_rows, read_changelog, write_batch
 
 
 def call_stream(spark: SparkSession, folder: BillingFolder, files_per_trigger: int = 1) -> DataFrame:
@@ -91,7 +92,7 @@ def _with_lateness(df: DataFrame, allowed_lateness: str | None) -> DataFrame:
 
 def stream_daily_margin(
     rated: DataFrame, table_path: str, checkpoint: str, allowed_lateness: str | None = None
-) -> None:
+) -> StructType:
     """Running billing and cost per UTC call day and client country."""
     ok = _with_lateness(_ok(rated), allowed_lateness)
     sums = ok.groupBy(utc_date(F.col("call_start")).alias("day"), "country").agg(
@@ -99,10 +100,11 @@ def stream_daily_margin(
     )
     writer = sums.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path))
     _run(writer, checkpoint)
+    return sums.schema
 
 
-def read_daily_margin(spark: SparkSession, table_path: str) -> DataFrame:
-    sums = latest_rows(spark, table_path, ["day", "country"])
+def read_daily_margin(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    sums = latest_rows(spark, table_path, ["day", "country"], schema)
     billing = rating.money(F.col("revenue"))
     cost = rating.money(F.col("cost"))
     return sums.select(
@@ -115,7 +117,7 @@ def read_daily_margin(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def stream_client_spend(rated: DataFrame, table_path: str, checkpoint: str) -> None:
+def stream_client_spend(rated: DataFrame, table_path: str, checkpoint: str) -> StructType:
     """Running calls, billing, cost and latest call per customer."""
     sums = _ok(rated).groupBy("customer").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -125,10 +127,11 @@ def stream_client_spend(rated: DataFrame, table_path: str, checkpoint: str) -> N
     )
     writer = sums.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path))
     _run(writer, checkpoint)
+    return sums.schema
 
 
-def read_client_spend(spark: SparkSession, table_path: str) -> DataFrame:
-    sums = latest_rows(spark, table_path, ["customer"])
+def read_client_spend(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    sums = latest_rows(spark, table_path, ["customer"], schema)
     return sums.select(
         "customer",
         F.col("calls").cast("long"),
@@ -140,7 +143,7 @@ def read_client_spend(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_hourly_vendor_cost(
     rated: DataFrame, table_path: str, checkpoint: str, allowed_lateness: str | None = None
-) -> None:
+) -> StructType:
     """Running carrier cost per vendor and UTC call-start hour."""
     ok = _with_lateness(_ok(rated), allowed_lateness)
     sums = ok.groupBy("vendor", utc_hour_start(F.col("call_start")).alias("window_start")).agg(
@@ -150,10 +153,11 @@ def stream_hourly_vendor_cost(
     )
     writer = sums.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path))
     _run(writer, checkpoint)
+    return sums.schema
 
 
-def read_hourly_vendor_cost(spark: SparkSession, table_path: str) -> DataFrame:
-    sums = latest_rows(spark, table_path, ["vendor", "window_start"])
+def read_hourly_vendor_cost(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    sums = latest_rows(spark, table_path, ["vendor", "window_start"], schema)
     return sums.select(
         "vendor",
         "window_start",
@@ -164,6 +168,16 @@ def read_hourly_vendor_cost(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+# The rows ``threshold_alerts`` emits, as stored per batch.
+ALERT_SCHEMA = StructType(
+    [
+        StructField("customer", StringType()),
+        StructField("threshold", IntegerType()),
+        StructField("alert_day", DateType()),
+        StructField("billing_at_alert", DecimalType(38, 2)),
+    ]
+)
+
 # Cumulative billing levels that raise a spend alert.
 SPEND_THRESHOLDS = (100, 1000, 10000)
 
@@ -208,9 +222,10 @@ def stream_spend_alerts(rated: DataFrame, daily_path: str, alerts_path: str, che
             F.sum("revenue").alias("revenue")
         )
         write_batch(daily, batch_id, daily_path)
-        touched = spark.read.parquet(daily_path).where(F.col("batch_id") == F.lit(batch_id))
+        days = read_changelog(spark, daily_path, daily.schema)
+        touched = days.where(F.col("batch_id") == F.lit(batch_id))
         history = (
-            spark.read.parquet(daily_path)
+            days
             .join(touched.select("customer").distinct(), "customer", "left_semi")
             .groupBy("customer", "day")
             .agg(F.sum("revenue").alias("revenue"))
@@ -223,4 +238,4 @@ def stream_spend_alerts(rated: DataFrame, daily_path: str, alerts_path: str, che
 
 def read_spend_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """The current alert per (customer, threshold): the newest emitted."""
-    return latest_rows(spark, alerts_path, ["customer", "threshold"])
+    return latest_rows(spark, alerts_path, ["customer", "threshold"], ALERT_SCHEMA)

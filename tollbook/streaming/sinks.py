@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -38,9 +39,17 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All batches of a changelog table. With the batches' ``schema`` given, a
+    table whose batches were all empty (no partitions) reads as no rows."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """The newest version of every key in a changelog table."""
-    log = spark.read.parquet(path)
+    log = read_changelog(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
     return newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
