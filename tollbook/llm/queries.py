@@ -7,10 +7,26 @@ one operator with production settings and returns a compact row per document
 
 from __future__ import annotations
 
+import hashlib
+import os
+import zlib
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm import exact_dedup, sharding
+from tollbook.llm import bpe_codec, exact_dedup, packing, sharding, token_counts, token_files
+from tollbook.llm.scratch import fresh_folder
+
+#: The id that closes each document.
+END_ID = 1
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The content of a vocabulary file in ``folder`` (default: ``TOKENIZER_DIR``)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,3 +50,58 @@ def shard_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corpus written as token files and read back: place, length and checksum of each document."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_token_files(documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"), END_ID, folder)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(zlib.crc32)
+
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda raw: zlib.crc32(np.frombuffer(raw, "<u2").astype("<u4").tobytes()))
+
+    return packing.packed_documents(documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"), END_ID).select(
+        "doc_id",
+        "start",
+        F.col("tokens").alias("length"),
+        checksum("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+
+    @F.pandas_udf("string")
+    def ids_digest(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda raw: hashlib.sha256(",".join(map(str, np.frombuffer(raw, "<u4").tolist())).encode()).hexdigest())
+
+    return bpe_codec.decoded(bpe_codec.encoded(documents(spark, source_dir), ranks), ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / F.lit(4)).cast("long").alias("n_tokens"),
+        ids_digest("ids").alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def token_totals(spark: SparkSession, source_dir: str, limit: int = 1024) -> DataFrame:
+    """How many tokens each document has, and whether that is over the limit."""
+    return token_counts.token_counts(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json")).withColumn(
+        "over_limit", F.col("n_tokens") > F.lit(limit)
+    )

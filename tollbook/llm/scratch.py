@@ -10,14 +10,18 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.session import work_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared work folder that nothing has used yet."""
+    return posixpath.join(work_dir(spark), "tollbook-llm", f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to a fresh folder of the shared work folder and read back."""
-    spark = df.sparkSession
-    folder = posixpath.join(work_dir(spark), "tollbook-llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
