@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm import bpe_codec, exact_dedup, packing, sharding, token_counts, token_files
+from tollbook.llm import bpe_codec, exact_dedup, packing, repeats, sharding, token_counts, token_files
 from tollbook.llm.scratch import fresh_folder
 
 #: The id that closes each document.
@@ -105,3 +105,10 @@ def token_totals(spark: SparkSession, source_dir: str, limit: int = 1024) -> Dat
     return token_counts.token_counts(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json")).withColumn(
         "over_limit", F.col("n_tokens") > F.lit(limit)
     )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
+    return repeats.cut_repeats(documents(spark, source_dir), min_bytes=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
