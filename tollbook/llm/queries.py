@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm import bpe_codec, exact_dedup, packing, repeats, sharding, token_counts, token_files
+from tollbook.llm import bpe_codec, exact_dedup, near_dedup, packing, repeats, sharding, token_counts, token_files
 from tollbook.llm.scratch import fresh_folder
 
 #: The id that closes each document.
@@ -112,3 +112,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeats.cut_repeats(documents(spark, source_dir), min_bytes=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree by 85 percent or more."""
+    return near_dedup.near_groups(documents(spark, source_dir), words_each=3, percent=85)
