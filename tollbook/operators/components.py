@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph by repeated min-label linking.
-
-Accounts and names are the two node kinds; an edge links an account to a
-name. Every account starts labelled with its own id. One round passes the
-smallest label from accounts to names and back, then lets each account adopt
-its label's own label (pointer jumping), which shortens long chains. Rounds
-repeat until no label changes; each round's labels are checkpointed to the
-session's checkpoint folder, so the lineage stays one round deep and a lost
-executor only recomputes the current round.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step rewires links towards smaller ids without changing what is
+connected: a large-star step links the larger neighbours of every node to its
+smallest one, a small-star step does the same for the smaller neighbours. The
+links end up as stars around the smallest node of each component. The number of
+steps grows with the logarithm of the number of nodes, whatever the order of
+the ids, and there is no cap on it. The links are written to the session's
+checkpoint folder after each pair of steps, so a lost executor costs one pair.
 """
 
 from __future__ import annotations
@@ -14,35 +14,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.session import work_dir
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(smallest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(smallest.select("a", F.col("low").alias("b"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node that has a link; ``component`` is its smallest node.
+
+    ``links`` has two columns of ids in either direction; repeated links, links
+    to oneself and NULLs do no harm. Nodes without a link to another are left out.
+    """
+    work_dir(links.sparkSession)
+    pairs = links.toDF("a", "b")
+    current = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        mark = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum("b")).first()
+        if mark == state:
+            break
+        state = mark
+        current = _small_star(_large_star(current)).checkpoint()
+    members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    centres = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return members.union(centres)
+
 
-def min_label_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def min_label_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(left, label) where label is the smallest ``left`` id in the component.
 
-    ``edges`` has columns ``left`` (a long id) and ``right`` (any key); it is
-    de-duplicated first, so repeated rows and row order do not matter.
+    ``edges`` links ``left`` (a long id) to ``right`` (any key); nodes of the left
+    side that share a key belong together.
     """
-    edges = edges.select(left, right).distinct().checkpoint()
-    labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        passed = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        jumped = (
-            passed.alias("a")
-            .join(passed.alias("b"), F.col("a.label") == F.col(f"b.{left}"), "left")
-            .select(
-                F.col(f"a.{left}").alias(left),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), left)
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = edges.select(left, right).distinct()
+    smallest = edges.groupBy(right).agg(F.min(left).alias("label"))
+    components = connected_components(edges.join(smallest, right).select(left, "label"))
+    return (
+        edges.select(left)
+        .distinct()
+        .join(components.withColumnRenamed("node", left), left, "left")
+        .select(left, F.coalesce("component", left).alias("label"))
+    )
