@@ -270,3 +270,9 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Data
         .select("doc_id", "n_shingles", F.coalesce("component", "doc", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+
+
+def one_of_each(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, all columns kept."""
+    dropped = near_groups(docs, words_each, percent).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm import bpe_codec, exact_dedup, near_dedup, packing, repeats, sharding, token_counts, token_files
+from tollbook.llm import bpe_codec, exact_dedup, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, toxicity
 from tollbook.llm.scratch import fresh_folder
 
 #: The id that closes each document.
@@ -117,3 +117,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by 85 percent or more."""
     return near_dedup.near_groups(documents(spark, source_dir), words_each=3, percent=85)
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word statistics of each document, and whether the rules and its perplexity let it stay."""
+    return quality.quality_verdicts(documents(spark, source_dir))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Poor and toxic documents, predicted in this order from the labelled ones."""
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select(
+        "doc_id", (F.lit(1) - F.col("quality")).alias("poor"), "toxic"
+    )
+    return toxicity.toxicity(documents(spark, source_dir), labels, ["poor", "toxic"])

@@ -319,3 +319,27 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         .select("key", "data", "zones")
         .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """``docs`` with the repeated strings cut out of ``text``, all columns kept.
+
+    A character of which only some bytes repeat is cut as a whole. ``n_chars``, if
+    there is such a column, is brought up to date. Texts without repeats stay as
+    they are, NULL included; a text that repeats in full becomes empty.
+    """
+
+    @F.pandas_udf("string")
+    def readable(data):
+        return data.map(lambda raw: raw.decode("utf-8", "ignore"))
+
+    cut = (
+        cut_repeats(docs, min_bytes)
+        .where("n_removed > 0")
+        .select("doc_id", readable("kept").alias("cut text"))
+        .dropDuplicates(["doc_id"])
+    )
+    joined = docs.join(written(cut, "cut-texts"), "doc_id", "left")
+    text = F.coalesce("cut text", "text")
+    changed = {"text": text, "n_chars": F.when(F.col("cut text").isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in docs.columns else {"text": text}
+    return joined.select([changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
