@@ -40,7 +40,7 @@ GROUP = 500
 #: Members of a bucket up to which those of different components are paired directly.
 SMALL_BUCKET = 30
 #: Words a worker remembers the hash of; bounds memory, not results.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _SHIFT, _ROUND_SHIFT = np.uint64(32), np.uint64(54)
@@ -106,8 +106,8 @@ def band_keys(filled: np.ndarray) -> np.ndarray:
 def _sketches(docs: DataFrame, words_each: int) -> DataFrame:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                ids, texts = (c.slice(at, 1_000) for c in batch.columns)
+            for at in range(0, batch.num_rows, 250):
+                ids, texts = (c.slice(at, 250) for c in batch.columns)
                 sets = [shingles(text, words_each) for text in texts.to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -105,14 +105,14 @@ def corpus_model(docs: DataFrame) -> KneserNey | None:
     """The model of all texts of ``docs``; None if there is no text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CLASS_BITS * ORDER, dtype=np.int64)
+        counts = np.zeros(1 << CLASS_BITS * ORDER, dtype=np.uint32)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for at in range(0, len(texts), 200):
-                found, n = np.unique(np.concatenate([grams(t or "") for t in texts[at : at + 200]]), return_counts=True)
-                counts[found] += n
+            for at in range(0, batch.num_rows, 200):
+                texts = batch.column(0).slice(at, 200).to_pylist()
+                found, n = np.unique(np.concatenate([grams(t or "") for t in texts]), return_counts=True)
+                counts[found] += n.astype(np.uint32)
         found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], names=["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found].astype(np.int64))], names=["gram", "n"])
 
     table = (
         docs.select(F.col("text").cast("string"))
@@ -160,11 +160,11 @@ def quality_verdicts(docs: DataFrame, spread: float = 10.0, least_band: float =
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            columns = list(zip(*map(word_statistics, texts), strict=True)) or [[]] * len(counts)
+        for rows in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+            texts = [text or "" for text in rows.column(1).to_pylist()]
+            columns = zip(*map(word_statistics, texts), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2)]
+                [rows.column(0), rows.column(2)]
                 + [pa.array(c, pa.int64()) for c in columns]
                 + [pa.array([model.log_perplexity(text) for text in texts], pa.float64())],
                 names=["doc_id", "lang", *counts, "log_perplexity"],

@@ -32,7 +32,7 @@ from tollbook.llm.scratch import written
 
 #: Bytes of text hashed at once, and resolved at once within a task.
 HASHED_BYTES = 1 << 20
-RESOLVED_BYTES = 1 << 24
+RESOLVED_BYTES = 1 << 23
 #: The key of documents without an id: before all others.
 NO_ID = -(1 << 63)
 
@@ -266,7 +266,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         texts: list[bytes] = []
         hashed = waiting = 0
         for batch in batches:
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc, text in zip(*batch.columns, strict=True):
+                doc, text = doc.as_py(), text.as_py()
                 keys.append(doc)
                 texts.append(text)
                 waiting += len(text)

@@ -30,8 +30,8 @@ from tollbook.llm.byte_bpe import CUTS, PIECES, byte_names
 CHUNK = 1 << 16
 #: Compiled transitions and remembered words at which a worker starts anew;
 #: bounds memory, not results.
-MAX_TRANSITIONS = 600_000
-MAX_WORDS = 500_000
+MAX_TRANSITIONS = 400_000
+MAX_WORDS = 400_000
 
 _counters: dict[str, TokenCounter] = {}
 
@@ -191,10 +191,10 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             _counters.clear()
             _counters[tokenizer_json] = TokenCounter(tokenizer_json)
         counter = _counters[tokenizer_json]
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
+        for rows in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+            texts = [text or "" for text in rows.column(1).to_pylist()]
             columns = [
-                batch.column(0),
+                rows.column(0),
                 pa.array([len(text.encode()) for text in texts], pa.int64()),
                 pa.array(list(map(counter.count, texts)), pa.int64()),
             ]

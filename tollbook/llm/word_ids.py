@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words a worker remembers before it starts anew; bounds memory, not results.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Documents per Arrow batch handed back to Spark.
-BATCH_ROWS = 1_000
+BATCH_ROWS = 500
 
 _encoders: dict[str, WordEncoder] = {}
 
