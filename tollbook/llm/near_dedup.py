@@ -40,7 +40,7 @@ GROUP = 500
 #: Members of a bucket up to which those of different components are paired directly.
 SMALL_BUCKET = 30
 #: Words a worker remembers the hash of; bounds memory, not results.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _SHIFT, _ROUND_SHIFT = np.uint64(32), np.uint64(54)

@@ -117,9 +117,8 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int) -
                 names=["doc_id", "start", "tokens", "loss_tokens", "doc_tokens", "ids"],
             )
 
-    return tokenized(docs, tokenizer_json, end_id).mapInArrow(
-        cut, "doc_id long, start long, tokens long, loss_tokens long, doc_tokens long, ids binary"
-    )
+    schema = "doc_id long, start long, tokens long, loss_tokens long, doc_tokens long, ids binary"
+    return tokenized(docs, tokenizer_json, end_id, cut, schema)
 
 
 def packed_documents(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.scratch import written
+from tollbook.operators.broadcast import bounded_broadcast
 
 ORDER, CLASS_BITS = 4, 6
 CLASSES = 1 << CLASS_BITS
@@ -151,7 +152,7 @@ def quality_verdicts(docs: DataFrame, spread: float = 10.0, least_band: float =
 
     ``base_failed``: fewer than 20 words, or over 30 percent of them in repeated
     windows of eight. ``kept``: not so, and the log perplexity within ``spread``
-    times the median deviation of the language's median (at least
+    times half the range between the quartiles of the language's median (at least
     ``least_band`` to either side), both over its documents that pass the base
     rules. NULL texts count as empty and fail; NULL languages share one band.
     Rows that repeat a ``doc_id`` are judged one by one.
@@ -179,15 +180,15 @@ def quality_verdicts(docs: DataFrame, spread: float = 10.0, least_band: float =
         "quality",
     )
     passed = scored.where("not base_failed")
-    middle = passed.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
+    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     bands = (
-        passed.join(middle, "lang")
-        .groupBy("lang", "middle")
-        .agg(F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("deviation"))
+        passed.groupBy("lang")
+        .agg(quartiles.alias("q"))
+        .select("lang", F.get("q", F.lit(1)).alias("middle"), ((F.get("q", F.lit(2)) - F.get("q", F.lit(0))) / 2).alias("deviation"))
         .select("lang", "middle", F.greatest(F.col("deviation") * F.lit(spread), F.lit(least_band)).alias("reach"))
     )
     usual = F.abs(F.col("log_perplexity") - F.col("middle")) <= F.col("reach")
-    return scored.join(bands, "lang", "left").select(
+    return scored.join(bounded_broadcast(bands), "lang", "left").select(
         "doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), "log_perplexity"
     )
 

@@ -72,9 +72,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     spark = docs.sparkSession
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ids = written(
-        tokenized(in_order, tokenizer_json, end_id)
-        .mapInArrow(_with_place, "doc_id long, ids binary, before long")
-        .withColumn("part", F.spark_partition_id()),
+        tokenized(in_order, tokenizer_json, end_id, _with_place, "doc_id long, ids binary, before long").withColumn(
+            "part", F.spark_partition_id()
+        ),
         "token-ids",
         compression="zstd",
     )

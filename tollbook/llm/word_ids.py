@@ -8,7 +8,7 @@ the ids of the words it has met and asks the tokenizer for new ones only.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +76,18 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[tokenizer_json]
 
 
-def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """(doc_id, ids) of every document: unsigned 16-bit little-endian ids, ``end_id`` last.
+Batches = Iterator[pa.RecordBatch]
 
-    The tokenizer must drop white space and have at most 65,536 ids. NULL and
-    empty texts give ``end_id`` alone.
+
+def tokenized(
+    docs: DataFrame, tokenizer_json: str, end_id: int, then: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """Every document tokenized, and what ``then`` makes of it in the same task.
+
+    ``then`` gets batches of ``doc_id`` and ``ids``, unsigned 16-bit little-endian
+    with ``end_id`` last, and returns batches of ``schema``. The tokenizer must drop
+    white space and have at most 65,536 ids. NULL and empty texts give ``end_id``
+    alone.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -96,5 +103,5 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, ids binary"
+        lambda batches: then(encode(batches)), schema
     )
