@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from tollbook import jobs
 from tollbook.functions.names import fold_name
 from tollbook.operators.components import min_label_components
-from tollbook.operators.sketches import heavy_hitters
 from tollbook.plans import estimates
 from tollbook.plans.ledger import ok_calls
 
@@ -98,10 +97,9 @@ def test_heavy_hitters_find_a_key_holding_a_third_of_rows(spark):
     rows = spark.range(0, 30000, numPartitions=6).select(
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 100).alias("account_id")
     )
-    found = heavy_hitters(rows, "account_id", 0.01, 0.001).toPandas()
+    found = estimates.heavy_hitter_accounts(rows).toPandas()
     assert list(found["account_id"]) == [7]
-    assert abs(found["count_estimate"][0] - 10000) <= 0.0005 * 30000 + 1
-    assert int(found["n"][0]) == 30000
+    assert abs(found["calls_estimate"][0] - 10000) <= 0.0005 * 30000 + 1
 
 
 def test_sampled_margin_at_full_fraction_is_exact(inputs, ok_pdf):
@@ -156,6 +154,14 @@ def test_components_of_made_up_graph(spark):
     assert labels[60] == 1 and labels[102] == 100 and labels[300] == 300
 
 
+def test_components_of_a_long_chain_with_ids_rising_from_both_ends(spark):
+    order = [i // 2 if i % 2 == 0 else 999 - i // 2 for i in range(1000)]
+    chain = sorted(range(1000), key=lambda i: order[i])
+    edges = [(a, f"n{i}") for i, pair in enumerate(zip(chain, chain[1:])) for a in pair]
+    labels = min_label_components(spark.createDataFrame(edges, "account_id long, name string"), "account_id", "name")
+    assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(1000)}
+
+
 def test_billing_entities_match_union_find(spark, source_dir, inputs):
     pairs = (
         inputs.staged()
@@ -176,7 +182,17 @@ def test_billing_entities_match_union_find(spark, source_dir, inputs):
         assert row.entity_names == len(names_by_entity[row.entity_id])
 
 
+def test_revenue_forecast_of_steady_billing_ignores_late_calls(spark):
+    rows = [("steady", f"2026-0{m}-10", Decimal("100"), "ok") for m in (1, 2, 3)]
+    rows.append(("steady", "2025-12-30", Decimal("2"), "ok"))
+    ledger = spark.createDataFrame(rows, "customer string, day string, revenue decimal(38,6), status string").withColumn(
+        "call_start", F.col("day").cast("timestamp")
+    )
+    assert [r.forecast_billing for r in estimates.client_revenue_forecast(ledger).collect()] == [Decimal("100.00")]
+
+
 def test_revenue_forecast_matches_least_squares(spark, source_dir, ok_pdf):
+    ok_pdf = ok_pdf[pd.to_datetime(ok_pdf["call_start"]) >= "2026-01-01"]
     months = pd.to_datetime(ok_pdf["call_start"])
     index = months.dt.year * 12 + months.dt.month
     x0, x1 = int(index.min()), int(index.max())
@@ -223,6 +239,30 @@ def test_cost_anomalies_flag_only_the_outlier(spark):
     assert float(flagged["excess_cost"][0]) == pytest.approx(9.0, abs=0.05)
 
 
+def test_cost_anomalies_among_equal_prices_small_groups_and_null_countries(spark):
+    # Made-up ledger rows: all peers pay 1.00 but one; country NULL; a group of three.
+    rows = [(i, "V1", None, "1.00") for i in range(9)] + [(9, "V1", None, "10.00")]
+    rows += [(20, "V1", "YY", "1.00"), (21, "V1", "YY", "1.00"), (22, "V1", "YY", "8.00")]
+    ledger = spark.createDataFrame(rows, "account_id long, vendor string, carrier_country string, price string").select(
+        "*",
+        F.lit("Mobile").alias("called_from"),
+        F.lit(60).cast("long").alias("duration_seconds"),
+        F.col("price").cast("decimal(38,6)").alias("cost"),
+        F.lit("ok").alias("status"),
+    )
+    assert {r.account_id for r in estimates.call_cost_anomalies(ledger).collect()} == {9, 22}
+
+
+def test_margin_pivot_agrees_with_its_parts(spark, source_dir):
+    pivot = jobs.margin_pivot(spark, source_dir).toPandas()
+    totals = pivot.groupby("grouped_by")["calls"].sum()
+    assert len(totals) == 16 and totals.nunique() == 1
+    columns = ["vendor", "calls", "total_billing", "total_cost"]
+    by_vendor = jobs.ledger_margin_by_vendor(spark, source_dir).toPandas()[columns]
+    part = pivot[pivot["grouped_by"] == "vendor"][columns]
+    assert sorted(map(str, part.values.tolist())) == sorted(map(str, by_vendor.values.tolist()))
+
+
 def test_reallocation_plan_is_a_saving_ordered_prefix(spark, source_dir):
     plan = jobs.vendor_reallocation_plan(spark, source_dir).toPandas().sort_values("priority")
     assert list(plan["priority"]) == list(range(1, len(plan) + 1))

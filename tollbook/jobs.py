@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.plans import analyses, audits, estimates, loads, reports, traffic, vendors
+from tollbook.plans import analyses, audits, estimates, loads, margins, reports, traffic, vendors
 from tollbook.plans import ledger as ledger_plan
 from tollbook.streaming import jobs as stream_jobs
 from tollbook.session import job_dir, work_dir
@@ -202,6 +202,11 @@ def ledger_margin_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.ledger_margin_by_account(Inputs(spark, source_dir).ledger())
 
 
+def margin_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin for every combination of customer, client country, vendor and number type, with all subtotals."""
+    return margins.margin_cube(Inputs(spark, source_dir).ledger(), ["customer", "country", "vendor", "number_type"])
+
+
 def margin_pivot_vendor_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Margin cross-tab: a row per vendor plus a total row, a column per origin class plus a total."""
     return analyses.margin_pivot_vendor_by_origin(Inputs(spark, source_dir).ledger())

@@ -18,9 +18,9 @@ from tollbook.functions.names import fold_name
 from tollbook.functions.timeparts import utc_date, utc_month
 from tollbook.operators.broadcast import single_row_join
 from tollbook.operators.components import min_label_components
-from tollbook.operators.sketches import heavy_hitters
 from tollbook.plans.ledger import ok_calls
 from tollbook.plans.traffic import duration_bucket, origin_class
+from tollbook.sources.tables import DEFAULT_MONTHS, MonthFile
 
 
 def approx_duration_percentiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -58,13 +58,24 @@ def approx_distinct_by_day(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def heavy_hitter_accounts(staged: DataFrame, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Accounts carrying at least ``min_share`` of all staged calls, in one
-    bounded-memory pass; counts are within ``slack`` x N."""
-    found = heavy_hitters(staged, "account_id", min_share, slack)
-    return found.select(
-        "account_id",
-        "count_estimate",
-        (F.col("count_estimate") / F.col("n")).cast("double").alias("share_estimate"),
-    ).withColumnRenamed("count_estimate", "calls_estimate")
+    bounded-memory pass; counts are within ``slack`` x N.
+
+    Spark's frequent-item sketch tracks ten accounts for each that the slack
+    allows for, which keeps its error well below half the slack."""
+    most = int(1 / (min_share - slack)) + 1
+    tracked = int(10 / slack)
+    found = staged.where(F.col("account_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(account_id, {most}, {tracked})").alias("top"), F.count("account_id").alias("n")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= F.lit(min_share - slack / 2) * F.col("n"))
+        .select(
+            F.col("item").alias("account_id"),
+            F.col("count").cast("double").alias("calls_estimate"),
+            (F.col("count") / F.col("n")).cast("double").alias("share_estimate"),
+        )
+    )
 
 
 def sampled_margin_estimate(ledger: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
@@ -87,15 +98,23 @@ def sampled_margin_estimate(ledger: DataFrame, fraction: float = 0.01, seed: int
     )
 
 
-def client_revenue_forecast(ledger: DataFrame) -> DataFrame:
+def client_revenue_forecast(ledger: DataFrame, months: tuple[MonthFile, ...] = DEFAULT_MONTHS) -> DataFrame:
     """Next month's billing per customer from a least-squares trend over its
     monthly billed history (UTC call months, months without calls count 0).
 
+    Only months that have a file of their own count: of earlier months the files
+    hold a few late calls, which say nothing about a month's billing.
+
     The trend is fitted with sums only (sum x, sum y, sum xy, sum x^2 over
     the observed range of months), so it is one aggregation per customer. The
     forecast is floored at 0; a single month of history forecasts that month.
     """
-    ok = ok_calls(ledger).withColumn("call_month", utc_month(F.col("call_start")))
+    whole_months = [m.month_start.strftime("%Y-%m") for m in months]
+    ok = (
+        ok_calls(ledger)
+        .withColumn("call_month", utc_month(F.col("call_start")))
+        .where(F.col("call_month").isin(whole_months))
+    )
     monthly = ok.groupBy("customer", "call_month").agg(F.sum("revenue").alias("revenue"))
     month_index = (
         F.substring("call_month", 1, 4).cast("int") * F.lit(12) + F.substring("call_month", 6, 2).cast("int")
@@ -129,47 +148,58 @@ def client_revenue_forecast(ledger: DataFrame) -> DataFrame:
     )
 
 
-def call_cost_anomalies(ledger: DataFrame, threshold: float = 3.5, accuracy: int = 1000) -> DataFrame:
-    """Accounts whose carrier cost per billed minute is abnormal for their
+def call_cost_anomalies(
+    ledger: DataFrame, threshold: float = 3.5, least_peers: int = 5, accuracy: int = 1000
+) -> DataFrame:
+    """Accounts whose carrier cost per minute of call time is abnormal for their
     vendor, carrier country and call-length class.
 
-    For each peer group (vendor, carrier country, origin class, duration
-    bucket) the median and the median absolute deviation of the per-account
-    cost per billed minute are estimated with ``percentile_approx``; an
-    account-group whose robust z-score ``0.6745 (x - median) / MAD`` exceeds
-    ``threshold`` is flagged, with the cost above the peer median.
+    An account is compared with the accounts of the same vendor, carrier country,
+    origin class and duration bucket; where these are fewer than ``least_peers``,
+    with all of the vendor's accounts of that origin and bucket. It is flagged if
+    its robust z-score ``0.6745 (x - median) / MAD`` exceeds ``threshold``, with the
+    cost above the peer median. The deviation counts as one percent of the median
+    at least, so accounts also stand out among peers that all pay the same. A NULL
+    country is a country of its own.
     """
-    ok = ok_calls(ledger).where(F.col("billed_seconds") > F.lit(0))
-    per_account = ok.groupBy(
-        "account_id",
-        "vendor",
-        "carrier_country",
-        origin_class(F.col("called_from")).alias("origin"),
-        duration_bucket(F.col("duration_seconds")).alias("bucket"),
-    ).agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.sum("cost").alias("cost"),
-        F.sum("billed_seconds").alias("billed"),
-    )
-    per_account = per_account.withColumn(
-        "unit_cost", (F.col("cost").cast("double") * F.lit(60.0) / F.col("billed").cast("double"))
-    )
-    peers = ["vendor", "carrier_country", "origin", "bucket"]
-    medians = per_account.groupBy(*peers).agg(
-        F.percentile_approx("unit_cost", 0.5, accuracy).alias("median"),
-        F.count(F.lit(1)).alias("peer_accounts"),
-    )
-    scored = per_account.join(medians, peers)
-    mad = scored.groupBy(*peers).agg(
-        F.percentile_approx(F.abs(F.col("unit_cost") - F.col("median")), 0.5, accuracy).alias("mad")
-    )
-    scored = scored.join(mad, peers)
-    z = F.when(
-        F.col("mad") > F.lit(0.0), F.lit(0.6745) * (F.col("unit_cost") - F.col("median")) / F.col("mad")
-    )
-    excess = (F.col("unit_cost") - F.col("median")) * F.col("billed").cast("double") / F.lit(60.0)
-    flagged = scored.select("*", z.alias("robust_z"), excess.alias("excess")).where(
-        (F.col("peer_accounts") >= F.lit(5)) & (F.abs(F.col("robust_z")) > F.lit(threshold))
+    per_account = (
+        ok_calls(ledger)
+        .where(F.col("duration_seconds") > F.lit(0))
+        .groupBy(
+            "account_id",
+            "vendor",
+            "carrier_country",
+            origin_class(F.col("called_from")).alias("origin"),
+            duration_bucket(F.col("duration_seconds")).alias("bucket"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.sum("cost").alias("cost"),
+            F.sum("duration_seconds").alias("seconds"),
+        )
+        .withColumn("unit_cost", F.col("cost").cast("double") * F.lit(60.0) / F.col("seconds").cast("double"))
+        .withColumn("near", F.struct("vendor", "carrier_country", "origin", "bucket"))
+        .withColumn("wide", F.struct("vendor", "origin", "bucket"))
+    )
+
+    def with_peers(rows: DataFrame, peers: str) -> DataFrame:
+        medians = rows.groupBy(peers).agg(
+            F.percentile_approx("unit_cost", 0.5, accuracy).alias(f"{peers}_median"),
+            F.count(F.lit(1)).alias(f"{peers}_accounts"),
+        )
+        scored = rows.join(medians, peers)
+        away = F.abs(F.col("unit_cost") - F.col(f"{peers}_median"))
+        spread = scored.groupBy(peers).agg(F.percentile_approx(away, 0.5, accuracy).alias(f"{peers}_mad"))
+        return scored.join(spread, peers)
+
+    scored = with_peers(with_peers(per_account, "near"), "wide")
+    enough = F.col("near_accounts") >= F.lit(least_peers)
+    for name in ("median", "accounts", "mad"):
+        scored = scored.withColumn(name, F.when(enough, F.col(f"near_{name}")).otherwise(F.col(f"wide_{name}")))
+    above = F.col("unit_cost") - F.col("median")
+    deviation = F.greatest(F.col("mad"), F.abs(F.col("median")) * F.lit(0.01), F.lit(1e-9))
+    flagged = scored.withColumn("robust_z", F.lit(0.6745) * above / deviation).where(
+        F.abs(F.col("robust_z")) > F.lit(threshold)
     )
     return flagged.select(
         "account_id",
@@ -181,8 +211,8 @@ def call_cost_anomalies(ledger: DataFrame, threshold: float = 3.5, accuracy: int
         F.round("unit_cost", 6).alias("cost_per_minute"),
         F.round("median", 6).alias("peer_median"),
         F.round("robust_z", 2).alias("robust_z"),
-        F.col("peer_accounts").cast("long"),
-        rating.money(F.col("excess").cast("decimal(38,6)")).alias("excess_cost"),
+        F.col("accounts").cast("long").alias("peer_accounts"),
+        rating.money((above * F.col("seconds") / F.lit(60.0)).cast("decimal(38,6)")).alias("excess_cost"),
     )
 
 

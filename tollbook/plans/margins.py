@@ -37,3 +37,19 @@ def with_margin(sums: DataFrame, dims: list[str], extra: list[str] | None = None
         F.col("calls").cast("long").alias("calls"),
         *(extra or []),
     )
+
+
+def margin_cube(ledger: DataFrame, dims: list[str]) -> DataFrame:
+    """Margin for every combination of ``dims``, with all subtotals and the grand total.
+
+    ``grouped_by`` names the dimensions of a row, joined by commas; it tells a
+    subtotal from a value that is NULL.
+    """
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == F.lit(0), F.lit(d)) for d in dims])
+    sums = ok_calls(ledger).cube(*dims).agg(
+        names.alias("grouped_by"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("cost").alias("cost"),
+        F.count(F.lit(1)).alias("calls"),
+    )
+    return with_margin(sums, ["grouped_by", *dims])

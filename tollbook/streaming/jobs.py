@@ -42,10 +42,11 @@ def call_stream(spark: SparkSession, folder: BillingFolder, files_per_trigger: i
         .format(folder.fmt)
         .load(pattern)
     )
-    file_name = F.col("_metadata.file_name")
+    # A table is a file or a folder of part files, so its name may be anywhere in the path.
+    file_path = F.col("_metadata.file_path")
     period = None
     for m in folder.months:
-        hit = file_name == F.lit(f"{m.table}.{folder.fmt}")
+        hit = F.concat(file_path, F.lit("/")).contains(f"/{m.table}.{folder.fmt}/")
         period = F.when(hit, F.lit(m.period)) if period is None else period.when(hit, F.lit(m.period))
     tagged = raw.select(period.alias("period"), *schemas.MONTHLY_CALLS.names)
     return tagged.where(F.col("customer").isNotNull())
