@@ -11,7 +11,6 @@ sizes differ by one row at most, and no task holds more than a block or shard.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -51,8 +50,7 @@ def shuffled_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_rows
     counted = {r["block"]: r["count"] for r in docs.groupBy(block.alias("block")).count().collect()}
     matrix = communication_matrix([counted.get(b, 0) for b in range(blocks)], shards, seed)
     dealt = spark.createDataFrame(
-        pd.DataFrame({"block": np.arange(blocks, dtype=np.int32), "until": list(np.cumsum(matrix, axis=1))}),
-        "block int, until array<long>",
+        list(enumerate(np.cumsum(matrix, axis=1).tolist())), "block int, until array<long>"
     )
 
     def permuted(group: str, round_seed: int) -> F.Column:
