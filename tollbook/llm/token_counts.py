@@ -32,6 +32,8 @@ CHUNK = 1 << 16
 #: bounds memory, not results.
 MAX_TRANSITIONS = 400_000
 MAX_WORDS = 400_000
+#: The rank of a merge that does not exist.
+NEVER = 1 << 60
 
 _counters: dict[str, TokenCounter] = {}
 
@@ -48,6 +50,14 @@ class ChunkMap(NamedTuple):
     tail: str | None
 
 
+class Edges(NamedTuple):
+    """The first and the last part of a token over its encoding, each with the
+    rank up to which merges must have been done before it joins its neighbour."""
+
+    first: list[tuple[bytes, int]]
+    last: list[tuple[bytes, int]]
+
+
 class Transducer:
     """A lazily compiled deterministic transducer from bytes to changes of the token count."""
 
@@ -55,7 +65,7 @@ class Transducer:
         self._merges = merges
         self._tokens = tokens
         self._starts = {token[:end] for token in tokens for end in range(1, len(token))}
-        self._fitting: dict[tuple[bytes | None, bytes], bool] = {}
+        self._edges_of: dict[bytes, Edges | None] = {}
         self._clear()
 
     def _clear(self) -> None:
@@ -63,25 +73,57 @@ class Transducer:
         self._states = [(b"", ((None, 0),))]
         self._moves: dict[int, tuple[int, int]] = {}
 
-    def _encode(self, piece: bytes) -> list[bytes]:
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranked = [(self._merges.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:], strict=False))]
-            rank, at = min(ranked)
-            if rank == 1 << 60:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _edges(self, token: bytes) -> Edges | None:
+        """How the outermost parts of ``token`` change while it is encoded by itself.
+
+        None if its encoding is not the token alone.
+        """
+        if token not in self._edges_of:
+            parts = [token[i : i + 1] for i in range(len(token))]
+            first, last = [], []
+            first_rank = last_rank = -1
+            while len(parts) > 1:
+                ranks = [self._merges.get(pair, NEVER) for pair in zip(parts, parts[1:], strict=False)]
+                rank = min(ranks)
+                if rank == NEVER:
+                    break
+                at = ranks.index(rank)
+                first_rank, last_rank = max(first_rank, rank), max(last_rank, rank)
+                if at == 0:
+                    first.append((parts[0], first_rank))
+                    first_rank = -1
+                if at == len(ranks) - 1:
+                    last.append((parts[-1], last_rank))
+                    last_rank = -1
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            whole = [(token, NEVER)]
+            self._edges_of[token] = Edges(first + whole, last + whole) if len(parts) == 1 else None
+        return self._edges_of[token]
 
     def _fits(self, before: bytes | None, token: bytes) -> bool:
-        """Whether an encoding may hold ``token`` right after ``before`` (None: at the start)."""
-        key = (before, token)
-        if key not in self._fitting:
-            if len(self._fitting) > MAX_TRANSITIONS:
-                self._fitting.clear()
-            parts = [token] if before is None else [before, token]
-            self._fitting[key] = self._encode(b"".join(parts)) == parts
-        return self._fitting[key]
+        """Whether an encoding may hold ``token`` right after ``before`` (None: at the start).
+
+        It may unless, on the way to the two tokens, the parts that touch would
+        have merged first. Equal ranks merge from the left.
+        """
+        right = self._edges(token)
+        if before is None or right is None:
+            return right is not None
+        left = self._edges(before)
+        if left is None:
+            return False
+        ends, starts = iter(left.last), iter(right.first)
+        (end, end_until), (start, start_until) = next(ends), next(starts)
+        while True:
+            rank = self._merges.get((end, start), NEVER)
+            if rank < end_until and rank <= start_until and rank != NEVER:
+                return False
+            if end_until == start_until == NEVER:
+                return True
+            if end_until <= start_until:
+                end, end_until = next(ends)
+            else:
+                start, start_until = next(starts)
 
     def _compile(self, state: int, byte: int) -> tuple[int, int]:
         """The transition for ``byte``: next state and change of the count."""
