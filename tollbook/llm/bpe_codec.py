@@ -2,7 +2,7 @@
 
 Blocks of documents are reduced to their distinct pieces of text first. Each
 piece is then encoded inside Spark: an ``aggregate`` folds over its bytes and
-joins, step by step, the neighbours whose joined bytes rank lowest. The ranks
+removes, step by step, the border between the parts whose joined bytes rank lowest. The ranks
 are a literal of the plan, spread over small maps because Spark looks a key up
 by going through a map. The ids of a document are those of its pieces in a row;
 decoding joins the bytes that its ids stand for.
@@ -46,46 +46,60 @@ def rank_lookup(ranks: dict[bytes, int]) -> Column:
 
 
 def piece_ids(piece: Column, rank_maps: Column) -> Column:
-    """Ids of one piece: its own rank if it has one, else the fold over its bytes."""
+    """Ids of one piece: its own rank if it has one, else the fold over its bytes.
 
-    def rank(token: Column) -> Column:
+    The fold's state is the borders between the parts, in order. Each is one
+    number: the rank of the token that joining its two sides would give, times
+    2**32, plus the border's place. The least is therefore the next to go, and the
+    leftmost of equals. Both ends of the piece are borders that never go.
+    """
+    place = F.lit((1 << 32) - 1)
+
+    def rank(start: Column, end: Column) -> Column:
+        token = F.substring(piece, start.cast("int") + 1, (end - start).cast("int"))
         return F.get(rank_maps, (F.crc32(token.cast("binary")) % F.lit(RANK_MAPS)).cast("int"))[token]
 
-    def pair_rank(a: Column, b: Column) -> Column:
-        return F.coalesce(rank(F.concat(a, b)), F.lit(NO_RANK))
-
-    def join_at(state: Column, at: Column) -> Column:
-        """The state after joining the parts at ``at`` (from 1) and after it."""
-        parts, ranks = state["parts"], state["ranks"]
-
-        def with_joined(token: Column) -> Column:
-            before = F.when(at > 1, F.array(pair_rank(F.get(parts, at - 2), token))).otherwise(no_ranks)
-            after = F.when(at < F.size(ranks), F.array(pair_rank(token, F.get(parts, at + 1)))).otherwise(no_ranks)
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(token), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                F.concat(
-                    F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(ranks, at + 2, F.size(ranks))
-                ).alias("ranks"),
+    def border(at: Column, start: Column, end: Column) -> Column:
+        """The border ``at`` between parts from ``start`` to ``end``; a NULL side is no part."""
+        return F.shiftleft(F.coalesce(rank(start, end), F.lit(NO_RANK)).cast("long"), 32).bitwiseOR(at)
+
+    def without(borders: Column, i: Column) -> Column:
+        """The borders without the one at ``i`` (from 1), its neighbours ranked anew."""
+
+        def around(places: Column) -> Column:
+            two_before, before, after, two_after = (F.get(places, F.lit(k)) for k in (0, 1, 3, 4))
+            return F.concat(
+                F.slice(borders, F.lit(1), i - 2),
+                F.array(border(before, two_before, after), border(after, before, two_after)),
+                F.slice(borders, i + 2, F.size(borders)),
             )
 
-        return named(F.concat(F.get(parts, at - 1), F.get(parts, at)), with_joined)
+        return named(F.array(*[F.get(borders, i + k).bitwiseAND(place) for k in (-3, -2, -1, 0, 1)]), around)
 
-    def join_lowest(state: Column) -> Column:
-        ranks = state["ranks"]
-        return F.when(F.coalesce(F.array_min(ranks), F.lit(NO_RANK)) == NO_RANK, state).otherwise(
-            named(F.array_position(ranks, F.array_min(ranks)).cast("int"), lambda at: join_at(state, at))
+    def join_lowest(borders: Column, _: Column) -> Column:
+        return named(
+            F.array_min(borders),
+            lambda least: F.when(least >= F.lit(NO_RANK << 32), borders).otherwise(
+                named(F.array_position(borders, least).cast("int"), lambda i: without(borders, i))
+            ),
         )
 
-    no_ranks = F.array().cast("array<int>")
-    letters = F.split(piece, "")
-    neighbours = F.slice(F.zip_with(letters, F.slice(letters, 2, F.length(piece)), pair_rank), F.lit(1), F.length(piece) - 1)
-    folded = F.aggregate(
-        F.sequence(F.lit(2), F.length(piece)),
-        F.struct(letters.alias("parts"), neighbours.alias("ranks")),
-        lambda state, _: join_lowest(state),
-        lambda state: F.transform(state["parts"], rank),
+    size = F.length(piece).cast("long")
+    none = F.lit(None).cast("long")
+    inner = F.transform(
+        F.sequence(F.lit(0).cast("long"), size),
+        lambda at: border(at, F.when(at > 0, at - 1).otherwise(none), F.when(at < size, at + 1).otherwise(none)),
     )
-    return named(rank(piece), lambda own: F.when(own.isNotNull(), F.array(own)).otherwise(folded))
+
+    def tokens(borders: Column) -> Column:
+        places = F.transform(borders, lambda b: b.bitwiseAND(place))
+        return named(
+            places,
+            lambda at: F.zip_with(F.slice(at, F.lit(1), F.size(at) - 1), F.slice(at, F.lit(2), F.size(at)), rank),
+        )
+
+    folded = F.aggregate(F.sequence(F.lit(2), F.length(piece)), inner, join_lowest, tokens)
+    return named(rank(F.lit(0), F.length(piece)), lambda own: F.when(own.isNotNull(), F.array(own)).otherwise(folded))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
