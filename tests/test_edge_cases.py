@@ -9,6 +9,7 @@ import pytest
 
 from tests.worked_example import CALLS, CLIENT_RATES, write_tables
 from tollbook import jobs
+from tollbook.operators.broadcast import join_every_row
 
 
 @pytest.fixture
@@ -71,3 +72,18 @@ def test_sub_cent_cost_groups_vanish_in_the_legacy_report(spark, make_folder):
 def test_empty_call_files_give_empty_results(spark, make_folder, name):
     folder = make_folder(calls={table: [] for table in CALLS})
     assert getattr(jobs, name)(spark, folder).count() == 0
+
+
+def test_call_file_with_a_renamed_column_is_refused(spark, make_folder):
+    folder = make_folder()
+    calls = spark.read.parquet(f"{folder}/calls_jan.parquet").withColumnRenamed("customer", "client")
+    other = make_folder()
+    calls.write.mode("overwrite").parquet(f"{other}/calls_jan.parquet")
+    with pytest.raises(ValueError, match="calls_jan lacks the columns customer"):
+        jobs.stage_calls(spark, other)
+
+
+def test_join_without_a_key_refuses_a_large_table(spark):
+    assert join_every_row(spark.range(3), spark.range(2).toDF("n"), max_rows=2).count() == 6
+    with pytest.raises(ValueError, match="2 rows at most"):
+        join_every_row(spark.range(3), spark.range(3).toDF("n"), max_rows=2)

@@ -23,6 +23,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFr
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def join_every_row(df: DataFrame, table: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Every row of ``df`` with every row of a small fixed table.
+
+    Raises ValueError if ``table`` has more than ``max_rows`` rows: there is no
+    key to shuffle by, so the join would grow with the product of both sides.
+    """
+    if table.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"a table joined without a key may have {max_rows} rows at most; this one has more: {table.columns}")
+    return df.join(F.broadcast(table), how="inner", on=F.lit(True))
+
+
 def single_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (grand totals) to every row.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import rating
-from tollbook.operators.broadcast import bounded_broadcast
+from tollbook.operators.broadcast import join_every_row
 from tollbook.plans.ledger import ok_calls
 from tollbook.plans.margins import margin_by, with_margin
 
@@ -130,7 +130,7 @@ def rate_change_impact(ledger: DataFrame, scenarios: DataFrame, dims: list[str]
     dims = dims or []
     sums = _split_sums(ledger, dims)
     one = F.lit(1)
-    with_s = sums.join(bounded_broadcast(scenarios), how="inner", on=F.lit(True))
+    with_s = join_every_row(sums, scenarios)
     # Sums are narrowed to decimal(24,6) so that the products with the
     # decimal(7,4) changes keep all ten decimals before the final rounding.
     rm, rl, cm, cl = (F.col(c).cast("decimal(24,6)") for c in ("rm", "rl", "cm", "cl"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import rating
-from tollbook.operators.broadcast import bounded_broadcast, single_row_join
+from tollbook.operators.broadcast import bounded_broadcast, join_every_row, single_row_join
 from tollbook.plans.ledger import ok_calls
 
 
@@ -62,8 +62,7 @@ def billed_seconds_by_rule(ledger: DataFrame, vendor_rules: DataFrame) -> DataFr
     histogram = ok_calls(ledger).groupBy(
         "account_id", "duration_seconds", rating.is_mobile(F.col("called_from")).alias("m")
     ).agg(F.count(F.lit(1)).alias("calls"))
-    rules = bounded_broadcast(vendor_rules)
-    priced = histogram.join(rules, how="inner", on=F.lit(True))
+    priced = join_every_row(histogram, vendor_rules)
     billed = F.col("calls") * rating.billed_seconds(
         F.col("duration_seconds"), F.col("minimum_seconds"), F.col("step_seconds"), F.col("direction")
     )

@@ -2,9 +2,9 @@
 
 A billing quarter is described by ``BillingFolder``: which file holds which
 billing month, and the first UTC day of each month. Every reader applies the
-declared schema, so a file with extra or re-typed columns fails loudly instead
-of being inferred, and Catalyst can push filters and column pruning into the
-Parquet scan.
+declared schema, so that Catalyst can push filters and column pruning into the
+Parquet scan, and refuses a table that lacks a declared column: Spark would read
+it as NULL and quietly drop or misprice the calls.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import posixpath
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ class BillingFolder:
 
 
 def _read(spark: SparkSession, folder: BillingFolder, table: str, schema) -> DataFrame:
+    try:
+        found = {c.lower() for c in spark.read.format(folder.fmt).load(folder.path(table)).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = {c.lower() for c in schema.names}  # a folder without files is an empty table
+    if missing := [c for c in schema.names if c.lower() not in found]:
+        raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
     return spark.read.schema(schema).format(folder.fmt).load(folder.path(table))
 
 
