@@ -16,6 +16,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tollbook.llm import (
     bpe_codec,
@@ -32,6 +33,7 @@ from tollbook.llm import (
     toxicity,
 )
 from tollbook.llm.scratch import fresh_folder
+from tollbook.llm.word_ids import WordEncoder
 
 SCHEMA = "doc_id long, text string, lang string, kept string, shard int, n_chars long"
 WORDS = [
@@ -117,12 +119,21 @@ def test_coder_round_trip(size):
 
 @pytest.fixture(scope="module")
 def word_ids(texts):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(queries.tokenizer_file("word_bpe_49k.json"))
     return {i: [*tokenizer.encode(t, add_special_tokens=False).ids, queries.END_ID] for i, t in texts.items()}
 
 
+def test_words_are_encoded_as_in_the_whole_text():
+    """Letters, marks and accents in made-up order, so that stems and endings meet in every way."""
+    source = queries.tokenizer_file("word_bpe_49k.json")
+    pool = "aAbBéÉßΣσςİǅ\u0301\ufb1d²½日01,.'’s!%<|> \n\x1c\x85"
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(pool, k=30)) for _ in range(3000)]
+    texts += ["Word, WORD,, don't. 0 00, <|endoftext|>, <|ENDOFTEXT|>.", ""]
+    expected = [e.ids for e in Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(source).encode(texts)] == expected
+
+
 def test_token_files_return_every_document_in_order(spark, docs, empty, word_ids):
     for given, expected in ((docs, word_ids), (empty, {})):
         folder = fresh_folder(spark, "test")
@@ -180,7 +191,6 @@ def test_bpe_codec_agrees_with_tiktoken(docs, texts, empty):
 
 
 def test_token_counts_agree_with_tokenizers(docs, texts, empty, monkeypatch):
-    from tokenizers import Tokenizer
 
     vocabulary = queries.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(vocabulary)

@@ -2,13 +2,16 @@
 
 A tokenizer that drops white space encodes each word by itself, so the ids of a
 text are the ids of its words in a row. Words repeat: every Python worker keeps
-the ids of the words it has met and asks the tokenizer for new ones only.
+the ids of the words it has met and asks the tokenizer for new ones only. Most new
+words are known ones in another case or before another punctuation mark; those are
+put together from what is known.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -19,43 +22,83 @@ from pyspark.sql import functions as F
 REMEMBERED_WORDS = 400_000
 #: Documents per Arrow batch handed back to Spark.
 BATCH_ROWS = 500
+#: Marks that often follow a word; a run of them is encoded apart from the letters before it.
+MARKS = b",.;:!?%#$&*"
 
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens.
+
+    The tokenizer must lower-case texts, drop white space, and part letters from
+    punctuation marks; ValueError if it doesn't.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        normalized = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str("Word,.")
+        parts = self._tokenizer.pre_tokenizer and self._tokenizer.pre_tokenizer.pre_tokenize_str("some word,.")
+        if normalized != "word,." or [part for part, _ in parts or []] != ["some", "word", ",."]:
+            raise ValueError("the tokenizer must lower-case, drop white space and part letters from marks")
+        # The same model without the patterns that part words, for words that have letters only.
+        self._letters = Tokenizer.from_str(tokenizer_json)
+        self._letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        for tokenizer in (self._tokenizer, self._letters):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         self._words: dict[bytes, bytes] = {}
-        mark = self._encode(["0"])[0]
+        mark = self._tokenizer.encode("0", add_special_tokens=False).ids
         self._mark = mark[0] if len(mark) == 1 else None
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, many to a call, with a lone digit 0 between them as a mark."""
-        plain = [w for w in words if b"0" not in w] if self._mark is not None else []
-        for at in range(0, len(plain), 4096):
-            groups = [plain[i : i + 64] for i in range(at, min(at + 4096, len(plain)), 64)]
-            encoded = self._encode([" 0 ".join(w.decode() for w in group) for group in groups])
-            for group, ids in zip(groups, encoded, strict=True):
-                found = np.array(ids, dtype="<u4")
-                ends = np.flatnonzero(found == self._mark).tolist() + [len(ids)]
+    def _ask(self, tokenizer, words: list[bytes]) -> None:
+        """Encode words, many to a call, with a lone digit 0 between them as a mark."""
+        size = 1 if self._mark is None else 64
+        for at in range(0, len(words), 64 * size):
+            groups = [words[i : i + size] for i in range(at, min(at + 64 * size, len(words)), size)]
+            encoded = tokenizer.encode_batch_fast([b" 0 ".join(g).decode() for g in groups], add_special_tokens=False)
+            for group, result in zip(groups, encoded, strict=True):
+                found = np.array(result.ids, dtype="<u4")
+                ends = np.flatnonzero(found == self._mark).tolist() if size > 1 else []
                 raw, start = found.tobytes(), 0
-                for word, end in zip(group, ends, strict=True):
+                for word, end in zip(group, [*ends, len(found)], strict=True):
                     self._words[word] = raw[4 * start : 4 * end]
                     start = end + 1
-        other = words if self._mark is None else [w for w in words if b"0" in w]
-        for word, ids in zip(other, self._encode([w.decode() for w in other]), strict=True):
-            self._words[word] = np.array(ids, dtype="<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words: letters alone, marks behind them alone, all others whole."""
+        known, joined, letters, other = self._words, [], set(), set()
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if stem.isalpha():
+                lower = stem.lower()
+            # Some letters become a letter and an accent, which are encoded apart.
+            elif stem.isascii() or not normalize("NFC", stem.decode()).lower().isalpha():
+                other.add(word)
+                continue
+            else:
+                lower = stem
+            marks = word[len(stem) :]
+            if lower not in known:
+                letters.add(lower)
+            if marks and marks not in known:
+                other.add(marks)
+            if lower != word:
+                joined.append((word, lower, marks))
+        self._ask(self._letters, list(letters))
+        self._ask(self._tokenizer, [word for word in other if b"0" not in word])
+        for word in other:
+            if b"0" in word:
+                ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                known[word] = np.array(ids, dtype="<u4").tobytes()
+        for word, lower, marks in joined:
+            known[word] = known[lower] + known[marks] if marks else known[lower]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
