@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from tollbook import jobs
 from tollbook.functions.names import fold_name
 from tollbook.operators.components import min_label_components
-from tollbook.plans import estimates
-from tollbook.plans.ledger import ok_calls
+from tollbook.plans import estimates, vendors
+from tollbook.plans.ledger import ok_calls, replace_period
 
 SCALE = "sf0.001"
 
@@ -263,23 +263,59 @@ def test_margin_pivot_agrees_with_its_parts(spark, source_dir):
     assert sorted(map(str, part.values.tolist())) == sorted(map(str, by_vendor.values.tolist()))
 
 
-def test_reallocation_plan_is_a_saving_ordered_prefix(spark, source_dir):
-    plan = jobs.vendor_reallocation_plan(spark, source_dir).toPandas().sort_values("priority")
-    assert list(plan["priority"]) == list(range(1, len(plan) + 1))
-    savings = plan["saving"].astype(float).to_numpy()
-    assert all(savings[:-1] >= savings[1:])
-    for row in plan.itertuples():
-        # Each column is rounded from its own exact sum, so they agree to a cent.
-        assert abs(row.planned_cost - (row.current_cost - row.saving)) <= Decimal("0.01")
-        assert row.accounts_moved <= row.accounts
-    chosen = plan["selected"].to_numpy()
-    if chosen.any():
-        last = int(np.flatnonzero(chosen).max())
-        assert chosen[: last + 1].all()
-    cheapest = jobs.cheapest_vendor(spark, source_dir).toPandas()
-    assert float(plan["saving"].astype(float).sum()) == pytest.approx(
-        float(cheapest["saving"].astype(float).sum()), abs=0.01 * len(cheapest) + 0.01
+def test_reallocation_moves_just_enough_traffic(spark):
+    """Made-up figures: 300 billed at a cost of 150; a target of 75% needs a saving of 75."""
+    traffic = spark.sql(
+        """SELECT *, 'FR' AS carrier_country, 'Fixed' AS number_type, 60L AS duration_seconds,
+                  CAST(NULL AS string) AS called_from, 1L AS calls
+           FROM VALUES (1L, 'A', 100, 60), (2L, 'B', 100, 50), (3L, 'C', 100, 30), (4L, 'D', 0, 10)
+                AS t(account_id, vendor, revenue, cost)"""
+    )
+    rules = spark.createDataFrame(
+        [(v, None, 1, "up") for v in "ABCD"], "vendor string, minimum_seconds long, step_seconds long, direction string"
     )
+    rate = "decimal(18,6)"
+    cards = spark.createDataFrame(
+        [(4, "D", "FR", "Fixed", Decimal("0.1"), Decimal("0.1"))],
+        f"account_id long, vendor string, country string, number_type string, mobile_rate {rate}, landline_rate {rate}",
+    )
+
+    def plan(target):
+        moves = vendors.vendor_reallocation_plan(traffic, cards, rules, Decimal(target)).orderBy("priority").collect()
+        assert [(m.from_vendor, m.to_vendor, m.saving) for m in moves] == [
+            ("A", "D", 54), ("B", "D", 44), ("C", "D", 24), ("D", "D", 4)
+        ][: len(moves)]
+        return [m.selected for m in moves], [m.margin_after_pct for m in moves]
+
+    assert plan("0.75") == ([True, True, False, False], [Decimal("68.00"), Decimal("82.67"), Decimal("90.67"), Decimal("92.00")])
+    assert plan("0.68")[0] == [True, False, False, False]
+    assert not any(plan("0.5")[0])
+    assert all(plan("0.99")[0])
+
+
+def test_reallocation_saves_what_the_cheapest_vendors_save(spark, source_dir):
+    plan = jobs.vendor_reallocation_plan(spark, source_dir).toPandas()
+    cheapest = jobs.cheapest_vendor(spark, source_dir).toPandas()
+    assert float(plan["saving"].sum()) == pytest.approx(float(cheapest["saving"].sum()), abs=0.01 * len(plan) + 0.01)
+
+
+def test_accounts_are_counted_before_they_meet_the_cards(spark, source_dir):
+    """One scan of each call file, and calls grouped below the join, so no account fills a task."""
+    for job in (jobs.cheapest_vendor, jobs.vendor_reallocation_plan, jobs.ledger_margin_by_account, jobs.loss_making_accounts):
+        plan = job(spark, source_dir)._jdf.queryExecution().optimizedPlan().toString()
+        scans = [i for i, line in enumerate(plan.splitlines()) if "call_start" in line and "Relation" in line]
+        joins = [i for i, line in enumerate(plan.splitlines()) if "Join LeftOuter" in line and "account_id" in line]
+        groups = [i for i, line in enumerate(plan.splitlines()) if "Aggregate" in line and "duration_seconds" in line]
+        assert joins and any(joins[0] < g < scans[0] for g in groups), job.__name__
+
+
+def test_a_month_delivered_again_without_calls_is_emptied(spark, tmp_path):
+    rows = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "period string, n int")
+    path = str(tmp_path / "table")
+    for period in ("2024-01", "2024-02", "2024-02"):
+        replace_period(rows.where(rows.period == period), path, period)
+    replace_period(rows.limit(0), path, "2024-01")
+    assert [tuple(r) for r in spark.read.schema(rows.schema).parquet(path).select("period", "n").collect()] == [("2024-02", 2)]
 
 
 def test_monthly_run_writes_each_report_whole(spark, source_dir):

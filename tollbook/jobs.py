@@ -53,9 +53,14 @@ class Inputs:
     def scenarios(self) -> DataFrame:
         return tables.read_rate_scenarios(self.spark, self.folder)
 
-    def ledger(self, keep_rates: bool = False) -> DataFrame:
+    def ledger(self) -> DataFrame:
         return ledger_plan.call_ledger(
-            self.staged(), self.client_rates(), self.carrier_rates(), self.vendor_rules(), keep_rates
+            self.staged(), self.client_rates(), self.carrier_rates(), self.vendor_rules()
+        )
+
+    def account_traffic(self) -> DataFrame:
+        return ledger_plan.account_traffic(
+            self.staged(), self.client_rates(), self.carrier_rates(), self.vendor_rules()
         )
 
 
@@ -199,7 +204,7 @@ def ledger_margin_by_country_vendor_client(spark: SparkSession, source_dir: str)
 
 def ledger_margin_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross margin per account, each call counted once on its own account's cards."""
-    return analyses.ledger_margin_by_account(Inputs(spark, source_dir).ledger())
+    return analyses.ledger_margin_by_account(Inputs(spark, source_dir).account_traffic())
 
 
 def margin_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,13 +284,19 @@ def vendor_offers(spark: SparkSession, source_dir: str) -> DataFrame:
 def cheapest_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reprice each account's billable traffic under every competing vendor offer and name the cheapest."""
     i = Inputs(spark, source_dir)
-    return vendors.cheapest_vendor(i.ledger(), i.carrier_rates(), i.vendor_rules())
+    return vendors.cheapest_vendor(i.account_traffic(), i.carrier_rates(), i.vendor_rules())
 
 
 def vendor_reallocation_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Carrier segments to move to their cheapest vendor offers, biggest saving first, until the margin target is met."""
+    """Which traffic to move from which vendor to which, biggest saving first, until the margin target is met."""
+    i = Inputs(spark, source_dir)
+    return vendors.vendor_reallocation_plan(i.account_traffic(), i.carrier_rates(), i.vendor_rules())
+
+
+def vendor_rule_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each vendor's calls would cost under every other rounding rule, to price a renegotiation."""
     i = Inputs(spark, source_dir)
-    return vendors.vendor_reallocation_plan(i.ledger(), i.carrier_rates(), i.vendor_rules())
+    return vendors.vendor_rule_sensitivity(i.account_traffic(), i.vendor_rules())
 
 
 # ------------------------------------------------------------------ audits
@@ -295,7 +306,7 @@ def quarantine_bad_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every raw call; write the clean and the quarantined rows."""
     i = Inputs(spark, source_dir)
     base = job_dir(spark, "quarantine_bad_calls", source_dir)
-    validated = audits.validate_calls(i.raw_calls(), i.months).checkpoint()
+    validated = audits.validate_calls(i.raw_calls(), i.months)
     clean_path, quarantine_path = f"{base}/clean_calls", f"{base}/quarantined_calls"
     audits.clean(validated).write.mode("overwrite").parquet(clean_path)
     audits.quarantined(validated).write.mode("overwrite").parquet(quarantine_path)
@@ -341,12 +352,12 @@ def origin_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loss_making_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose billable calls cost more than they bill."""
-    return audits.loss_making_accounts(Inputs(spark, source_dir).ledger())
+    return audits.loss_making_accounts(Inputs(spark, source_dir).account_traffic())
 
 
 def zero_price_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that bill nothing while their calls still cost carrier money."""
-    return audits.zero_price_accounts(Inputs(spark, source_dir).ledger())
+    return audits.zero_price_accounts(Inputs(spark, source_dir).account_traffic())
 
 
 def late_calls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,7 +427,7 @@ def number_type_mix_by_client(spark: SparkSession, source_dir: str) -> DataFrame
 
 def top_accounts_by_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts with the most billed client minutes."""
-    return traffic.top_accounts_by_minutes(Inputs(spark, source_dir).ledger())
+    return traffic.top_accounts_by_minutes(Inputs(spark, source_dir).account_traffic())
 
 
 def vendor_monthly_cost(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,7 +524,7 @@ def incremental_month_load(spark: SparkSession, source_dir: str) -> DataFrame:
     path = job_dir(spark, "incremental_month_load", source_dir) + "/ledger"
     order = [m.period for m in i.months] + [i.months[1].period]
     written = []
-    loads.run_loads(order, lambda p: written.append(loads.load_month_into_ledger(_rate_month(i, p), path)))
+    loads.run_loads(order, lambda p: written.append(loads.load_month_into_ledger(_rate_month(i, p), path, p)))
     return loads.read_loaded_ledger(spark, path, written[-1])
 
 
@@ -524,7 +535,7 @@ def invoice_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     contributions, invoices = f"{base}/contributions", f"{base}/invoices"
     order = [m.period for m in i.months]
     loads.run_loads(
-        order, lambda p: loads.merge_invoice_month(spark, _rate_month(i, p), contributions, invoices)
+        order, lambda p: loads.merge_invoice_month(spark, _rate_month(i, p), contributions, invoices, p)
     )
     return spark.read.parquet(invoices)
 

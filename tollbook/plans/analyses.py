@@ -26,13 +26,13 @@ def ledger_margin(ledger: DataFrame, dims: list[str]) -> DataFrame:
     return margin_by(ledger, dims)
 
 
-def ledger_margin_by_account(ledger: DataFrame) -> DataFrame:
+def ledger_margin_by_account(traffic: DataFrame) -> DataFrame:
     """Gross margin per account, named by its smallest customer string."""
-    sums = ok_calls(ledger).groupBy("account_id").agg(
+    sums = traffic.groupBy("account_id").agg(
         F.min("customer").alias("customer"),
         F.sum("revenue").alias("revenue"),
         F.sum("cost").alias("cost"),
-        F.count(F.lit(1)).alias("calls"),
+        F.sum("calls").alias("calls"),
     )
     return with_margin(sums, ["account_id", "customer"])
 

@@ -190,20 +190,20 @@ def origin_value_audit(staged: DataFrame) -> DataFrame:
     )
 
 
-def _account_sums(ledger: DataFrame) -> DataFrame:
-    return ok_calls(ledger).groupBy("account_id").agg(
+def _account_sums(traffic: DataFrame) -> DataFrame:
+    return traffic.groupBy("account_id").agg(
         F.min("customer").alias("customer"),
         F.max("vendor").alias("vendor"),
         F.sum("revenue").alias("revenue"),
         F.sum("cost").alias("cost"),
         F.sum("client_minutes").alias("minutes"),
-        F.count(F.lit(1)).alias("calls"),
+        F.sum("calls").alias("calls"),
     )
 
 
-def loss_making_accounts(ledger: DataFrame) -> DataFrame:
+def loss_making_accounts(traffic: DataFrame) -> DataFrame:
     """Accounts whose billable calls cost more than they bill."""
-    sums = _account_sums(ledger)
+    sums = _account_sums(traffic)
     return sums.where(F.col("cost") > F.col("revenue")).select(
         "account_id",
         "customer",
@@ -215,9 +215,9 @@ def loss_making_accounts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def zero_price_accounts(ledger: DataFrame) -> DataFrame:
+def zero_price_accounts(traffic: DataFrame) -> DataFrame:
     """Accounts that bill nothing while their calls still cost money."""
-    sums = _account_sums(ledger)
+    sums = _account_sums(traffic)
     return sums.where((F.col("revenue") == F.lit(0)) & (F.col("cost") != F.lit(0))).select(
         "account_id",
         "customer",

@@ -40,20 +40,16 @@ LEDGER_COLUMNS = [
 ]
 
 
-def call_ledger(
-    staged: DataFrame,
-    client_rates: DataFrame,
-    carrier_rates: DataFrame,
-    vendor_rules: DataFrame,
-    keep_rates: bool = False,
+def priced_calls(
+    calls: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame
 ) -> DataFrame:
-    """One row per staged call with its card attributes, prices and status.
+    """``calls`` with the card attributes, rates, rule, prices and status of each row.
 
-    ``keep_rates`` also returns the account's single-row rates and rule, which
-    the repricing analyses need.
+    Needs ``account_id``, ``duration_seconds`` and ``called_from``; prices are for
+    one call. Other columns are kept.
     """
     terms = cards.account_terms(client_rates, carrier_rates, vendor_rules)
-    joined = staged.join(terms, "account_id", "left")
+    joined = calls.join(terms, "account_id", "left")
     d = F.col("duration_seconds")
     status = F.coalesce(
         F.when(F.col("account_id").isNull(), F.lit(cards.STATUS_NO_CLIENT)),
@@ -74,30 +70,47 @@ def call_ledger(
     carrier_rate = rating.rate_for_origin(
         F.col("called_from"), F.col("carrier_mobile_rate"), F.col("carrier_landline_rate")
     )
-    priced = joined.select(
+    return joined.select(
         "*",
         minutes.alias("client_minutes"),
         billed.alias("billed_seconds"),
+        carrier_rate.alias("carrier_rate"),
         status.alias("status"),
     ).select(
         "*",
         F.when(ok, rating.exact(F.col("client_minutes") * client_rate)).alias("revenue"),
         F.when(ok, rating.exact(F.col("billed_seconds") * carrier_rate)).alias("cost"),
     )
-    extra = (
-        [
-            "client_mobile_rate",
-            "client_landline_rate",
-            "carrier_mobile_rate",
-            "carrier_landline_rate",
-            "minimum_seconds",
-            "step_seconds",
-            "direction",
-        ]
-        if keep_rates
-        else []
+
+
+def call_ledger(
+    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame
+) -> DataFrame:
+    """One row per staged call with its card attributes, prices and status."""
+    return priced_calls(staged, client_rates, carrier_rates, vendor_rules).select(*LEDGER_COLUMNS)
+
+
+def account_traffic(
+    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame
+) -> DataFrame:
+    """The billable calls per account, duration and origin class.
+
+    Calls are counted before they meet the rate cards, so an account with a large
+    part of all calls shrinks to its distinct durations before the join. ``calls``
+    is their number; ``client_minutes``, ``revenue`` and ``cost`` are their sums;
+    ``customer`` is the smallest name; ``called_from`` is 'Mobile' or NULL.
+    """
+    origin = F.when(rating.is_mobile(F.col("called_from")), F.lit(rating.MOBILE)).alias("called_from")
+    groups = staged.groupBy("account_id", "duration_seconds", origin).agg(
+        F.count(F.lit(1)).alias("calls"), F.min("customer").alias("customer")
+    )
+    return ok_calls(priced_calls(groups, client_rates, carrier_rates, vendor_rules)).withColumns(
+        {
+            "client_minutes": F.col("calls") * F.col("client_minutes"),
+            "revenue": rating.exact(F.col("calls") * F.col("revenue")),
+            "cost": rating.exact(F.col("calls") * F.col("cost")),
+        }
     )
-    return priced.select(*LEDGER_COLUMNS, *extra)
 
 
 def ok_calls(ledger: DataFrame) -> DataFrame:
@@ -115,12 +128,10 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     )
 
 
-def replace_period(ledger_rows: DataFrame, path: str) -> None:
-    """Replace only the periods present in ``ledger_rows`` in a partitioned
-    ledger table; other periods stay as they are (dynamic overwrite)."""
-    (
-        ledger_rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
+def replace_period(rows: DataFrame, path: str, period: str) -> None:
+    """Replace the rows of ``period`` in a table partitioned by period.
+
+    All of ``rows`` belong to ``period``. Without rows the period becomes empty;
+    other periods stay as they are.
+    """
+    rows.drop("period").write.mode("overwrite").parquet(f"{path}/period={period}")

@@ -1,7 +1,7 @@
 """Incremental, idempotent loads of monthly call files.
 
 Each load rates one monthly file and *replaces* that period's partition of a
-partitioned table (dynamic partition overwrite), so a repeated load or a
+partitioned table, also when the new file has no calls, so a repeated load or a
 rerun after a stop leaves the same table, and other months stay untouched.
 The invoice table is rebuilt from its per-load contribution table after each
 load: a reload of a month replaces that month's contributions, and invoice
@@ -33,11 +33,11 @@ LOADED_LEDGER_COLUMNS = [
 ]
 
 
-def load_month_into_ledger(rated_month: DataFrame, ledger_path: str) -> StructType:
-    """Replace one period's rows of the ledger table with ``rated_month``;
+def load_month_into_ledger(rated_month: DataFrame, ledger_path: str, period: str) -> StructType:
+    """Replace the rows of ``period`` in the ledger table with ``rated_month``;
     returns the schema written, for reading the table back."""
     rows = rated_month.select(*LOADED_LEDGER_COLUMNS)
-    replace_period(rows, ledger_path)
+    replace_period(rows, ledger_path, period)
     return rows.schema
 
 
@@ -56,7 +56,7 @@ def invoice_contributions(rated_month: DataFrame) -> DataFrame:
 
 
 def merge_invoice_month(
-    spark: SparkSession, rated_month: DataFrame, contributions_path: str, invoice_path: str
+    spark: SparkSession, rated_month: DataFrame, contributions_path: str, invoice_path: str, period: str
 ) -> None:
     """Merge one loaded month into the invoice table.
 
@@ -66,7 +66,7 @@ def merge_invoice_month(
     counting the file periods that contributed to it.
     """
     added = invoice_contributions(rated_month)
-    replace_period(added, contributions_path)
+    replace_period(added, contributions_path, period)
     contributions = spark.read.schema(added.schema).parquet(contributions_path)
     invoice = contributions.groupBy("customer", "call_month").agg(
         F.sum("calls").cast("long").alias("calls"),

@@ -232,20 +232,19 @@ def number_type_mix_by_client(ledger: DataFrame) -> DataFrame:
     )
 
 
-def top_accounts_by_minutes(ledger: DataFrame, top: int = 100) -> DataFrame:
+def top_accounts_by_minutes(traffic: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` accounts by billed client minutes, with their share.
 
     The top rows come from a distributed top-k (``orderBy().limit()``), so the
     final ranking window sees at most ``top`` rows.
     """
-    ok = ok_calls(ledger)
-    sums = ok.groupBy("account_id").agg(
+    sums = traffic.groupBy("account_id").agg(
         F.sum("client_minutes").alias("minutes"),
-        F.count(F.lit(1)).alias("calls"),
+        F.sum("calls").alias("calls"),
         F.sum("revenue").alias("revenue"),
     )
     best = sums.orderBy(F.col("minutes").desc(), F.col("account_id").asc()).limit(top)
-    total = ok.agg(F.sum("client_minutes").alias("all_minutes"))
+    total = sums.agg(F.sum("minutes").alias("all_minutes"))
     rank = F.row_number().over(Window.orderBy(F.col("minutes").desc(), F.col("account_id").asc()))
     return single_row_join(best, total).select(
         "account_id",

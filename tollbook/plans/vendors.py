@@ -1,11 +1,10 @@
 """Vendor cost optimisation: carrier offers, repricing and reallocation.
 
 Repricing an account under another vendor needs that vendor's billed seconds
-for every call. Rather than pairing every call with every offer, the calls
-are reduced first to billed seconds per (account, rule vendor, origin class):
-the ok calls are grouped by (account, duration, origin class), which collapses
-a hot account to its distinct durations, and each group is priced under every
-rule of the small, size-checked ``vendor_rules`` table. An offer's cost is
+for every call. Rather than pairing every call with every offer, the jobs start
+from ``ledger.account_traffic``, the calls counted per (account, duration, origin
+class), and each group is priced under every rule of the small, size-checked
+``vendor_rules`` table. An offer's cost is
 then ``mobile seconds x offer mobile rate + other seconds x offer landline
 rate``.
 """
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import rating
 from tollbook.operators.broadcast import bounded_broadcast, join_every_row, single_row_join
-from tollbook.plans.ledger import ok_calls
 
 
 def vendor_offers(carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFrame:
@@ -56,136 +54,145 @@ def vendor_offers(carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFram
     )
 
 
-def billed_seconds_by_rule(ledger: DataFrame, vendor_rules: DataFrame) -> DataFrame:
-    """Per ok account and rule vendor: billed seconds of its mobile and other
-    calls if that vendor's rule applied."""
-    histogram = ok_calls(ledger).groupBy(
-        "account_id", "duration_seconds", rating.is_mobile(F.col("called_from")).alias("m")
-    ).agg(F.count(F.lit(1)).alias("calls"))
-    priced = join_every_row(histogram, vendor_rules)
-    billed = F.col("calls") * rating.billed_seconds(
-        F.col("duration_seconds"), F.col("minimum_seconds"), F.col("step_seconds"), F.col("direction")
+def offer_costs(traffic: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFrame:
+    """Per account with billable calls and vendor with a rule: the account's present
+    terms, and ``offer_cost`` of its calls under that vendor's offer (NULL: no offer)."""
+    rules = vendor_rules.select(
+        F.col("vendor").alias("offer_vendor"),
+        F.col("minimum_seconds").alias("offer_minimum"),
+        F.col("step_seconds").alias("offer_step"),
+        F.col("direction").alias("offer_direction"),
     )
-    return priced.groupBy("account_id", F.col("vendor").alias("offer_vendor")).agg(
-        F.sum(F.when(F.col("m"), billed).otherwise(F.lit(0))).alias("mobile_seconds"),
-        F.sum(F.when(~F.col("m"), billed).otherwise(F.lit(0))).alias("other_seconds"),
+    billed = F.col("calls") * rating.billed_seconds(
+        F.col("duration_seconds"), F.col("offer_minimum"), F.col("offer_step"), F.col("offer_direction")
     )
-
-
-def _current_terms(ledger: DataFrame) -> DataFrame:
-    return ok_calls(ledger).groupBy("account_id").agg(
+    mobile = rating.is_mobile(F.col("called_from"))
+    seconds = join_every_row(traffic, rules).groupBy("account_id", "offer_vendor").agg(
         F.max("vendor").alias("vendor"),
         F.max("carrier_country").alias("carrier_country"),
         F.max("number_type").alias("number_type"),
-        F.sum("cost").alias("current_cost"),
         F.sum("revenue").alias("revenue"),
+        F.sum("cost").alias("current_cost"),
+        F.sum(F.when(mobile, billed).otherwise(F.lit(0))).alias("mobile_seconds"),
+        F.sum(F.when(~mobile, billed).otherwise(F.lit(0))).alias("other_seconds"),
     )
-
-
-def account_offer_costs(ledger: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFrame:
-    """Per ok account, the cost of its ok calls under every matching offer."""
-    current = _current_terms(ledger)
     offers = vendor_offers(carrier_rates, vendor_rules).select(
         F.col("country").alias("carrier_country"),
         "number_type",
         F.col("vendor").alias("offer_vendor"),
-        F.col("mobile_rate").alias("offer_mobile_rate"),
-        F.col("landline_rate").alias("offer_landline_rate"),
-    )
-    matched = current.select("account_id", "carrier_country", "number_type").join(
-        offers, ["carrier_country", "number_type"]
-    )
-    seconds = billed_seconds_by_rule(ledger, vendor_rules)
-    costed = matched.join(seconds, ["account_id", "offer_vendor"])
-    cost = (
-        F.col("mobile_seconds") * F.col("offer_mobile_rate")
-        + F.col("other_seconds") * F.col("offer_landline_rate")
-    )
-    return costed.select("account_id", "offer_vendor", rating.exact(cost).alias("offer_cost"))
-
-
-def cheapest_vendor(ledger: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFrame:
-    """Per ok account: current vendor and cost, the cheapest of the current
-    terms and every matching offer (current terms win ties, then the smaller
-    vendor name), and the saving."""
-    current = _current_terms(ledger)
-    offers = account_offer_costs(ledger, carrier_rates, vendor_rules)
-    best_offer = offers.groupBy("account_id").agg(
-        F.min(F.struct(F.col("offer_cost").alias("cost"), F.col("offer_vendor").alias("vendor"))).alias("o")
-    )
-    joined = current.join(best_offer, "account_id", "left")
-    cur = rating.exact(F.col("current_cost"))
-    offer_wins = F.col("o").isNotNull() & (F.col("o.cost") < cur)
-    best_vendor = F.when(offer_wins, F.col("o.vendor")).otherwise(F.col("vendor"))
-    best_cost = F.when(offer_wins, F.col("o.cost")).otherwise(cur)
-    return joined.select(
+        "mobile_rate",
+        "landline_rate",
+    )
+    cost = F.col("mobile_seconds") * F.col("mobile_rate") + F.col("other_seconds") * F.col("landline_rate")
+    return seconds.join(offers, ["carrier_country", "number_type", "offer_vendor"], "left").withColumn(
+        "offer_cost", rating.exact(cost)
+    )
+
+
+def cheapest_terms(traffic: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFrame:
+    """Per account with billable calls: its present terms, the cheapest of them and
+    every matching offer (present terms win ties, then the smaller vendor name),
+    and the saving."""
+    offer = F.struct(F.col("offer_cost").alias("cost"), F.col("offer_vendor").alias("vendor"))
+    # Present terms are the same in all rows of an account.
+    same = ["vendor", "carrier_country", "number_type", "revenue", "current_cost"]
+    best = offer_costs(traffic, carrier_rates, vendor_rules).groupBy("account_id").agg(
+        *[F.max(c).alias(c) for c in same], F.min(F.when(F.col("offer_cost").isNotNull(), offer)).alias("o")
+    )
+    current = rating.exact(F.col("current_cost"))
+    offer_wins = F.col("o").isNotNull() & (F.col("o.cost") < current)
+    best_cost = F.when(offer_wins, F.col("o.cost")).otherwise(current)
+    return best.select(
         "account_id",
         "vendor",
-        cur.alias("current_cost"),
-        best_vendor.alias("best_vendor"),
+        "carrier_country",
+        "number_type",
+        "revenue",
+        current.alias("current_cost"),
+        F.when(offer_wins, F.col("o.vendor")).otherwise(F.col("vendor")).alias("best_vendor"),
         rating.exact(best_cost).alias("best_cost"),
-        rating.exact(cur - best_cost).alias("saving"),
+        rating.exact(current - best_cost).alias("saving"),
+    )
+
+
+def cheapest_vendor(traffic: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame) -> DataFrame:
+    """``cheapest_terms`` without the attributes of the account."""
+    return cheapest_terms(traffic, carrier_rates, vendor_rules).select(
+        "account_id", "vendor", "current_cost", "best_vendor", "best_cost", "saving"
     )
 
 
 def vendor_reallocation_plan(
-    ledger: DataFrame,
-    carrier_rates: DataFrame,
-    vendor_rules: DataFrame,
-    target: Decimal = Decimal("0.75"),
+    traffic: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame, target: Decimal = Decimal("0.75")
 ) -> DataFrame:
-    """Which (carrier country, number type) segments to move to their
-    cheapest offers, biggest saving first, until the overall margin target is
-    reached.
-
-    Within a segment every account moves to its own cheapest terms (which
-    minimises cost). Segments are ordered by saving; ``selected`` marks the
-    shortest prefix of that order whose cumulative saving reaches the target
-    (all segments with a saving when the target cannot be reached). The
-    ordering runs over segment totals, a small domain of country and number
-    type pairs, never over calls.
+    """Which traffic to move from which vendor to which, biggest saving first, until
+    the overall margin reaches ``target``.
+
+    A row is a move: the accounts of one carrier country, number type and vendor whose
+    cheapest terms are those of ``to_vendor``. ``selected`` marks the moves needed to
+    reach the target, in order of ``priority``: all of them if it is out of reach, none
+    if it is met already. ``margin_after_pct`` is the overall margin after this move
+    and those before it. The order runs over moves, whose number depends on countries,
+    number types and vendors, not on calls.
     """
-    best = cheapest_vendor(ledger, carrier_rates, vendor_rules)
-    terms = _current_terms(ledger).select("account_id", "carrier_country", "number_type", "revenue")
-    per_account = best.join(terms, "account_id")
-    moved = F.col("best_vendor") != F.col("vendor")
-    segments = per_account.groupBy("carrier_country", "number_type").agg(
+    keys = ["carrier_country", "number_type", "from_vendor", "to_vendor"]
+    best = cheapest_terms(traffic, carrier_rates, vendor_rules)
+    flows = best.groupBy(*keys[:2], F.col("vendor").alias(keys[2]), F.col("best_vendor").alias(keys[3])).agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.count(F.when(moved, F.lit(1))).alias("accounts_moved"),
         F.sum("revenue").alias("revenue"),
         F.sum("current_cost").alias("current_cost"),
         F.sum("best_cost").alias("planned_cost"),
         F.sum("saving").alias("saving"),
     )
-    totals = segments.agg(
-        F.sum("revenue").alias("all_revenue"), F.sum("current_cost").alias("all_cost")
-    )
-    order = Window.orderBy(
-        F.col("saving").desc(), F.col("carrier_country").asc_nulls_last(), F.col("number_type").asc_nulls_last()
-    )
-    running = Window.orderBy(
-        F.col("saving").desc(), F.col("carrier_country").asc_nulls_last(), F.col("number_type").asc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    needed = F.col("all_cost") - F.lit(Decimal(1) - target) * F.col("all_revenue")
-    ranked = single_row_join(segments, totals).select(
+    totals = flows.agg(F.sum("revenue").alias("all_revenue"), F.sum("current_cost").alias("all_cost"))
+    moves = flows.where(F.col("saving") > F.lit(0))
+    order = Window.orderBy(F.col("saving").desc(), *[F.col(k).asc_nulls_last() for k in keys])
+    ranked = single_row_join(moves, totals).select(
         "*",
         F.row_number().over(order).alias("priority"),
-        F.sum("saving").over(running).alias("cumulative_saving"),
+        F.sum("saving").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("saved"),
     )
-    before = F.col("cumulative_saving") - F.col("saving")
-    selected = (F.col("saving") > F.lit(0)) & ((needed > F.lit(0)) & (before < needed))
-    new_cost = F.col("all_cost") - F.col("cumulative_saving")
+    needed = F.col("all_cost") - F.lit(Decimal(1) - target) * F.col("all_revenue")
     return ranked.select(
-        "carrier_country",
-        "number_type",
+        *keys,
         F.col("accounts").cast("long"),
-        F.col("accounts_moved").cast("long"),
         rating.money(F.col("current_cost")).alias("current_cost"),
         rating.money(F.col("planned_cost")).alias("planned_cost"),
         rating.money(F.col("saving")).alias("saving"),
         F.col("priority").cast("int"),
-        rating.margin_pct(rating.money(F.col("all_revenue")), rating.money(new_cost)).alias(
-            "margin_after_pct"
-        ),
-        selected.alias("selected"),
+        rating.margin_pct(
+            rating.money(F.col("all_revenue")), rating.money(F.col("all_cost") - F.col("saved"))
+        ).alias("margin_after_pct"),
+        (F.col("saved") - F.col("saving") < needed).alias("selected"),
+    )
+
+
+def vendor_rule_sensitivity(traffic: DataFrame, vendor_rules: DataFrame) -> DataFrame:
+    """What each vendor's billable calls would cost under every rounding rule.
+
+    The rules are all combinations of a minimum, a step and a direction that some
+    vendor has. Rates stay as they are. ``cost_change`` compares with the vendor's own rule.
+    """
+    rule = ["minimum_seconds", "step_seconds", "direction"]
+    minimums, steps, directions = (vendor_rules.select(F.col(c).alias(f"other_{c}")).distinct() for c in rule)
+    others = join_every_row(join_every_row(minimums, steps), directions)
+    own = [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in rule]
+    counted = traffic.groupBy("vendor", *rule, "duration_seconds", "carrier_rate").agg(F.sum("calls").alias("calls"))
+    billed = F.col("calls") * rating.billed_seconds(F.col("duration_seconds"), *[F.col(f"other_{c}") for c in rule])
+    sums = (
+        join_every_row(counted, others)
+        .groupBy("vendor", *[f"other_{c}" for c in rule], (own[0] & own[1] & own[2]).alias("is_current"))
+        .agg(
+            F.sum(billed).alias("billed_seconds"),
+            rating.money(F.coalesce(F.sum(rating.exact(billed * F.col("carrier_rate"))), F.lit(0))).alias("total_cost"),
+        )
+    )
+    own_cost = F.max(F.when(F.col("is_current"), F.col("total_cost"))).over(Window.partitionBy("vendor"))
+    return sums.select(
+        "vendor",
+        *[F.col(f"other_{c}").alias(c) for c in rule],
+        "is_current",
+        F.col("billed_seconds").cast("long"),
+        "total_cost",
+        (F.col("total_cost") - own_cost).cast(rating.MONEY).alias("cost_change"),
     )
