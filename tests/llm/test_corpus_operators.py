@@ -247,6 +247,20 @@ def test_repeats_agree_with_brute_force(docs, texts, empty):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+def test_strings_with_similar_identifiers_are_told_apart(spark):
+    """Made-up random letters: two texts share their first half, and the second halves' identifiers agree in 31 bits."""
+    letters = np.random.default_rng(11).integers(97, 123, 50 * 300_000, dtype=np.uint8)
+    ids = repeats.gram_ids(letters, 50)[::50]
+    upper = ids >> np.uint64(33)
+    order = np.argsort(upper, kind="stable")
+    alike = np.flatnonzero(np.diff(upper[order]) == 0)
+    assert len(alike)
+    halves = [letters[50 * i : 50 * i + 50].tobytes().decode() for i in (ids.argmin(), *order[alike[0] : alike[0] + 2])]
+    texts = {1: halves[0] + halves[1], 2: halves[0] + halves[2], 3: halves[0] + halves[1]}
+    rows = repeats.cut_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept.decode() for r in rows} == texts | {3: ""}
+
+
 def test_word_statistics():
     window = "a b c d e f g h"
     assert quality.word_statistics(f"{window} x # {window}\n\nx\nx") == (20, 20, 1, 1, 18)

@@ -38,11 +38,13 @@ NO_ID = -(1 << 63)
 
 _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
+#: The refinement 0 marks buckets that hold different zones.
+_LEAST_ZONE = np.uint64(1)
 _POSITION = np.uint64((1 << 32) - 1)
 _BYTES = np.random.default_rng(50).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 #: One row per zone or string: bucket, refinement, document, first start, number of starts.
-COLUMNS = (("bucket", "<u8"), ("zone", "<u4"), ("doc", "<i8"), ("at", "<i4"), ("starts", "<u1"))
+COLUMNS = (("bucket", "<u8"), ("zone", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("starts", "<u1"))
 ENTRIES, REPEATED, PARTIAL = 0, 1, 2
 Rows = dict[str, np.ndarray]
 
@@ -103,7 +105,7 @@ def _zones(keys: list[int], texts: list[bytes], half: int) -> Rows:
     whole = _refined(_refined(grams[first], grams[first + half]), _refined(grams[last], grams[last + half]) + length.astype(np.uint64))
     return {
         "bucket": grams[chosen[first]],
-        "zone": (whole >> _HALF).astype("<u4") | np.uint32(1),
+        "zone": np.maximum(whole, _LEAST_ZONE),
         "doc": np.array(keys, dtype=np.int64)[doc],
         "at": (first - starts[doc]).astype("<i4"),
         "starts": length.astype("<u1"),
@@ -120,7 +122,7 @@ def _strings(keys: list[int], texts: list[bytes], partial: list[np.ndarray], hal
         found.append(
             {
                 "bucket": grams[at],
-                "zone": (grams[at + half] >> _HALF).astype("<u4") | np.uint32(1),
+                "zone": np.maximum(grams[at + half], _LEAST_ZONE),
                 "doc": np.full(len(at), key, dtype=np.int64),
                 "at": at.astype("<i4"),
                 "starts": np.ones(len(at), dtype="<u1"),
@@ -180,7 +182,7 @@ def _dealt(rows: Rows, parts: int) -> Iterator[tuple[int, int, bytes]]:
     # A bucket with different zones is passed on as a mark that makes others differ from it.
     marks = mixed[kept]
     for name, _ in COLUMNS[1:]:
-        sent[name] = np.where(marks, 0, sent[name]).astype(sent[name].dtype)
+        sent[name][marks] = 0
     yield from _by_part(sent, parts)
 
 
