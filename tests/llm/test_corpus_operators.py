@@ -261,6 +261,18 @@ def test_strings_with_similar_identifiers_are_told_apart(spark):
     assert {r.doc_id: r.kept.decode() for r in rows} == texts | {3: ""}
 
 
+def test_copies_of_one_text_are_spread_over_all_parts():
+    """A made-up text that stands in every document."""
+    text = "".join(random.Random(2).choices("abcdefgh ", k=3_000)).encode()
+    dealt = {repeats._dealt: repeats._zones(list(range(500)), [text] * 500, 50)}
+    dealt[repeats._dealt_strings] = repeats._strings(list(range(20)), [text] * 20, [np.array([[0, 2_900]])] * 20, 50)
+    for deal, rows in dealt.items():
+        sizes = collections.Counter()
+        for part, _, packed in deal(rows, 16):
+            sizes[part] += len(packed)
+        assert len(sizes) == 16 and max(sizes.values()) < 1.2 * sum(sizes.values()) / 16
+
+
 def test_word_statistics():
     window = "a b c d e f g h"
     assert quality.word_statistics(f"{window} x # {window}\n\nx\nx") == (20, 20, 1, 1, 18)

@@ -16,7 +16,9 @@ compared as a whole:
    zone: these zones are taken apart and refined string by string.
 
 Tasks resolve what repeats among their own documents first and pass on one row
-per bucket, so no string, however common, gathers in one place.
+per bucket, so no string, however common, gathers in one place. What they have
+resolved is spread evenly, and the number of parts follows from the number of
+rows, so a part stays as small when the corpus grows.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm.scratch import written
@@ -33,6 +35,8 @@ from tollbook.llm.scratch import written
 #: Bytes of text hashed at once, and resolved at once within a task.
 HASHED_BYTES = 1 << 20
 RESOLVED_BYTES = 1 << 23
+#: Zones or strings in one part, about.
+PART_ROWS = 2_000_000
 #: The key of documents without an id: before all others.
 NO_ID = -(1 << 63)
 
@@ -155,6 +159,10 @@ def resolve(rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return *masks, order[heads]
 
 
+def _parts(spark: SparkSession, rows: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // PART_ROWS))
+
+
 def _packed(part: int, kind: int, rows: Rows) -> tuple[int, int, bytes]:
     return part, kind, b"".join(rows[name].astype(k).tobytes() for name, k in COLUMNS)
 
@@ -171,11 +179,8 @@ def _unpacked(raw: bytes) -> Rows:
 def _dealt(rows: Rows, parts: int) -> Iterator[tuple[int, int, bytes]]:
     """Resolves the rows of one task; what repeats elsewhere is dealt out by bucket."""
     again, first, mixed, heads = resolve(rows)
-    sender = int(rows["bucket"][0] % np.uint64(parts)) if len(again) else 0
-    if again.any():
-        yield _packed(sender, REPEATED, _taken(rows, again))
-    if (partial := first & mixed & ~again).any() and (rows["starts"] > 0).any():
-        yield _packed(sender, PARTIAL, _taken(rows, partial))
+    yield from _spread(_taken(rows, again), parts, REPEATED)
+    yield from _spread(_taken(rows, first & mixed & ~again), parts, PARTIAL)
     kept = np.zeros(len(again), dtype=bool)
     kept[heads] = True
     sent = _taken(rows, kept)
@@ -183,23 +188,28 @@ def _dealt(rows: Rows, parts: int) -> Iterator[tuple[int, int, bytes]]:
     marks = mixed[kept]
     for name, _ in COLUMNS[1:]:
         sent[name][marks] = 0
-    yield from _by_part(sent, parts)
+    yield from _by_part(sent, sent["bucket"], parts, ENTRIES)
 
 
 def _dealt_strings(rows: Rows, parts: int) -> Iterator[tuple[int, int, bytes]]:
     again, first, _, _ = resolve(rows)
-    if again.any():
-        yield _packed(int(rows["bucket"][0] % np.uint64(parts)), REPEATED, _taken(rows, again))
-    yield from _by_part(_taken(rows, first), parts)
+    yield from _spread(_taken(rows, again), parts, REPEATED)
+    sent = _taken(rows, first)
+    yield from _by_part(sent, sent["bucket"], parts, ENTRIES)
+
+
+def _spread(rows: Rows, parts: int, kind: int) -> Iterator[tuple[int, int, bytes]]:
+    """Deals out rows that need no others by their place, as their texts may be alike."""
+    return _by_part(rows, _refined(rows["doc"].astype(np.uint64), rows["at"].astype(np.uint64)), parts, kind)
 
 
-def _by_part(rows: Rows, parts: int) -> Iterator[tuple[int, int, bytes]]:
-    part = (rows["bucket"] % np.uint64(parts)).astype(np.int64)
+def _by_part(rows: Rows, by: np.ndarray, parts: int, kind: int) -> Iterator[tuple[int, int, bytes]]:
+    part = (by % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     ends = np.cumsum(np.bincount(part, minlength=parts))
     for number, (begin, end) in enumerate(zip(np.append(0, ends[:-1]), ends, strict=True)):
         if end > begin:
-            yield _packed(number, ENTRIES, _taken(rows, order[begin:end]))
+            yield _packed(number, kind, _taken(rows, order[begin:end]))
 
 
 def _batch(rows: Iterator[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -258,9 +268,11 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     half = min_bytes // 2
     if min_bytes != 2 * half or half < 1:
         raise ValueError("min_bytes must be even and positive")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
     key: Column = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     source = docs.select(key.alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data"))
+    # A zone has half as many starts as a q-gram has bytes, on average.
+    parts = _parts(spark, (source.agg(F.sum(F.octet_length("data"))).first()[0] or 0) * 2 // half)
 
     def find_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zones: list[Rows] = []
@@ -288,7 +300,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
             for at in range(0, batch.num_rows, 500):
                 keys, texts = (c.slice(at, 500).to_pylist() for c in batch.columns[:2])
                 partial = [_pairs(zones) for zones in batch.column(2).slice(at, 500)]
-                yield from _batch(_dealt_strings(_strings(keys, texts, partial, half), parts))
+                yield from _batch(_dealt_strings(_strings(keys, texts, partial, half), string_parts))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -312,6 +324,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     dealt = "part int, kind int, rows binary"
     found = written(_combined(source.mapInArrow(find_zones, dealt)), "repeated-zones")
+    string_parts = _parts(spark, found.where("partial").agg(F.sum("starts")).first()[0] or 0)
     partial = _starts_by_document(found.where("partial"))
     strings = source.join(partial, "key").select("key", "data", "zones").mapInArrow(find_strings, dealt)
     repeated = found.where("not partial").select("key", "at", "starts").unionByName(
