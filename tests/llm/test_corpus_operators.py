@@ -164,6 +164,15 @@ def test_packed_pieces_cover_every_document_within_limits(docs, empty, word_ids)
     assert packing.packed_documents(empty, vocabulary, queries.END_ID).count() == 0
 
 
+def test_pieces_of_a_long_document_are_packed_in_several_groups(spark):
+    """Groups hold sizes alone, and about as many pieces however few the documents."""
+    long = spark.createDataFrame([(1, "word " * 50_000), (1, "word")], "doc_id long, text string")
+    packed = packing.packed_documents(long, queries.tokenizer_file("word_bpe_49k.json"), queries.END_ID, max_tokens=1)
+    sizes = [r["count"] for r in packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == packed.agg(F.sum("tokens")).first()[0] >= 50_000
+    assert len(sizes) > 1 and max(sizes) < 25_000
+
+
 def test_packing_respects_every_limit():
     rng = np.random.default_rng(1)
     demands = np.stack([rng.integers(1, 90, 500), np.ones(500, int), rng.integers(0, 40, 500)], axis=1)

@@ -5,7 +5,8 @@ bear loss. A sequence is filled by the dot-product rule of vector bin packing:
 of the examples that still fit, take the one whose demand points most in the
 direction of the room that is left. Examples are dealt at random into groups of
 bounded size and the groups are packed side by side, so the work spreads over
-the cluster and no task grows with the input.
+the cluster and no task grows with the input. Groups hold sizes only; the
+examples themselves are joined to their places afterwards.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tollbook.llm.scratch import written
 from tollbook.llm.word_ids import tokenized
 
+#: The column that tells examples apart while they are packed.
+NUMBER = "example number"
+
 
 def pack_vectors(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each demand vector and its place in the order of filling.
@@ -52,30 +56,26 @@ def pack_vectors(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, n
 
 def packed(
     examples: DataFrame,
-    groups: int,
     max_tokens: int = 2048,
     max_segments: int = 64,
     max_loss_tokens: int | None = None,
+    group_examples: int = 20_000,
 ) -> DataFrame:
     """``examples`` with ``sequence_id`` and ``offset``, the place of each in its sequence.
 
     ``examples`` has ``tokens`` and ``loss_tokens`` (NULL: none) within the
     limits; its other columns are kept, ``sequence_id`` and ``offset`` are
-    replaced. ``groups`` is the number of groups packed side by side; some
-    20,000 examples in each leave little padding. An empty table stays empty.
+    replaced. About ``group_examples`` are packed together; 20,000 leave little
+    padding. An empty table stays empty.
     """
     limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens], dtype=np.int64)
-    kept = examples.drop("sequence_id", "offset")
-    group = F.pmod(F.xxhash64(*[c for c in ("doc_id", "start") if c in kept.columns] or ["tokens"]), F.lit(groups))
-    columns = [f"c{i}" for i in range(len(kept.columns))]
-    tokens, loss = (columns[kept.columns.index(c)] for c in ("tokens", "loss_tokens"))
-    schema = StructType(
-        [StructField(c, f.dataType) for c, f in zip(columns, kept.schema.fields, strict=True)]
-        + [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    )
+    columns = [c for c in examples.columns if c not in ("sequence_id", "offset")]
+    # Numbers given while writing stay the same for all who read the table.
+    kept = written(examples.select(*[f"`{c}`" for c in columns], F.monotonically_increasing_id().alias(NUMBER)), "examples")
+    groups = max(1, -(-kept.count() // group_examples))
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        sizes = [table.column(c).fill_null(0).to_numpy().astype(np.int64) for c in (tokens, loss)]
+        sizes = [table.column(c).fill_null(0).to_numpy().astype(np.int64) for c in ("tokens", "loss_tokens")]
         bins, order = pack_vectors(np.stack([sizes[0], np.ones_like(sizes[0]), sizes[1]], axis=1), limits)
         filled = np.argsort(order)
         ends = np.cumsum(sizes[0][filled])
@@ -84,14 +84,14 @@ def packed(
         offset = np.empty_like(before)
         offset[filled] = before - np.repeat(before[first], np.diff(np.append(first, len(filled))))
         sequence = (int(key[0].as_py()) << 32) + bins
-        return (
-            table.select(columns)
-            .append_column("sequence_id", pa.array(sequence, pa.int64()))
-            .append_column("offset", pa.array(offset, pa.int64()))
-        )
+        return pa.table({NUMBER: table.column(NUMBER), "sequence_id": pa.array(sequence, pa.int64()), "offset": pa.array(offset, pa.int64())})
 
-    dealt = kept.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept.columns, columns, strict=True)], group.alias("group"))
-    return dealt.groupBy("group").applyInArrow(pack, schema).toDF(*kept.columns, "sequence_id", "offset")
+    places = (
+        kept.select(NUMBER, "tokens", "loss_tokens", F.pmod(F.xxhash64(NUMBER), F.lit(groups)).alias("group"))
+        .groupBy("group")
+        .applyInArrow(pack, f"`{NUMBER}` long, sequence_id long, offset long")
+    )
+    return kept.join(places, NUMBER).select(*[f"`{c}`" for c in columns], "sequence_id", "offset")
 
 
 def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -122,7 +122,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int) -
 
 
 def packed_documents(
-    docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int = 2048, max_segments: int = 64, group_docs: int = 20_000
+    docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int = 2048, max_segments: int = 64
 ) -> DataFrame:
     """All ``docs`` (``doc_id``, ``text``) tokenized, cut and packed into sequences.
 
@@ -131,5 +131,4 @@ def packed_documents(
     ``end_id`` alone. Returns the columns of ``pieces`` with ``sequence_id`` and
     ``offset``.
     """
-    groups = max(1, round(docs.count() / group_docs))
-    return packed(pieces(docs, tokenizer_json, end_id, max_tokens), groups, max_tokens, max_segments)
+    return packed(pieces(docs, tokenizer_json, end_id, max_tokens), max_tokens, max_segments)
