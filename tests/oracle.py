@@ -18,6 +18,9 @@ TABLES = (
     "carrier_rates",
     "vendor_rules",
     "rate_scenarios",
+    "client_rate_history",
+    "carrier_rate_history",
+    "carrier_invoices",
 )
 
 

@@ -123,24 +123,24 @@ def _int_div(x: Column, y: Column) -> Column:
     return ((x - F.pmod(x, y)) / y).cast("decimal(38,0)")
 
 
-def ratio_pct(numerator: Column, denominator: Column) -> Column:
+def ratio_pct(numerator: Column, denominator: Column, decimals: int = 2) -> Column:
     """``round(numerator / denominator * 100, 2)`` with halves away from zero.
 
-    Both inputs are amounts with at most two decimals. The quotient is formed
-    in integers, so no intermediate rounding can move a half-cent boundary.
+    Both inputs are amounts with at most ``decimals`` decimals. The quotient is
+    formed in integers, so no intermediate rounding can move a half-cent boundary.
     NULL when either input is NULL or the denominator is 0.
     """
-    n = (numerator.cast(MONEY) * F.lit(100)).cast("decimal(38,0)")
-    d = (denominator.cast(MONEY) * F.lit(100)).cast("decimal(38,0)")
+    unit = F.lit(10**decimals)
+    n, d = ((x.cast(f"decimal(38,{decimals})") * unit).cast("decimal(38,0)") for x in (numerator, denominator))
     magnitude = _int_div(F.abs(n) * F.lit(20000) + F.abs(d), F.abs(d) * F.lit(2))
     hundredths = magnitude * F.signum(n).cast("int") * F.signum(d).cast("int")
     return F.when(d != F.lit(0), (hundredths / F.lit(100)).cast(MONEY))
 
 
-def margin_pct(billing: Column, cost: Column) -> Column:
+def margin_pct(billing: Column, cost: Column, decimals: int = 2) -> Column:
     """Gross margin percentage (billing - cost) / billing x 100, to 2 places;
     NULL when billing is 0 or either amount is NULL."""
-    return ratio_pct(billing - cost, billing)
+    return ratio_pct(billing - cost, billing, decimals)
 
 
 def margin_pct_zero_guarded(billing: Column, cost: Column) -> Column:

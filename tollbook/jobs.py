@@ -16,11 +16,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.plans import analyses, audits, estimates, loads, margins, reports, traffic, vendors
+from tollbook.plans import (
+    analyses,
+    audits,
+    carriers,
+    estimates,
+    loads,
+    margins,
+    price_changes,
+    quarter,
+    report_book as book,
+    reports,
+    statements,
+    summaries,
+    traffic,
+    vendors,
+)
 from tollbook.plans import ledger as ledger_plan
 from tollbook.streaming import jobs as stream_jobs
 from tollbook.session import job_dir, work_dir
-from tollbook.sources import staging, tables
+from tollbook.sources import releases, staging, tables
 from tollbook.sources.tables import BillingFolder
 
 
@@ -53,6 +68,20 @@ class Inputs:
     def scenarios(self) -> DataFrame:
         return tables.read_rate_scenarios(self.spark, self.folder)
 
+    def invoices(self) -> DataFrame:
+        return tables.read_carrier_invoices(self.spark, self.folder)
+
+    def dated_terms(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Both price histories and the vendor rules."""
+        return (
+            tables.read_client_rate_history(self.spark, self.folder),
+            tables.read_carrier_rate_history(self.spark, self.folder),
+            self.vendor_rules(),
+        )
+
+    def carried(self) -> DataFrame:
+        return carriers.carried_calls(self.raw_calls(), self.client_rates(), self.carrier_rates(), self.vendor_rules())
+
     def ledger(self) -> DataFrame:
         return ledger_plan.call_ledger(
             self.staged(), self.client_rates(), self.carrier_rates(), self.vendor_rules()
@@ -169,6 +198,75 @@ def call_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(ledger.schema).parquet(path).select(*ledger_plan.LEDGER_COLUMNS)
 
 
+# ------------------------------------------------------------ dated prices
+
+
+def rate_card_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged call at the client and carrier rates in force on the UTC day it started."""
+    i = Inputs(spark, source_dir)
+    return price_changes.dated_ledger(i.staged(), *i.dated_terms())
+
+
+def rebilling_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and call month, what was billed on the current card against what was due at dated prices."""
+    i = Inputs(spark, source_dir)
+    return price_changes.rebilling_adjustments(i.staged(), i.client_rates(), i.carrier_rates(), *i.dated_terms())
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every client price change, the account's traffic and margin before and after it."""
+    i = Inputs(spark, source_dir)
+    return price_changes.price_change_effect(price_changes.priced_at_start(i.staged(), *i.dated_terms()))
+
+
+def profit_change_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's monthly change of gross profit, split into traffic, client prices and carrier terms."""
+    i = Inputs(spark, source_dir)
+    return price_changes.profit_change_bridge(i.staged(), *i.dated_terms(), i.months)
+
+
+def price_response_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing and margin under each rate scenario, with traffic answering to prices as it did in the quarter."""
+    i = Inputs(spark, source_dir)
+    ledger = price_changes.priced_at_start(i.staged(), *i.dated_terms())
+    return price_changes.price_response_forecast(ledger, i.scenarios())
+
+
+def quarter_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the quarter's priced calls, client invoices, carrier check and margins together; returns control totals.
+
+    Readers get the tables by ``sources.releases.released_table``, with this job's folder as root.
+    """
+    i = Inputs(spark, source_dir)
+    release = releases.new_release(spark, job_dir(spark, "quarter_close", source_dir))
+    return quarter.close_quarter(release, price_changes.dated_ledger(i.staged(), *i.dated_terms()), i.invoices())
+
+
+# ---------------------------------------------------- carriers and clients
+
+
+def carrier_invoice_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and call month, the carrier's invoices against the calls it carried."""
+    i = Inputs(spark, source_dir)
+    return carriers.carrier_invoice_check(i.carried(), i.invoices())
+
+
+def carrier_dispute_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each over-billed carrier month split into invoices sent twice, a coarser rounding rule and other causes."""
+    i = Inputs(spark, source_dir)
+    return carriers.carrier_dispute_file(i.carried(), i.invoices(), i.vendor_rules())
+
+
+def vendor_peak_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and UTC day, the most calls in progress at once."""
+    return carriers.vendor_peak_channels(Inputs(spark, source_dir).carried())
+
+
+def client_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every billed call on a numbered line of its customer's monthly statement, with the running balance."""
+    return statements.client_statements(Inputs(spark, source_dir).ledger())
+
+
 # --------------------------------------------------------- ledger analyses
 
 
@@ -482,6 +580,23 @@ def call_cost_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------ runs and loads
 
 
+def report_book(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six legacy reports in print order, every line numbered, written ready to hand out."""
+    base = job_dir(spark, "report_book", source_dir)
+    built = {
+        report.__name__: report(spark, source_dir)
+        for report in (
+            billing_by_client,
+            margin_by_country,
+            cost_by_vendor,
+            margin_by_vendor,
+            margin_by_number_type,
+            margin_by_country_vendor_client,
+        )
+    }
+    return book.write_in_order(book.book_lines(built), f"{base}/sorted", f"{base}/book")
+
+
 def monthly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the calls once, then write the six legacy reports from that one
     staged table; returns one row per written report with its row count."""
@@ -540,6 +655,26 @@ def invoice_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(invoices)
 
 
+def margin_summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep sums of the rated calls, replaced month by month, and derive the margin pivot and rate scenarios from them."""
+    i = Inputs(spark, source_dir)
+    base = job_dir(spark, "margin_summary_refresh", source_dir)
+    written = []
+
+    def load(period: str) -> None:
+        rows = summaries.call_summary(_rate_month(i, period))
+        ledger_plan.replace_period(rows, f"{base}/summary", period)
+        written.append(rows)
+
+    loads.run_loads([m.period for m in i.months] + [i.months[1].period], load)
+    summary = spark.read.schema(written[-1].schema).parquet(f"{base}/summary").select(*written[-1].columns)
+    rated = summaries.as_ledger(summary)
+    pivot = margins.margin_cube(rated, ["customer", "country", "vendor", "number_type"], calls=F.col("calls"))
+    pivot.write.mode("overwrite").parquet(f"{base}/margin_pivot")
+    analyses.rate_change_impact(rated, i.scenarios()).write.mode("overwrite").parquet(f"{base}/rate_change_impact")
+    return summary
+
+
 # --------------------------------------------------------------- streaming
 
 
@@ -583,5 +718,5 @@ def streaming_hourly_vendor_cost(spark: SparkSession, source_dir: str) -> DataFr
 def spend_threshold_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first day each customer's cumulative billing reaches each spend threshold, as files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "spend_threshold_alerts")
-    stream_jobs.stream_spend_alerts(rated, f"{base}/daily", f"{base}/alerts", f"{base}/checkpoint")
+    stream_jobs.stream_spend_alerts(rated, f"{base}/alerts", f"{base}/checkpoint")
     return stream_jobs.read_spend_alerts(spark, f"{base}/alerts")

@@ -25,16 +25,16 @@ def _only_if_single(rows: str, column) -> F.Column:
     return F.when(F.col(rows) == 1, column)
 
 
-def client_terms(client_rates: DataFrame) -> DataFrame:
-    """One row per account: client card row count and the single row's values."""
-    grouped = client_rates.groupBy("account_id").agg(
+def client_terms(client_rates: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """One row per ``keys``: client card row count and the single row's values."""
+    grouped = client_rates.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("client_rows"),
         F.max("country").alias("country"),
         F.max("mobile_rate").alias("client_mobile_rate"),
         F.max("landline_rate").alias("client_landline_rate"),
     )
     return grouped.select(
-        "account_id",
+        *keys,
         "client_rows",
         *[
             _only_if_single("client_rows", F.col(c)).alias(c)
@@ -43,9 +43,9 @@ def client_terms(client_rates: DataFrame) -> DataFrame:
     )
 
 
-def carrier_terms(carrier_rates: DataFrame) -> DataFrame:
-    """One row per account: carrier card row count and the single row's values."""
-    grouped = carrier_rates.groupBy("account_id").agg(
+def carrier_terms(carrier_rates: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """One row per ``keys``: carrier card row count and the single row's values."""
+    grouped = carrier_rates.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("carrier_rows"),
         F.max("vendor").alias("vendor"),
         F.max("country").alias("carrier_country"),
@@ -55,7 +55,7 @@ def carrier_terms(carrier_rates: DataFrame) -> DataFrame:
     )
     cols = ("vendor", "carrier_country", "number_type", "carrier_mobile_rate", "carrier_landline_rate")
     return grouped.select(
-        "account_id",
+        *keys,
         "carrier_rows",
         *[_only_if_single("carrier_rows", F.col(c)).alias(c) for c in cols],
     )
@@ -77,13 +77,18 @@ def with_rules(terms: DataFrame, vendor_rules: DataFrame) -> DataFrame:
 def account_terms(
     client_rates: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame
 ) -> DataFrame:
-    """The per-account dimension the ledger joins: both cards plus the rule.
+    """The per-account dimension the ledger joins: both cards plus the rule."""
+    terms = client_terms(client_rates).join(carrier_terms(carrier_rates), "account_id", "full_outer")
+    return with_status(terms, vendor_rules)
+
 
-    ``account_status`` is the ledger status that depends on the account alone:
-    the first that applies of no client row, no carrier row, two or more rows
-    in either card, a vendor without a rule; otherwise NULL (rated).
+def with_status(terms: DataFrame, vendor_rules: DataFrame) -> DataFrame:
+    """``terms`` with the vendor's rule and ``account_status``.
+
+    That is the ledger status that depends on the terms alone: the first that
+    applies of no client row, no carrier row, two or more rows in either card,
+    a vendor without a rule; otherwise NULL (rated).
     """
-    terms = client_terms(client_rates).join(carrier_terms(carrier_rates), "account_id", "full_outer")
     terms = with_rules(terms, vendor_rules)
     status = (
         F.when(F.col("client_rows").isNull(), F.lit(STATUS_NO_CLIENT))

@@ -22,7 +22,7 @@ def call_problems(calls: DataFrame, months: tuple[MonthFile, ...]) -> F.Column:
     start = month_start_column(F.col("period"), months)
     checks = [
         ("null_customer", customer.isNull()),
-        ("blank_customer", customer.rlike(r"^\s*$")),
+        ("blank_customer", customer.rlike(r"(?U)^\s*$")),
         ("null_account", F.col("account_id").isNull()),
         ("null_duration", F.col("duration_seconds").isNull()),
         ("negative_duration", F.col("duration_seconds") < F.lit(0)),

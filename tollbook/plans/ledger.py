@@ -49,7 +49,11 @@ def priced_calls(
     one call. Other columns are kept.
     """
     terms = cards.account_terms(client_rates, carrier_rates, vendor_rules)
-    joined = calls.join(terms, "account_id", "left")
+    return with_prices(calls.join(terms, "account_id", "left"))
+
+
+def with_prices(joined: DataFrame) -> DataFrame:
+    """Price and status of calls that carry the terms of their account, if it has any."""
     d = F.col("duration_seconds")
     status = F.coalesce(
         F.when(F.col("account_id").isNull(), F.lit(cards.STATUS_NO_CLIENT)),

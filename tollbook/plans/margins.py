@@ -39,17 +39,16 @@ def with_margin(sums: DataFrame, dims: list[str], extra: list[str] | None = None
     )
 
 
-def margin_cube(ledger: DataFrame, dims: list[str]) -> DataFrame:
+def margin_cube(ledger: DataFrame, dims: list[str], calls: F.Column | None = None) -> DataFrame:
     """Margin for every combination of ``dims``, with all subtotals and the grand total.
 
     ``grouped_by`` names the dimensions of a row, joined by commas; it tells a
-    subtotal from a value that is NULL.
+    subtotal from a value that is NULL. ``calls`` says how many calls a row of
+    ``ledger`` stands for (default: 1). Only the sums of the full combinations are
+    copied for the subtotals, not the calls.
     """
     names = F.concat_ws(",", *[F.when(F.grouping(d) == F.lit(0), F.lit(d)) for d in dims])
-    sums = ok_calls(ledger).cube(*dims).agg(
-        names.alias("grouped_by"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("cost").alias("cost"),
-        F.count(F.lit(1)).alias("calls"),
-    )
+    added = [F.sum(c).alias(c) for c in ("revenue", "cost", "calls")]
+    single = ok_calls(ledger).withColumn("calls", F.lit(1) if calls is None else calls).groupBy(*dims).agg(*added)
+    sums = single.cube(*dims).agg(names.alias("grouped_by"), *added)
     return with_margin(sums, ["grouped_by", *dims])

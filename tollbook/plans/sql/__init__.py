@@ -1,13 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what many jobs return.
 
 Each ``<job>.sql`` file is a plain query over the input tables, under their
-own names, and over two shared views: ``staged`` (the staged calls) and
-``ledger`` (every staged call priced once). A first line
-``-- views: staged, ledger`` names the views a query uses; ``reference_sql``
-inlines them as common table expressions so the result is one statement.
-The SQL is written independently of the Spark code (the fan-out reports use
-the literal customer-name join, for instance), so tests comparing the two
-check each other.
+own names, and over shared views. A line ``-- views: staged, ledger`` at the top
+names the views a query uses: ``<view>.view.sql`` files, the queries of other
+jobs, or a ledger, which is ``pricing.template.sql`` over the calls with their
+account's terms. ``reference_sql`` puts them in front as common table
+expressions, so the result is one statement. The SQL is written independently
+of the Spark code (the fan-out reports use the literal customer-name join, for
+instance), so tests comparing the two check each other.
 """
 
 from __future__ import annotations
@@ -15,34 +15,40 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_VIEW_ORDER = ("staged", "ledger")
-_VIEW_NEEDS = {"staged": (), "ledger": ("staged",)}
+#: Ledgers and the view that holds their calls with the terms in force.
+_LEDGERS = {"ledger": "card_terms", "dated_ledger": "dated_terms", "first_day_ledger": "first_day_terms"}
 
 
-def _views(text: str) -> list[str]:
-    first = text.lstrip().splitlines()[0] if text.strip() else ""
-    if not first.startswith("-- views:"):
-        return []
-    wanted = {v.strip() for v in first.split(":", 1)[1].split(",") if v.strip()}
-    for view in list(wanted):
-        wanted.update(_VIEW_NEEDS[view])
-    return [v for v in _VIEW_ORDER if v in wanted]
+def _view_sql(view: str) -> str:
+    if terms := _LEDGERS.get(view):
+        return f"-- views: {terms}\n" + (_HERE / "pricing.template.sql").read_text().format(terms=terms)
+    path = _HERE / f"{view}.view.sql"
+    return (path if path.exists() else _HERE / f"{view}.sql").read_text()
+
+
+def _needed_views(text: str, found: dict[str, str]) -> dict[str, str]:
+    """The views that ``text`` names and those they need, each after what it needs."""
+    first = text.partition("\n")[0]
+    if first.startswith("-- views:"):
+        for view in first.removeprefix("-- views:").split(","):
+            if view.strip() not in found:
+                sql = _view_sql(view.strip())
+                _needed_views(sql, found)
+                found[view.strip()] = sql
+    return found
 
 
 def reference_sql(name: str) -> str:
     """The single-statement DuckDB SQL for job ``name``."""
     text = (_HERE / f"{name}.sql").read_text()
-    views = _views(text)
+    views = _needed_views(text, {})
     if not views:
         return text
-    ctes = ",\n".join(f"{v} AS (\n{(_HERE / f'{v}.view.sql').read_text()}\n)" for v in views)
+    ctes = ",\n".join(f"{view} AS (\n{sql}\n)" for view, sql in views.items())
     return f"WITH {ctes}\nSELECT * FROM (\n{text}\n) AS result"
 
 
 def reference_queries() -> dict[str, str]:
     """All jobs that have reference SQL, by job name."""
-    return {
-        p.name[: -len(".sql")]: reference_sql(p.name[: -len(".sql")])
-        for p in sorted(_HERE.glob("*.sql"))
-        if not p.name.endswith(".view.sql")
-    }
+    names = sorted(p.name.removesuffix(".sql") for p in _HERE.glob("*.sql"))
+    return {name: reference_sql(name) for name in names if not name.endswith((".view", ".template"))}

@@ -1,14 +1,2 @@
--- views: staged
-WITH c AS (
-    SELECT car.vendor, round(sum(CASE car.vendor
-                 WHEN 'Vendor 1' THEN s.duration_seconds + ((-s.duration_seconds) % 6 + 6) % 6
-                 WHEN 'Vendor 2' THEN s.duration_seconds
-                 WHEN 'Vendor 3' THEN s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60
-                 WHEN 'Vendor 4' THEN CASE WHEN s.duration_seconds <= 30 THEN 30
-                                           ELSE 30 + (s.duration_seconds - 30) + ((30 - s.duration_seconds) % 6 + 6) % 6 END
-                 WHEN 'Vendor 5' THEN s.duration_seconds - s.duration_seconds % 30
-             END * CASE WHEN s.called_from = 'Mobile' THEN car.mobile_rate ELSE car.landline_rate END), 2) AS vendor_cost
-    FROM staged s JOIN carrier_rates car ON car.account_id = s.account_id
-    GROUP BY s.customer, s.account_id, s.duration_seconds, s.called_from, car.vendor, car.country, car.landline_rate, car.mobile_rate
-)
-SELECT vendor, CAST(round(sum(vendor_cost), 2) AS DECIMAL(38,2)) AS total_cost FROM c GROUP BY vendor
+-- views: vendor_cost_groups
+SELECT vendor, CAST(sum(vendor_cost) AS DECIMAL(38,2)) AS total_cost FROM vendor_cost_groups GROUP BY vendor

@@ -1,19 +1,6 @@
--- views: staged
-WITH b AS (SELECT s.customer, s.account_id, c.country,
-           round(sum(((s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60) // 60)
-                     * CASE WHEN s.called_from = 'Mobile' THEN c.mobile_rate ELSE c.landline_rate END), 2) AS total_billing
-    FROM staged s JOIN client_rates c ON c.account_id = s.account_id GROUP BY s.customer, s.account_id, c.country),
-c AS (SELECT s.customer, round(sum(CASE car.vendor
-                 WHEN 'Vendor 1' THEN s.duration_seconds + ((-s.duration_seconds) % 6 + 6) % 6
-                 WHEN 'Vendor 2' THEN s.duration_seconds
-                 WHEN 'Vendor 3' THEN s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60
-                 WHEN 'Vendor 4' THEN CASE WHEN s.duration_seconds <= 30 THEN 30
-                                           ELSE 30 + (s.duration_seconds - 30) + ((30 - s.duration_seconds) % 6 + 6) % 6 END
-                 WHEN 'Vendor 5' THEN s.duration_seconds - s.duration_seconds % 30
-             END * CASE WHEN s.called_from = 'Mobile' THEN car.mobile_rate ELSE car.landline_rate END), 2) AS vendor_cost
-    FROM staged s JOIN carrier_rates car ON car.account_id = s.account_id GROUP BY s.customer, s.account_id, s.duration_seconds, s.called_from, car.vendor, car.country, car.landline_rate, car.mobile_rate),
-bs AS (SELECT customer, count(*) AS n, sum(total_billing) AS s FROM b GROUP BY customer),
-cs AS (SELECT customer, count(*) AS n, sum(vendor_cost) AS s FROM c GROUP BY customer)
+-- views: account_billing, vendor_cost_groups
+WITH bs AS (SELECT customer, count(*) AS n, sum(total_billing) AS s FROM account_billing GROUP BY customer),
+cs AS (SELECT customer, count(*) AS n, sum(vendor_cost) AS s FROM vendor_cost_groups GROUP BY customer)
 SELECT coalesce(bs.customer, cs.customer) AS customer,
        coalesce(bs.n, 0) AS billing_rows, coalesce(cs.n, 0) AS cost_rows, coalesce(bs.n, 0) * coalesce(cs.n, 0) AS pairs,
        CAST(bs.s AS DECIMAL(38,2)) AS true_billing,

@@ -1,20 +1,7 @@
--- views: staged
-WITH b AS (SELECT s.customer, s.account_id, c.country,
-           round(sum(((s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60) // 60)
-                     * CASE WHEN s.called_from = 'Mobile' THEN c.mobile_rate ELSE c.landline_rate END), 2) AS total_billing
-    FROM staged s JOIN client_rates c ON c.account_id = s.account_id GROUP BY s.customer, s.account_id, c.country),
-c AS (SELECT s.customer, round(sum(CASE car.vendor
-                 WHEN 'Vendor 1' THEN s.duration_seconds + ((-s.duration_seconds) % 6 + 6) % 6
-                 WHEN 'Vendor 2' THEN s.duration_seconds
-                 WHEN 'Vendor 3' THEN s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60
-                 WHEN 'Vendor 4' THEN CASE WHEN s.duration_seconds <= 30 THEN 30
-                                           ELSE 30 + (s.duration_seconds - 30) + ((30 - s.duration_seconds) % 6 + 6) % 6 END
-                 WHEN 'Vendor 5' THEN s.duration_seconds - s.duration_seconds % 30
-             END * CASE WHEN s.called_from = 'Mobile' THEN car.mobile_rate ELSE car.landline_rate END), 2) AS vendor_cost
-    FROM staged s JOIN carrier_rates car ON car.account_id = s.account_id GROUP BY s.customer, s.account_id, s.duration_seconds, s.called_from, car.vendor, car.country, car.landline_rate, car.mobile_rate),
-t AS (
+-- views: account_billing, vendor_cost_groups
+WITH t AS (
     SELECT b.country, sum(b.total_billing) AS billing, sum(c.vendor_cost) AS cost
-    FROM b JOIN c ON b.customer = c.customer GROUP BY b.country
+    FROM account_billing b JOIN vendor_cost_groups c ON b.customer = c.customer GROUP BY b.country
 ), x AS (SELECT *, CAST(billing * 100 AS HUGEINT) AS bc, CAST((billing - cost) * 100 AS HUGEINT) AS nc FROM t)
 SELECT country, CAST(round(billing, 2) AS DECIMAL(38,2)) AS total_billing, CAST(round(cost, 2) AS DECIMAL(38,2)) AS total_cost,
        CASE WHEN bc <> 0 THEN CAST(sign(nc) * sign(bc) * ((20000 * abs(nc) + abs(bc)) // (2 * abs(bc))) / 100 AS DECIMAL(38,2)) END AS gross_margin_percentage

@@ -1,4 +1,4 @@
--- views: ledger
+-- views: ledger, staged
 WITH r AS (
     SELECT s.customer,
            round(sum(((s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60) // 60)

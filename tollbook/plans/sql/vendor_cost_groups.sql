@@ -1,14 +1,4 @@
--- views: staged
-SELECT s.customer, s.account_id, s.duration_seconds, s.called_from, car.vendor, car.country AS carrier_country,
-       car.landline_rate, car.mobile_rate,
-       CAST(round(sum(CASE car.vendor
-                 WHEN 'Vendor 1' THEN s.duration_seconds + ((-s.duration_seconds) % 6 + 6) % 6
-                 WHEN 'Vendor 2' THEN s.duration_seconds
-                 WHEN 'Vendor 3' THEN s.duration_seconds + ((-s.duration_seconds) % 60 + 60) % 60
-                 WHEN 'Vendor 4' THEN CASE WHEN s.duration_seconds <= 30 THEN 30
-                                           ELSE 30 + (s.duration_seconds - 30) + ((30 - s.duration_seconds) % 6 + 6) % 6 END
-                 WHEN 'Vendor 5' THEN s.duration_seconds - s.duration_seconds % 30
-             END * CASE WHEN s.called_from = 'Mobile' THEN car.mobile_rate ELSE car.landline_rate END), 2) AS DECIMAL(38,2)) AS vendor_cost,
-       count(*) AS calls
-FROM staged s JOIN carrier_rates car ON car.account_id = s.account_id
-GROUP BY s.customer, s.account_id, s.duration_seconds, s.called_from, car.vendor, car.country, car.landline_rate, car.mobile_rate
+-- views: report_costs
+SELECT customer, account_id, duration_seconds, called_from, vendor, carrier_country, landline_rate, mobile_rate,
+       CAST(round(sum(cost), 2) AS DECIMAL(38,2)) AS vendor_cost, count(*) AS calls
+FROM report_costs GROUP BY customer, account_id, duration_seconds, called_from, vendor, carrier_country, landline_rate, mobile_rate

@@ -167,21 +167,28 @@ def vendor_reallocation_plan(
     )
 
 
+RULE = ["minimum_seconds", "step_seconds", "direction"]
+
+
+def rule_variants(vendor_rules: DataFrame) -> DataFrame:
+    """Every combination of a minimum, a step and a direction that some vendor has, as ``other_*``."""
+    minimums, steps, directions = (vendor_rules.select(F.col(c).alias(f"other_{c}")).distinct() for c in RULE)
+    return join_every_row(join_every_row(minimums, steps), directions)
+
+
 def vendor_rule_sensitivity(traffic: DataFrame, vendor_rules: DataFrame) -> DataFrame:
     """What each vendor's billable calls would cost under every rounding rule.
 
     The rules are all combinations of a minimum, a step and a direction that some
     vendor has. Rates stay as they are. ``cost_change`` compares with the vendor's own rule.
     """
-    rule = ["minimum_seconds", "step_seconds", "direction"]
-    minimums, steps, directions = (vendor_rules.select(F.col(c).alias(f"other_{c}")).distinct() for c in rule)
-    others = join_every_row(join_every_row(minimums, steps), directions)
-    own = [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in rule]
-    counted = traffic.groupBy("vendor", *rule, "duration_seconds", "carrier_rate").agg(F.sum("calls").alias("calls"))
-    billed = F.col("calls") * rating.billed_seconds(F.col("duration_seconds"), *[F.col(f"other_{c}") for c in rule])
+    others = rule_variants(vendor_rules)
+    own = [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in RULE]
+    counted = traffic.groupBy("vendor", *RULE, "duration_seconds", "carrier_rate").agg(F.sum("calls").alias("calls"))
+    billed = F.col("calls") * rating.billed_seconds(F.col("duration_seconds"), *[F.col(f"other_{c}") for c in RULE])
     sums = (
         join_every_row(counted, others)
-        .groupBy("vendor", *[f"other_{c}" for c in rule], (own[0] & own[1] & own[2]).alias("is_current"))
+        .groupBy("vendor", *[f"other_{c}" for c in RULE], (own[0] & own[1] & own[2]).alias("is_current"))
         .agg(
             F.sum(billed).alias("billed_seconds"),
             rating.money(F.coalesce(F.sum(rating.exact(billed * F.col("carrier_rate"))), F.lit(0))).alias("total_cost"),
@@ -190,7 +197,7 @@ def vendor_rule_sensitivity(traffic: DataFrame, vendor_rules: DataFrame) -> Data
     own_cost = F.max(F.when(F.col("is_current"), F.col("total_cost"))).over(Window.partitionBy("vendor"))
     return sums.select(
         "vendor",
-        *[F.col(f"other_{c}").alias(c) for c in rule],
+        *[F.col(f"other_{c}").alias(c) for c in RULE],
         "is_current",
         F.col("billed_seconds").cast("long"),
         "total_cost",

@@ -35,6 +35,21 @@ CARRIER_RATES = T.StructType(
     ]
 )
 
+# The prices behind each card, with the first UTC day each one applies.
+_EFFECTIVE_FROM = T.StructField("effective_from", T.DateType())
+CLIENT_RATE_HISTORY = T.StructType([*CLIENT_RATES.fields, _EFFECTIVE_FROM])
+CARRIER_RATE_HISTORY = T.StructType([*CARRIER_RATES.fields, _EFFECTIVE_FROM])
+
+CARRIER_INVOICES = T.StructType(
+    [
+        T.StructField("invoice_id", T.LongType()),
+        T.StructField("vendor", T.StringType()),
+        T.StructField("call_month", T.StringType()),
+        T.StructField("invoiced_seconds", T.LongType()),
+        T.StructField("invoiced_amount", T.DecimalType(18, 2)),
+    ]
+)
+
 VENDOR_RULES = T.StructType(
     [
         T.StructField("vendor", T.StringType()),

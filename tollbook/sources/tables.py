@@ -52,15 +52,23 @@ class BillingFolder:
         return posixpath.join(self.root, f"{table}.{self.fmt}")
 
 
+#: (application, path) of the tables whose columns were checked.
+_checked: set[tuple[str, str]] = set()
+
+
 def _read(spark: SparkSession, folder: BillingFolder, table: str, schema) -> DataFrame:
-    try:
-        found = {c.lower() for c in spark.read.format(folder.fmt).load(folder.path(table)).columns}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        found = {c.lower() for c in schema.names}  # a folder without files is an empty table
-    if missing := [c for c in schema.names if c.lower() not in found]:
-        raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
+    """``table`` with its declared schema; its columns are checked once per application."""
+    seen = (spark.sparkContext.applicationId, folder.path(table))
+    if seen not in _checked:
+        try:
+            found = {c.lower() for c in spark.read.format(folder.fmt).load(folder.path(table)).columns}
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = {c.lower() for c in schema.names}  # a folder without files is an empty table
+        if missing := [c for c in schema.names if c.lower() not in found]:
+            raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
+        _checked.add(seen)
     return spark.read.schema(schema).format(folder.fmt).load(folder.path(table))
 
 
@@ -87,6 +95,18 @@ def read_carrier_rates(spark: SparkSession, folder: BillingFolder) -> DataFrame:
     return _read(spark, folder, "carrier_rates", schemas.CARRIER_RATES)
 
 
+def read_client_rate_history(spark: SparkSession, folder: BillingFolder) -> DataFrame:
+    return _read(spark, folder, "client_rate_history", schemas.CLIENT_RATE_HISTORY)
+
+
+def read_carrier_rate_history(spark: SparkSession, folder: BillingFolder) -> DataFrame:
+    return _read(spark, folder, "carrier_rate_history", schemas.CARRIER_RATE_HISTORY)
+
+
+def read_carrier_invoices(spark: SparkSession, folder: BillingFolder) -> DataFrame:
+    return _read(spark, folder, "carrier_invoices", schemas.CARRIER_INVOICES)
+
+
 def read_vendor_rules(spark: SparkSession, folder: BillingFolder) -> DataFrame:
     return _read(spark, folder, "vendor_rules", schemas.VENDOR_RULES)
 

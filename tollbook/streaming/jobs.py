@@ -8,18 +8,23 @@ with the same folders resumes where it stopped, and the sinks are
 exactly-once (the file sink's commit log, or batch-id partitions for
 ``foreachBatch``).
 
-No watermark is set by default: late calls must still count in their own day
-or hour, and the state of these aggregations is bounded by calendar hours or
-days times vendors or countries, not by calls. ``allowed_lateness`` adds one
-for deployments that know their bound.
+No watermark is set: late calls must still count in their own day or hour, and
+the state of these aggregations is bounded by calendar hours or days times
+vendors, countries or customers, not by calls.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from tollbook.functions import rating
@@ -28,7 +33,7 @@ from tollbook.operators import cards
 from tollbook.plans.ledger import LEDGER_COLUMNS, call_ledger
 from tollbook.sources import schemas
 from tollbook.sources.tables import BillingFolder
-from tollbook.streaming.sinks import changelog_writer, latest_rows, read_changelog, write_batch
+from tollbook.streaming.sinks import changelog_writer, latest_rows
 
 
 def call_stream(spark: SparkSession, folder: BillingFolder, files_per_trigger: int = 1) -> DataFrame:
@@ -87,15 +92,9 @@ def _ok(rated: DataFrame) -> DataFrame:
     return rated.where(F.col("status") == F.lit(cards.STATUS_OK))
 
 
-def _with_lateness(df: DataFrame, allowed_lateness: str | None) -> DataFrame:
-    return df if allowed_lateness is None else df.withWatermark("call_start", allowed_lateness)
-
-
-def stream_daily_margin(
-    rated: DataFrame, table_path: str, checkpoint: str, allowed_lateness: str | None = None
-) -> StructType:
+def stream_daily_margin(rated: DataFrame, table_path: str, checkpoint: str) -> StructType:
     """Running billing and cost per UTC call day and client country."""
-    ok = _with_lateness(_ok(rated), allowed_lateness)
+    ok = _ok(rated)
     sums = ok.groupBy(utc_date(F.col("call_start")).alias("day"), "country").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost")
     )
@@ -142,11 +141,9 @@ def read_client_spend(spark: SparkSession, table_path: str, schema: StructType |
     )
 
 
-def stream_hourly_vendor_cost(
-    rated: DataFrame, table_path: str, checkpoint: str, allowed_lateness: str | None = None
-) -> StructType:
+def stream_hourly_vendor_cost(rated: DataFrame, table_path: str, checkpoint: str) -> StructType:
     """Running carrier cost per vendor and UTC call-start hour."""
-    ok = _with_lateness(_ok(rated), allowed_lateness)
+    ok = _ok(rated)
     sums = ok.groupBy("vendor", utc_hour_start(F.col("call_start")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("billed_seconds").alias("billed_seconds"),
@@ -169,7 +166,8 @@ def read_hourly_vendor_cost(spark: SparkSession, table_path: str, schema: Struct
     )
 
 
-# The rows ``threshold_alerts`` emits, as stored per batch.
+# The rows a batch writes for the customers it touched. Without a day, the
+# threshold is not reached (any more).
 ALERT_SCHEMA = StructType(
     [
         StructField("customer", StringType()),
@@ -183,60 +181,65 @@ ALERT_SCHEMA = StructType(
 SPEND_THRESHOLDS = (100, 1000, 10000)
 
 
-def threshold_alerts(daily: DataFrame, thresholds=SPEND_THRESHOLDS) -> DataFrame:
-    """First UTC day each customer's cumulative billing reaches a threshold.
+def sum_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per customer and day of a task's calls, so that a large customer's calls stay where they were read."""
+    sums = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if sums is not None:
+            rows = pa.concat_tables([sums, rows])
+        added = rows.group_by(["customer", "day"]).aggregate([("revenue", "sum")])
+        sums = added.rename_columns({"revenue_sum": "revenue"}).select(["customer", "day", "revenue"]).cast(batch.schema)
+    if sums is not None:
+        yield from sums.to_batches()
+
 
-    ``daily`` holds (customer, day, revenue); the running sum is a window over
-    one customer's days, a few hundred rows at most.
+def _alerts_of(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, thresholds: tuple[int, ...]
+) -> Iterator[pd.DataFrame]:
+    """Add new revenue to a customer's days and say when each threshold is first reached.
+
+    The state is the customer's revenue per day, so it grows with calendar days, not calls.
     """
-    running = Window.partitionBy("customer").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cumulative = daily.withColumn("cumulative", F.sum("revenue").over(running))
-    levels = F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("threshold")
-    crossed = cumulative.select("customer", "day", "cumulative", levels).where(
-        F.col("cumulative") >= F.col("threshold")
-    )
-    first = crossed.groupBy("customer", "threshold").agg(
-        F.min(F.struct("day", "cumulative")).alias("first")
-    )
-    return first.select(
-        "customer",
-        F.col("threshold").cast("int"),
-        F.col("first.day").alias("alert_day"),
-        rating.money(F.col("first.cumulative")).alias("billing_at_alert"),
+    days = dict(zip(*state.get, strict=True)) if state.exists else {}
+    for batch in batches:
+        for day, revenue in zip(batch["day"], batch["revenue"], strict=True):
+            if revenue is not None:
+                days[day] = days.get(day, Decimal(0)) + revenue
+    ordered = sorted(days)
+    state.update((ordered, [days[day] for day in ordered]))
+    found = dict.fromkeys(thresholds, (None, None))
+    total = Decimal(0)
+    for day in ordered:
+        total += days[day]
+        for threshold in thresholds:
+            if found[threshold][0] is None and total >= threshold:
+                found[threshold] = (day, total.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    yield pd.DataFrame(
+        [(key[0], threshold, day, total) for threshold, (day, total) in found.items()], columns=ALERT_SCHEMA.names
     )
 
 
-def stream_spend_alerts(rated: DataFrame, daily_path: str, alerts_path: str, checkpoint: str) -> None:
-    """Emit spend alerts as each micro-batch arrives.
+def stream_spend_alerts(
+    rated: DataFrame, alerts_path: str, checkpoint: str, thresholds: tuple[int, ...] = SPEND_THRESHOLDS
+) -> None:
+    """Emit spend alerts as calls arrive, and withdraw those that late calls undo.
 
-    Each batch adds its per-(customer, day) revenue to a contributions table,
-    then re-evaluates the thresholds of the customers it touched and writes
-    their alerts as that batch's partition; a late call that moves an alert
-    earlier therefore emits the corrected alert.
+    Each batch updates the running state of the customers it touches and writes
+    the standing of all their thresholds; earlier calls are never read again.
     """
-    spark = rated.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        daily = _ok(batch).groupBy("customer", utc_date(F.col("call_start")).alias("day")).agg(
-            F.sum("revenue").alias("revenue")
-        )
-        write_batch(daily, batch_id, daily_path)
-        days = read_changelog(spark, daily_path, daily.schema)
-        touched = days.where(F.col("batch_id") == F.lit(batch_id))
-        history = (
-            days
-            .join(touched.select("customer").distinct(), "customer", "left_semi")
-            .groupBy("customer", "day")
-            .agg(F.sum("revenue").alias("revenue"))
-        )
-        write_batch(threshold_alerts(history), batch_id, alerts_path)
-
-    writer = _ok(rated).select("customer", "call_start", "revenue", "status").writeStream.foreachBatch(handle)
-    _run(writer, checkpoint)
+    revenue = _ok(rated).select("customer", utc_date(F.col("call_start")).alias("day"), "revenue")
+    days = revenue.mapInArrow(sum_by_day, revenue.schema)
+    alerts = days.groupBy("customer").applyInPandasWithState(
+        partial(_alerts_of, thresholds=thresholds),
+        ALERT_SCHEMA,
+        "days array<date>, revenue array<decimal(38,6)>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    _run(alerts.writeStream.outputMode("update").foreachBatch(changelog_writer(alerts_path)), checkpoint)
 
 
 def read_spend_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The current alert per (customer, threshold): the newest emitted."""
-    return latest_rows(spark, alerts_path, ["customer", "threshold"], ALERT_SCHEMA)
+    """The alerts that hold: the newest standing of each (customer, threshold) that is reached."""
+    return latest_rows(spark, alerts_path, ["customer", "threshold"], ALERT_SCHEMA).where("alert_day IS NOT NULL")
