@@ -2,9 +2,10 @@
 
 ``source_dir`` is a folder holding the monthly call files (``calls_jan``,
 ``calls_feb``, ``calls_mar``), ``client_rates``, ``carrier_rates``,
-``vendor_rules`` and ``rate_scenarios`` as Parquet. Each job reads what it
-needs with declared schemas and returns a DataFrame; nothing is collected to
-the driver. Jobs that write tables put them under the session's
+``vendor_rules`` and ``rate_scenarios`` as Parquet; jobs on dated prices and
+carrier invoices also read ``client_rate_history``, ``carrier_rate_history`` and
+``carrier_invoices``. Each job reads what it needs with declared schemas and
+returns a DataFrame; no rows are collected to the driver. Jobs that write tables put them under the session's
 ``spark.checkpoint.dir`` (see ``tollbook.session.job_dir``) and return the
 written table read back.
 """
@@ -529,7 +530,7 @@ def top_accounts_by_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_monthly_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Carrier cost per vendor and file month."""
+    """Carrier cost and billed time per vendor and the month in which the calls started."""
     return traffic.vendor_monthly_cost(Inputs(spark, source_dir).ledger())
 
 
