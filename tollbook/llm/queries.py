@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm import bpe_codec, exact_dedup, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, toxicity
+from tollbook.llm import bpe_codec, decontamination, exact_dedup, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, toxicity
 from tollbook.llm.scratch import fresh_folder
 
 #: The id that closes each document.
@@ -130,3 +130,17 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.lit(1) - F.col("quality")).alias("poor"), "toxic"
     )
     return toxicity.toxicity(documents(spark, source_dir), labels, ["poor", "toxic"])
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and in passages of which items."""
+    items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    hits = F.length(F.translate("marks", "0", ""))
+    return decontamination.mark_passages(documents(spark, source_dir), items).select(
+        "doc_id",
+        F.length("marks").cast("long").alias("n_words"),
+        hits.cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (hits > F.lit(0)).alias("contaminated"),
+    )
