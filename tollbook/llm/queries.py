@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm import bpe_codec, decontamination, exact_dedup, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, toxicity
+from tollbook.llm import alignment, bpe_codec, decontamination, exact_dedup, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, toxicity
 from tollbook.llm.scratch import fresh_folder
 
 #: The id that closes each document.
@@ -144,3 +144,11 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (hits > F.lit(0)).alias("contaminated"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie on each document."""
+    pieces = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return alignment.aligned_documents(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), pieces).withColumnRenamed(
+        "groups", "groups_sha256"
+    )
