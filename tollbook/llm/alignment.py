@@ -21,6 +21,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -85,7 +86,9 @@ class Aligner:
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
-        if max(len(self._a_bytes), len(pieces)) > 1 << ID_BITS:
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, side)), dtype=np.int64) for side in (self._a_bytes, self._b_bytes))
+        self._names = np.array(list(map(str, range(max(len(self._a_bytes), len(pieces))))), dtype=object)
+        if len(self._names) > 1 << ID_BITS:
             raise ValueError(f"a vocabulary may have {1 << ID_BITS} ids at most")
 
     def align(self, words: list[str]) -> Words:
@@ -98,7 +101,7 @@ class Aligner:
             for w, x, y in zip(words, a, b, strict=True)
         ]
         a, b = ([ids if fit else [] for ids, fit in zip(side, fits, strict=True)] for side in (a, b))
-        a_ids, b_ids = (np.array([i for ids in side for i in ids], dtype=np.int64) for side in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in (a, b))
         a_word, b_word = (np.repeat(np.arange(len(words)), [len(ids) for ids in side]) for side in (a, b))
         a_group, b_group = self._groups(a_ids, b_ids)
         n_groups = int(a_group[-1]) + 1 if len(a_group) else 0
@@ -114,16 +117,14 @@ class Aligner:
         group_word[a_group] = a_word
         counts = [np.bincount(x, minlength=len(words)) for x in (a_word, b_word, group_word)]
         counts.append(pairs.row_sums)
-        texts = [f"{x}|{y}" for x, y in zip(_id_lists(a_ids, a_group), _id_lists(b_ids, b_group), strict=True)]
+        texts = [f"{x}|{y}" for x, y in zip(self._id_lists(a_ids, a_group), self._id_lists(b_ids, b_group), strict=True)]
         ends = np.cumsum(counts[2]).tolist()
         names = [";".join(texts[end - n : end]) if fit else None for end, n, fit in zip(ends, counts[2].tolist(), fits, strict=True)]
         return Words(np.stack(counts, axis=1), names, pairs)
 
     def _groups(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The group of each token, from the overlaps of the tokens' bytes."""
-        a_sizes, b_sizes = (
-            np.array([len(side[i]) for i in ids.tolist()], dtype=np.int64) for side, ids in ((self._a_bytes, a_ids), (self._b_bytes, b_ids))
-        )
+        a_sizes, b_sizes = self._a_sizes[a_ids], self._b_sizes[b_ids]
         size = int(a_sizes.sum())
         ones, every = np.ones(size, dtype=np.int64), np.arange(size + 1)
         tokens_to_bytes = Rows(np.concatenate([[0], np.cumsum(a_sizes)]), every[:-1], ones)
@@ -136,12 +137,14 @@ class Aligner:
         a_group[a_token], b_group[b_token] = group, group
         return a_group, b_group
 
-
-def _id_lists(ids: np.ndarray, group: np.ndarray) -> list[str]:
-    """The ids of each group, joined by commas."""
-    names = list(map(str, ids.tolist()))
-    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
-    return [",".join(names[a:b]) for a, b in zip(starts, [*starts[1:], len(names)], strict=True)]
+    def _id_lists(self, ids: np.ndarray, group: np.ndarray) -> list[str]:
+        """The ids of each group, joined by commas."""
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        sizes = np.diff(starts, append=len(ids))
+        found = self._names[ids[starts]]
+        for at in np.flatnonzero(sizes > 1).tolist():
+            found[at] = ",".join(self._names[ids[starts[at] : starts[at] + sizes[at]]])
+        return found.tolist()
 
 
 def _stacked(parts: list[Rows]) -> Rows:

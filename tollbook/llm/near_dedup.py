@@ -8,11 +8,14 @@ share of equal coordinates concentrates around the sets' similarity as if they
 were drawn independently. Large sets fill the sketch in a round or two.
 
 Sets that agree on a band of coordinates are candidates. Identical sets are
-merged first. In each bucket a few hubs are compared with all members, which
-joins most of a group of copies without pairing its members. Members that are
-still in different components are paired if their bucket is small. Those of large
-buckets are paired only where they share one of their rarest shingles, as any two
-sets that are similar enough must. Links are confirmed on whole sets.
+merged first. Then each bucket names one hub, by an order that all buckets share,
+so a group of copies mostly meets the same few. The hub is compared with the
+members, what is linked is merged, and buckets whose members are still apart go on
+to another hub. A group of copies is thus joined without pairing its members.
+After the last hub, members in different components are paired if their bucket is
+small. Those of large buckets are paired only where they share one of their rarest
+shingles, as any two sets that are similar enough must. Links are confirmed on
+whole sets.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from tollbook.operators.components import connected_components
 #: those with 0.8 with probability 4e-4.
 BANDS, BAND_SIZE = 32, 7
 COORDINATES = BANDS * BAND_SIZE
+#: Hubs of a bucket, one after another.
 HUBS = 4
 #: Members that are compared with a hub in one task.
 GROUP = 500
@@ -193,6 +197,29 @@ def _pairs_across(apart: DataFrame, key: str, percent: int) -> DataFrame:
     )
 
 
+def _joined_by_hubs(docs: DataFrame, members: DataFrame, words_each: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links found by comparing hubs, the pairs (hub, member) tried, and the members still apart."""
+    apart = written(_apart(members.withColumn("component", F.col("doc")), "bucket"), "apart")
+    links = tried = docs.sparkSession.createDataFrame([], "hub long, member long")
+    for number in range(HUBS):
+        first = F.min_by(F.struct("doc", "component"), F.xxhash64(F.lit(number), "doc")).alias("first")
+        pairs = (
+            apart.join(apart.groupBy("bucket").agg(first), "bucket")
+            .where("component != first.component")
+            .select(F.col("first.doc").alias("hub"), F.col("doc").alias("member"))
+            .distinct()
+        )
+        pairs = written(pairs.join(tried, ["hub", "member"], "left_anti"), "hubs")
+        if pairs.isEmpty():
+            break
+        tried = tried.union(pairs)
+        links = links.union(written(_confirmed(docs, pairs, words_each, percent), "links"))
+        components = connected_components(links).withColumnRenamed("node", "doc")
+        placed = apart.select("bucket", "doc", "n").join(components, "doc", "left")
+        apart = written(_apart(placed.withColumn("component", F.coalesce("component", "doc")), "bucket"), "apart")
+    return links, tried, apart
+
+
 def _rarest_shingles(docs: DataFrame, placed: DataFrame, words_each: int, percent: int) -> DataFrame:
     """For each document of ``placed`` as many of its rarest shingles as it must share one of.
 
@@ -236,30 +263,14 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Data
         F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n")
     )
     members = written(sets.select("doc", "n", F.explode("bands").alias("bucket")), "buckets")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), *[F.min_by("doc", F.xxhash64(F.lit(i), "doc")).alias(f"hub{i}") for i in range(HUBS)]
-    )
-    crowded = buckets.where("size > 1").select("bucket", F.array_distinct(F.array(*[f"hub{i}" for i in range(HUBS)])).alias("hubs"))
-    stars = (
-        members.join(crowded, "bucket")
-        .select(F.col("doc").alias("member"), F.explode("hubs").alias("hub"))
-        .where("member != hub")
-        .distinct()
-    )
-    linked = written(_confirmed(docs, stars, words_each, percent), "links")
-    components = written(connected_components(linked), "components")
-
-    placed = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "bucket", "doc", "n", F.coalesce("component", "doc").alias("component")
-    )
-    apart = written(_apart(placed, "bucket"), "apart")
+    linked, tried, apart = _joined_by_hubs(docs, members, words_each, percent)
     large = apart.where(F.col("size") > SMALL_BUCKET)
     rarest = _apart(_rarest_shingles(docs, large, words_each, percent), "shingle")
     small = apart.where(F.col("size") <= SMALL_BUCKET).withColumn("most", F.col("n"))
     rest = _pairs_across(small, "bucket", percent).union(
         _pairs_across(rarest, "shingle", percent)
     ).distinct()
-    tried = stars.select(F.least("hub", "member").alias("hub"), F.greatest("hub", "member").alias("member"))
+    tried = tried.select(F.least("hub", "member").alias("hub"), F.greatest("hub", "member").alias("member"))
     more = _confirmed(docs, written(rest.join(tried, ["hub", "member"], "left_anti"), "rest"), words_each, percent)
     components = connected_components(linked.union(more))
 

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm.scratch import written
@@ -263,14 +263,37 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     one; overlaps count, and strings are judged on the input as it is. Texts
     are taken as UTF-8 bytes, NULL as empty. Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (the remaining bytes).
-    Rows that repeat a ``doc_id`` count as one document. ``min_bytes`` is even.
+    Rows with the same ``doc_id`` and text count as one document; those with the same
+    ``doc_id`` and other texts, or none, are ordered by a hash of the text. A NULL
+    ``doc_id`` comes before all others. ``min_bytes`` is even.
     """
+    return _cut(docs, min_bytes).drop("text_hash")
+
+
+def _source(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``text_hash`` and ``data`` of all documents; keys are in document order.
+
+    The key is the ``doc_id`` unless that is repeated. Then a sorted list of the
+    documents gives each its key.
+    """
+    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    source = docs.select(F.col("doc_id").cast("long"), F.xxhash64(data).alias("text_hash"), data.alias("data"))
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return source.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "*")
+    identity = ["doc_id", "text_hash"]
+    keys = source.select(*identity).distinct().orderBy(*identity)
+    keys = written(keys.select(F.monotonically_increasing_id().alias("key"), *[F.col(c).alias(f"of_{c}") for c in identity]), "document-order")
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in identity]
+    return source.join(keys, same).select("key", *identity, "data")
+
+
+def _cut(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """``cut_repeats`` with a hash of the text as it was."""
     half = min_bytes // 2
     if min_bytes != 2 * half or half < 1:
         raise ValueError("min_bytes must be even and positive")
     spark = docs.sparkSession
-    key: Column = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    source = docs.select(key.alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data"))
+    source = _source(docs)
     # A zone has half as many starts as a q-gram has bytes, on average.
     parts = _parts(spark, (source.agg(F.sum(F.octet_length("data"))).first()[0] or 0) * 2 // half)
 
@@ -280,7 +303,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         texts: list[bytes] = []
         hashed = waiting = 0
         for batch in batches:
-            for doc, text in zip(*batch.columns, strict=True):
+            for doc, text in zip(*batch.columns, strict=True):  # key and data
                 doc, text = doc.as_py(), text.as_py()
                 keys.append(doc)
                 texts.append(text)
@@ -305,9 +328,9 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                keys, texts = (c.slice(at, 500).to_pylist() for c in batch.columns[:2])
+                ids, hashes, texts = (c.slice(at, 500).to_pylist() for c in batch.columns[:3])
                 rows = []
-                for doc, text, zones in zip(keys, texts, batch.column(2).slice(at, 500), strict=True):
+                for doc, of_text, text, zones in zip(ids, hashes, texts, batch.column(3).slice(at, 500), strict=True):
                     repeats = _pairs(zones)
                     edges = np.zeros(len(text) + 1, dtype=np.int64)
                     np.add.at(edges, repeats[:, 0], 1)
@@ -315,15 +338,15 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                     gone = np.cumsum(edges)[:-1] > 0
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(repeats) else text
                     spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                    rows.append((None if doc == NO_ID else doc, len(text), len(text) - len(kept), spans, kept))
+                    rows.append((doc, of_text, len(text), len(text) - len(kept), spans, kept))
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.binary()], strict=True)],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                    [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.binary()], strict=True)],
+                    names=["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
     dealt = "part int, kind int, rows binary"
-    found = written(_combined(source.mapInArrow(find_zones, dealt)), "repeated-zones")
+    found = written(_combined(source.select("key", "data").mapInArrow(find_zones, dealt)), "repeated-zones")
     string_parts = _parts(spark, found.where("partial").agg(F.sum("starts")).first()[0] or 0)
     partial = _starts_by_document(found.where("partial"))
     strings = source.join(partial, "key").select("key", "data", "zones").mapInArrow(find_strings, dealt)
@@ -332,8 +355,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
     return (
         source.join(_starts_by_document(repeated), "key", "left")
-        .select("key", "data", "zones")
-        .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select("doc_id", "text_hash", "data", "zones")
+        .mapInArrow(remove, "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
 
@@ -350,12 +373,14 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         return data.map(lambda raw: raw.decode("utf-8", "ignore"))
 
     cut = (
-        cut_repeats(docs, min_bytes)
+        _cut(docs, min_bytes)
         .where("n_removed > 0")
-        .select("doc_id", readable("kept").alias("cut text"))
-        .dropDuplicates(["doc_id"])
+        .select(F.col("doc_id").alias("cut id"), F.col("text_hash").alias("cut hash"), readable("kept").alias("cut text"))
+        .dropDuplicates(["cut id", "cut hash"])
     )
-    joined = docs.join(written(cut, "cut-texts"), "doc_id", "left")
+    of_text = F.xxhash64(F.col("text").cast("string").cast("binary"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("cut id")) & (of_text == F.col("cut hash"))
+    joined = docs.join(written(cut, "cut-texts"), same, "left")
     text = F.coalesce("cut text", "text")
     changed = {"text": text, "n_chars": F.when(F.col("cut text").isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in docs.columns else {"text": text}
     return joined.select([changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])

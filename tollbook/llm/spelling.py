@@ -78,6 +78,8 @@ class SortedWords:
     def near(self, query: str) -> Iterator[int]:
         """Places of the words at most one edit away from ``query``."""
         size = len(query)
+        # No letter equals the padding, and what is past the end costs an edit at least.
+        padded = query + "\0\0\0"
         # Costs against the query's first d-1, d and d+1 characters, for a prefix of d.
         rows = [(2, 0, 1)] + [(2, 2, 2)] * (size + 2)
         place = known = 0
@@ -87,10 +89,22 @@ class SortedWords:
             row = rows[depth]
             for d in range(depth, len(word)):
                 letter = word[d]
-                before, here, after = row
-                left = min(before + (d == 0 or query[d - 1] != letter), here + 1) if d <= size else 2
-                middle = min(here + (query[d] != letter), after + 1, left + 1) if d < size else 2
-                right = min(after + (query[d + 1] != letter), middle + 1) if d + 1 < size else 2
+                left, middle, right = row
+                # Along the diagonal if the letters agree, else one edit more than the least neighbour.
+                if d and padded[d - 1] != letter:
+                    left += 1
+                if middle < left:
+                    left = middle + 1
+                if padded[d] != letter:
+                    middle += 1
+                if right < middle:
+                    middle = right + 1
+                if left < middle:
+                    middle = left + 1
+                if padded[d + 1] != letter:
+                    right += 1
+                if middle < right:
+                    right = middle + 1
                 if left > 1 and middle > 1 and right > 1:
                     known = d
                     place += 1
