@@ -1,27 +1,37 @@
 """Quality rules: word statistics, and perplexity within a band for the language.
 
-Spark counts the character n-grams of the whole corpus. Characters are hashed to
-64 classes first, so an n-gram of four packs into 24 bits and the model has at
-most 2 ** 24 entries however large the corpus is. The counts become a modified
-Kneser-Ney model whose probabilities lie beside sorted arrays of n-gram hashes.
-Every document is scored by it; a document whose perplexity lies far above or
-far below what is usual for its language is rejected.
+Spark counts the words of the whole corpus and the character n-grams within them.
+The counts become a modified Kneser-Ney model in which the longest n-gram is a
+whole word: what is taken off the words' counts goes to all words by their
+characters. Probabilities lie beside sorted arrays of hashes. The model keeps words
+that are more frequent the larger the corpus is, so it grows with the square root
+of the corpus, which bounds its size; other words are scored by their characters.
+
+Every document is scored by it. Prose mixes common and rare words in much the same
+way; lists, tables and symbol noise do not. A document whose perplexity lies below
+the lower or above the upper limit of its language is rejected.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.scratch import written
 from tollbook.operators.broadcast import bounded_broadcast
 
+#: A corpus of n words keeps those that occur sqrt(n) / VOCABULARY times, so at most VOCABULARY * sqrt(n).
+VOCABULARY = 20
+#: Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 1 << 20
 ORDER, CLASS_BITS = 4, 6
 CLASSES = 1 << CLASS_BITS
 SYMBOLS = "#*$%&|<>"
@@ -77,10 +87,7 @@ class KneserNey:
 
     @staticmethod
     def _discounts(counts: np.ndarray) -> np.ndarray:
-        """What is taken off counts of 0, 1, 2 and 3 or more."""
-        n = [max(1, int(np.count_nonzero(counts == c))) for c in range(1, 5)]
-        share = n[0] / (n[0] + 2 * n[1])
-        return np.array([0.0] + [min(max(c - (c + 1) * share * n[c] / n[c - 1], 0.1), c - 0.1) for c in (1, 2, 3)])
+        return discounts([int(np.count_nonzero(counts == c)) for c in range(1, 5)])
 
     def log_probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log probability of the last character of each n-gram after those before it."""
@@ -97,13 +104,81 @@ class KneserNey:
             found[missing] = weight + self.log_probability(keys[missing], order - 1)
         return found
 
-    def log_perplexity(self, text: str) -> float | None:
-        """Mean negative log probability of the characters; None for an empty text."""
-        return -float(self.log_probability(np.sort(grams(text))).mean()) if text else None
 
 
-def corpus_model(docs: DataFrame) -> KneserNey | None:
-    """The model of all texts of ``docs``; None if there is no text."""
+class WordModel(NamedTuple):
+    """Frequent words over a model of characters."""
+
+    characters: KneserNey
+    hashes: np.ndarray  # of the words kept, sorted
+    shares: np.ndarray  # of the corpus, discounted
+    rest: float  # what all words share by their characters
+
+    def log_perplexities(self, texts: list[str]) -> list[float | None]:
+        """Mean negative log probability of each text's words; None without words."""
+        numbers: dict[bytes, int] = {}
+        words = [[numbers.setdefault(w, len(numbers)) for w in text.encode().split()] for text in texts]
+        if not numbers:
+            return [None] * len(texts)
+        scores = self.log_probability(list(numbers))
+        return [-float(scores[found].mean()) if found else None for found in words]
+
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
+        text = b" ".join(words).decode() + " "
+        by_character = self.characters.log_probability(grams(text))
+        ends = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype="<u4") == ord(" "))
+        total = np.concatenate([[0], np.cumsum(by_character)[ends]])
+        found = self.rest * np.exp(np.diff(total))
+        if len(self.hashes):
+            hashes = word_hashes(words)
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found += np.where(self.hashes[at] == hashes, self.shares[at], 0.0)
+        return np.log(np.maximum(found, 1e-300))
+
+
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(word) for word in words], dtype=np.uint64).view(np.int64)
+
+
+def discounts(found: list[int]) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and 3 or more, given how many n-grams have each count from 1 to 4."""
+    n = [max(1, x) for x in found]
+    share = n[0] / (n[0] + 2 * n[1])
+    return np.array([0.0] + [min(max(c - (c + 1) * share * n[c] / n[c - 1], 0.1), c - 0.1) for c in (1, 2, 3)])
+
+
+def corpus_model(docs: DataFrame) -> WordModel | None:
+    """The model of all texts of ``docs``; None if there are no words."""
+    characters = character_model(docs)
+    if characters is None:
+        return None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(word_hashes(counts)), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update((text.as_py() or "").encode().split())
+                if len(counts) > COUNTED_WORDS:
+                    yield found()
+                    counts.clear()
+        yield found()
+
+    words = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = written(words, "word-counts")
+    total, *few = words.agg(F.sum("n"), *[F.count_if(F.col("n") == F.lit(c)) for c in range(1, 5)]).first()
+    if not total:
+        return None
+    kept = words.where(F.col("n") >= F.lit(max(3, math.isqrt(total) // VOCABULARY))).toArrow().sort_by("word")
+    shares = (kept["n"].to_numpy() - discounts(few)[3]) / total
+    return WordModel(characters, kept["word"].to_numpy(), shares, 1 - float(shares.sum()))
+
+
+def character_model(docs: DataFrame) -> KneserNey | None:
+    """The model of the characters of all texts; None if there is no text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CLASS_BITS * ORDER, dtype=np.uint32)
@@ -147,14 +222,14 @@ def word_statistics(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
-def quality_verdicts(docs: DataFrame, spread: float = 10.0, least_band: float = 0.2) -> DataFrame:
+def quality_verdicts(docs: DataFrame, spread: float = 8.0, least_band: float = 0.5) -> DataFrame:
     """Statistics and verdict for every document of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``base_failed``: fewer than 20 words, or over 30 percent of them in repeated
-    windows of eight. ``kept``: not so, and the log perplexity within ``spread``
-    times half the range between the quartiles of the language's median (at least
-    ``least_band`` to either side), both over its documents that pass the base
-    rules. NULL texts count as empty and fail; NULL languages share one band.
+    windows of eight. ``kept``: not so, and the log perplexity within the limits of
+    the language. These lie ``spread`` times as far from the median as the lower and
+    the upper quartile do, and ``least_band`` at least, over the language's documents
+    that pass the base rules. NULL texts count as empty and fail; NULL languages share one band.
     Rows that repeat a ``doc_id`` are judged one by one.
     """
     model = corpus_model(docs)
@@ -167,7 +242,7 @@ def quality_verdicts(docs: DataFrame, spread: float = 10.0, least_band: float =
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(2)]
                 + [pa.array(c, pa.int64()) for c in columns]
-                + [pa.array([model.log_perplexity(text) for text in texts], pa.float64())],
+                + [pa.array(model.log_perplexities(texts) if model else [None] * len(texts), pa.float64())],
                 names=["doc_id", "lang", *counts, "log_perplexity"],
             )
 
@@ -181,14 +256,16 @@ def quality_verdicts(docs: DataFrame, spread: float = 10.0, least_band: float =
     )
     passed = scored.where("not base_failed")
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
-    bands = (
-        passed.groupBy("lang")
-        .agg(quartiles.alias("q"))
-        .select("lang", F.get("q", F.lit(1)).alias("middle"), ((F.get("q", F.lit(2)) - F.get("q", F.lit(0))) / 2).alias("deviation"))
-        .select("lang", "middle", F.greatest(F.col("deviation") * F.lit(spread), F.lit(least_band)).alias("reach"))
+    lower, middle, upper = (F.get("q", F.lit(i)) for i in range(3))
+
+    def reach(quartile: F.Column) -> F.Column:
+        return F.greatest(F.abs(quartile - middle) * F.lit(spread), F.lit(least_band))
+
+    limits = passed.groupBy("lang").agg(quartiles.alias("q")).select(
+        "lang", (middle - reach(lower)).alias("lowest"), (middle + reach(upper)).alias("highest")
     )
-    usual = F.abs(F.col("log_perplexity") - F.col("middle")) <= F.col("reach")
-    return scored.join(bounded_broadcast(bands), "lang", "left").select(
+    usual = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+    return scored.join(bounded_broadcast(limits), "lang", "left").select(
         "doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), "log_perplexity"
     )
 

@@ -100,6 +100,10 @@ class WordEncoder:
         for word, lower, marks in joined:
             known[word] = known[lower] + known[marks] if marks else known[lower]
 
+    def forget(self) -> None:
+        """Give back the memory of the words, for other workers of the executor."""
+        self._words = {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
         split = [(text or "").encode().split() for text in texts]
@@ -144,6 +148,7 @@ def tokenized(
                     for raw in words.encode(rows.column(1).to_pylist())
                 ]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        words.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         lambda batches: then(encode(batches)), schema
