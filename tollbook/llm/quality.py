@@ -31,7 +31,7 @@ from tollbook.operators.broadcast import bounded_broadcast
 #: A corpus of n words keeps those that occur sqrt(n) / VOCABULARY times, so at most VOCABULARY * sqrt(n).
 VOCABULARY = 20
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 1 << 20
+COUNTED_WORDS = 1 << 18
 ORDER, CLASS_BITS = 4, 6
 CLASSES = 1 << CLASS_BITS
 SYMBOLS = "#*$%&|<>"

@@ -287,8 +287,8 @@ def _source(docs: DataFrame) -> DataFrame:
     return source.join(keys, same).select("key", *identity, "data")
 
 
-def _cut(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """``cut_repeats`` with a hash of the text as it was."""
+def _cut(docs: DataFrame, min_bytes: int, as_text: bool = False) -> DataFrame:
+    """``cut_repeats`` with a hash of the text as it was; ``kept`` may be a string, without parts of characters."""
     half = min_bytes // 2
     if min_bytes != 2 * half or half < 1:
         raise ValueError("min_bytes must be even and positive")
@@ -338,10 +338,10 @@ def _cut(docs: DataFrame, min_bytes: int) -> DataFrame:
                     gone = np.cumsum(edges)[:-1] > 0
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(repeats) else text
                     spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                    rows.append((doc, of_text, len(text), len(text) - len(kept), spans, kept))
+                    rows.append((doc, of_text, len(text), len(text) - len(kept), spans, kept.decode("utf-8", "ignore") if as_text else kept))
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.binary()], strict=True)],
+                    [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.string() if as_text else pa.binary()], strict=True)],
                     names=["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
@@ -356,7 +356,7 @@ def _cut(docs: DataFrame, min_bytes: int) -> DataFrame:
     return (
         source.join(_starts_by_document(repeated), "key", "left")
         .select("doc_id", "text_hash", "data", "zones")
-        .mapInArrow(remove, "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(remove, "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept " + ("string" if as_text else "binary"))
     )
 
 
@@ -367,15 +367,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     there is such a column, is brought up to date. Texts without repeats stay as
     they are, NULL included; a text that repeats in full becomes empty.
     """
-
-    @F.pandas_udf("string")
-    def readable(data):
-        return data.map(lambda raw: raw.decode("utf-8", "ignore"))
-
     cut = (
-        _cut(docs, min_bytes)
+        _cut(docs, min_bytes, as_text=True)
         .where("n_removed > 0")
-        .select(F.col("doc_id").alias("cut id"), F.col("text_hash").alias("cut hash"), readable("kept").alias("cut text"))
+        .select(F.col("doc_id").alias("cut id"), F.col("text_hash").alias("cut hash"), F.col("kept").alias("cut text"))
         .dropDuplicates(["cut id", "cut hash"])
     )
     of_text = F.xxhash64(F.col("text").cast("string").cast("binary"))
