@@ -27,8 +27,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tollbook.llm.scratch import written
 
@@ -267,33 +268,37 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     ``doc_id`` and other texts, or none, are ordered by a hash of the text. A NULL
     ``doc_id`` comes before all others. ``min_bytes`` is even.
     """
-    return _cut(docs, min_bytes).drop("text_hash")
+    return _cut(docs, min_bytes)
 
 
-def _source(docs: DataFrame) -> DataFrame:
-    """``key``, ``doc_id``, ``text_hash`` and ``data`` of all documents; keys are in document order.
+def _source(docs: DataFrame, carried: list[Column]) -> DataFrame:
+    """``key``, ``doc_id``, ``data`` and the ``carried`` columns of all documents; keys are in document order.
 
     The key is the ``doc_id`` unless that is repeated. Then a sorted list of the
     documents gives each its key.
     """
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    source = docs.select(F.col("doc_id").cast("long"), F.xxhash64(data).alias("text_hash"), data.alias("data"))
+    source = docs.select(F.col("doc_id").cast("long"), data.alias("data"), *carried)
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return source.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "*")
-    identity = ["doc_id", "text_hash"]
+    source, identity = source.withColumn("text_hash", F.xxhash64("data")), ["doc_id", "text_hash"]
     keys = source.select(*identity).distinct().orderBy(*identity)
     keys = written(keys.select(F.monotonically_increasing_id().alias("key"), *[F.col(c).alias(f"of_{c}") for c in identity]), "document-order")
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in identity]
-    return source.join(keys, same).select("key", *identity, "data")
+    return source.join(keys, same).drop("text_hash", *[f"of_{c}" for c in identity])
 
 
-def _cut(docs: DataFrame, min_bytes: int, as_text: bool = False) -> DataFrame:
-    """``cut_repeats`` with a hash of the text as it was; ``kept`` may be a string, without parts of characters."""
+def _cut(docs: DataFrame, min_bytes: int, row: Column | None = None) -> DataFrame:
+    """``cut_repeats``. With a struct ``row`` of the documents, that is kept, and ``kept`` is a string without parts of characters."""
     half = min_bytes // 2
     if min_bytes != 2 * half or half < 1:
         raise ValueError("min_bytes must be even and positive")
     spark = docs.sparkSession
-    source = _source(docs)
+    carried = [] if row is None else [row.alias("row")]
+    source = _source(docs, carried)
+    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept " + ("binary" if row is None else "string")
+    schema = StructType([*DataType.fromDDL(result).fields, *source.select(*["row" for _ in carried]).schema.fields])
+    carries, names = bool(carried), schema.names
     # A zone has half as many starts as a q-gram has bytes, on average.
     parts = _parts(spark, (source.agg(F.sum(F.octet_length("data"))).first()[0] or 0) * 2 // half)
 
@@ -328,9 +333,9 @@ def _cut(docs: DataFrame, min_bytes: int, as_text: bool = False) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                ids, hashes, texts = (c.slice(at, 500).to_pylist() for c in batch.columns[:3])
+                ids, texts = (c.slice(at, 500).to_pylist() for c in batch.columns[:2])
                 rows = []
-                for doc, of_text, text, zones in zip(ids, hashes, texts, batch.column(3).slice(at, 500), strict=True):
+                for doc, text, zones in zip(ids, texts, batch.column(2).slice(at, 500), strict=True):
                     repeats = _pairs(zones)
                     edges = np.zeros(len(text) + 1, dtype=np.int64)
                     np.add.at(edges, repeats[:, 0], 1)
@@ -338,11 +343,14 @@ def _cut(docs: DataFrame, min_bytes: int, as_text: bool = False) -> DataFrame:
                     gone = np.cumsum(edges)[:-1] > 0
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(repeats) else text
                     spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                    rows.append((doc, of_text, len(text), len(text) - len(kept), spans, kept.decode("utf-8", "ignore") if as_text else kept))
+                    rows.append((doc, len(text), len(text) - len(kept), spans, kept.decode("utf-8", "ignore") if carries else kept))
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.string() if as_text else pa.binary()], strict=True)],
-                    names=["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept"],
+                    [
+                        *[pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.string() if carries else pa.binary()], strict=True)],
+                        *[column.slice(at, 500) for column in batch.columns[3:]],
+                    ],
+                    names=names,
                 )
 
     dealt = "part int, kind int, rows binary"
@@ -355,8 +363,8 @@ def _cut(docs: DataFrame, min_bytes: int, as_text: bool = False) -> DataFrame:
     )
     return (
         source.join(_starts_by_document(repeated), "key", "left")
-        .select("doc_id", "text_hash", "data", "zones")
-        .mapInArrow(remove, "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept " + ("string" if as_text else "binary"))
+        .select("doc_id", "data", "zones", *["row" for _ in carried])
+        .mapInArrow(remove, schema)
     )
 
 
@@ -367,15 +375,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     there is such a column, is brought up to date. Texts without repeats stay as
     they are, NULL included; a text that repeats in full becomes empty.
     """
-    cut = (
-        _cut(docs, min_bytes, as_text=True)
-        .where("n_removed > 0")
-        .select(F.col("doc_id").alias("cut id"), F.col("text_hash").alias("cut hash"), F.col("kept").alias("cut text"))
-        .dropDuplicates(["cut id", "cut hash"])
-    )
-    of_text = F.xxhash64(F.col("text").cast("string").cast("binary"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("cut id")) & (of_text == F.col("cut hash"))
-    joined = docs.join(written(cut, "cut-texts"), same, "left")
-    text = F.coalesce("cut text", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("cut text").isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in docs.columns else {"text": text}
-    return joined.select([changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    cut = _cut(docs, min_bytes, F.struct(F.col("text").isNull().alias("without text"), *others))
+    found = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"}
+    found["text"] = F.when(~F.col("row.`without text`"), F.col("kept"))
+    if "n_chars" in found:
+        found["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(found["n_chars"])
+    return cut.select([found[c].alias(c) for c in docs.columns])
