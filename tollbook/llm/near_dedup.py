@@ -37,8 +37,8 @@ from tollbook.operators.components import connected_components
 #: those with 0.8 with probability 4e-4.
 BANDS, BAND_SIZE = 32, 7
 COORDINATES = BANDS * BAND_SIZE
-#: Hubs of a bucket, one after another.
-HUBS = 4
+#: Hubs of a bucket, one after another, as long as one comparison in FEW_LINKS finds a link.
+HUBS, FEW_LINKS = 4, 20
 #: Members that are compared with a hub in one task.
 GROUP = 500
 #: Members of a bucket up to which those of different components are paired directly.
@@ -213,10 +213,13 @@ def _joined_by_hubs(docs: DataFrame, members: DataFrame, words_each: int, percen
         if pairs.isEmpty():
             break
         tried = tried.union(pairs)
-        links = links.union(written(_confirmed(docs, pairs, words_each, percent), "links"))
+        found = written(_confirmed(docs, pairs, words_each, percent), "links")
+        links = links.union(found)
         components = connected_components(links).withColumnRenamed("node", "doc")
         placed = apart.select("bucket", "doc", "n").join(components, "doc", "left")
         apart = written(_apart(placed.withColumn("component", F.coalesce("component", "doc")), "bucket"), "apart")
+        if found.count() * FEW_LINKS < pairs.count():
+            break
     return links, tried, apart
 
 
