@@ -103,7 +103,7 @@ def test_heavy_hitters_find_a_key_holding_a_third_of_rows(spark):
 
 
 def test_sampled_margin_at_full_fraction_is_exact(inputs, ok_pdf):
-    full = estimates.sampled_margin_estimate(inputs.ledger(), fraction=1.0, seed=1).toPandas()
+    full = estimates.sampled_margin_estimate(inputs.staged(), inputs.ledger, fraction=1.0, seed=1).toPandas()
     exact = ok_pdf.groupby("country", dropna=False).agg(
         calls=("revenue", "size"), revenue=("revenue", "sum"), cost=("cost", "sum")
     )
@@ -117,7 +117,7 @@ def test_sampled_margin_at_full_fraction_is_exact(inputs, ok_pdf):
 
 
 def test_sampled_margin_sample_size_is_binomial(inputs, ok_pdf):
-    sample = estimates.sampled_margin_estimate(inputs.ledger(), fraction=0.01, seed=42).toPandas()
+    sample = estimates.sampled_margin_estimate(inputs.staged(), inputs.ledger, fraction=0.01, seed=42).toPandas()
     n = len(ok_pdf)
     expected, sigma = 0.01 * n, math.sqrt(n * 0.01 * 0.99)
     assert abs(sample["sampled_calls"].sum() - expected) <= 5 * sigma + 1

@@ -83,11 +83,30 @@ class Inputs:
     def carried(self) -> DataFrame:
         return carriers.carried_calls(self.raw_calls(), self.client_rates(), self.carrier_rates(), self.vendor_rules())
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, staged: DataFrame | None = None) -> DataFrame:
+        """The ledger of ``staged`` calls (default: all)."""
         return ledger_plan.call_ledger(
-            self.staged(), self.client_rates(), self.carrier_rates(), self.vendor_rules()
+            self.staged() if staged is None else staged, self.client_rates(), self.carrier_rates(), self.vendor_rules()
         )
 
+    def call_groups(self, path: str, staged: DataFrame | None = None) -> DataFrame:
+        """The call groups of ``staged`` calls (default: all), written to ``path`` for several reports to read."""
+        groups = reports.call_groups(self.staged() if staged is None else staged)
+        groups.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(groups.schema).parquet(path)
+
+    def legacy_reports(self, staged: DataFrame) -> dict[str, DataFrame]:
+        """The six legacy reports of ``staged`` calls or their groups, in print order."""
+        client, carrier = self.client_rates(), self.carrier_rates()
+        return {
+            "billing_by_client": reports.billing_by_client(staged, client),
+            "margin_by_country": reports.margin_by_country(staged, client, carrier),
+            "cost_by_vendor": reports.cost_by_vendor(staged, carrier),
+            "margin_by_vendor": reports.margin_by_vendor(staged, client, carrier),
+            "margin_by_number_type": reports.margin_by_number_type(staged, client, carrier),
+            "margin_by_country_vendor_client": reports.margin_by_country_vendor_client(staged, client, carrier),
+        }
+
     def account_traffic(self) -> DataFrame:
         return ledger_plan.account_traffic(
             self.staged(), self.client_rates(), self.carrier_rates(), self.vendor_rules()
@@ -183,7 +202,8 @@ def rounding_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, the legacy billing, the legacy fan-out billing and the once-per-call ledger billing, with differences."""
     i = Inputs(spark, source_dir)
-    return reports.report_reconciliation(i.staged(), i.client_rates(), i.carrier_rates(), i.ledger())
+    groups = i.call_groups(job_dir(spark, "report_reconciliation", source_dir) + "/call_groups")
+    return reports.report_reconciliation(groups, i.client_rates(), i.carrier_rates(), i.vendor_rules())
 
 
 # ------------------------------------------------------------------ ledger
@@ -559,7 +579,8 @@ def heavy_hitter_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sampled_margin_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billing, cost and margin per client country estimated from a Bernoulli sample of billable calls."""
-    return estimates.sampled_margin_estimate(Inputs(spark, source_dir).ledger())
+    i = Inputs(spark, source_dir)
+    return estimates.sampled_margin_estimate(i.staged(), i.ledger)
 
 
 def billing_entity_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -575,6 +596,7 @@ def client_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def call_cost_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose cost per billed minute is abnormal for their vendor, carrier country and call-length peers."""
+    work_dir(spark)
     return estimates.call_cost_anomalies(Inputs(spark, source_dir).ledger())
 
 
@@ -584,17 +606,8 @@ def call_cost_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_book(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six legacy reports in print order, every line numbered, written ready to hand out."""
     base = job_dir(spark, "report_book", source_dir)
-    built = {
-        report.__name__: report(spark, source_dir)
-        for report in (
-            billing_by_client,
-            margin_by_country,
-            cost_by_vendor,
-            margin_by_vendor,
-            margin_by_number_type,
-            margin_by_country_vendor_client,
-        )
-    }
+    i = Inputs(spark, source_dir)
+    built = i.legacy_reports(i.call_groups(f"{base}/call_groups"))
     return book.write_in_order(book.book_lines(built), f"{base}/sorted", f"{base}/book")
 
 
@@ -606,17 +619,9 @@ def monthly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     staged_path = f"{base}/staged_calls"
     staging.write_staged(i.raw_calls(), staged_path)
     staged = staging.read_staged_table(spark, staged_path)
-    client, carrier = i.client_rates(), i.carrier_rates()
-    built = {
-        "billing_by_client": reports.billing_by_client(staged, client),
-        "margin_by_country": reports.margin_by_country(staged, client, carrier),
-        "cost_by_vendor": reports.cost_by_vendor(staged, carrier),
-        "margin_by_vendor": reports.margin_by_vendor(staged, client, carrier),
-        "margin_by_number_type": reports.margin_by_number_type(staged, client, carrier),
-        "margin_by_country_vendor_client": reports.margin_by_country_vendor_client(staged, client, carrier),
-    }
+    groups = i.call_groups(f"{base}/call_groups", staged)
     counts = []
-    for name, report in built.items():
+    for name, report in i.legacy_reports(groups).items():
         path = f"{base}/{name}"
         report.write.mode("overwrite").parquet(path)
         counts.append(

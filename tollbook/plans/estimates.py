@@ -10,6 +10,8 @@ traffic itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,11 +80,15 @@ def heavy_hitter_accounts(staged: DataFrame, min_share: float = 0.01, slack: flo
     )
 
 
-def sampled_margin_estimate(ledger: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+def sampled_margin_estimate(
+    staged: DataFrame, price: Callable[[DataFrame], DataFrame], fraction: float = 0.01, seed: int | None = None
+) -> DataFrame:
     """Billing, cost and margin per client country estimated from a Bernoulli
-    sample of ok calls (each kept independently with ``fraction``)."""
-    sample = ok_calls(ledger).sample(withReplacement=False, fraction=fraction, seed=seed)
-    sums = sample.groupBy("country").agg(
+    sample of ok calls (each kept independently with ``fraction``).
+
+    ``price`` turns staged calls into ledger rows; only the sample is priced."""
+    sample = staged.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sums = ok_calls(price(sample)).groupBy("country").agg(
         F.count(F.lit(1)).alias("sampled_calls"),
         F.sum("revenue").alias("revenue"),
         F.sum("cost").alias("cost"),
@@ -120,7 +126,9 @@ def client_revenue_forecast(ledger: DataFrame, months: tuple[MonthFile, ...] = D
         F.substring("call_month", 1, 4).cast("int") * F.lit(12) + F.substring("call_month", 6, 2).cast("int")
     )
     monthly = monthly.withColumn("x", month_index)
-    span = monthly.agg(F.min("x").alias("x0"), F.max("x").alias("x1"))
+    # Reading the same columns as the sums below lets Spark add up the calls once for both.
+    billed = F.when(F.col("revenue").isNotNull() & F.col("customer").isNotNull(), F.col("x"))
+    span = monthly.agg(F.min(billed).alias("x0"), F.max(billed).alias("x1"))
     monthly = single_row_join(monthly, span)
     per_customer = monthly.groupBy("customer", "x0", "x1").agg(
         F.sum("revenue").alias("sy"),
@@ -180,6 +188,8 @@ def call_cost_anomalies(
         .withColumn("unit_cost", F.col("cost").cast("double") * F.lit(60.0) / F.col("seconds").cast("double"))
         .withColumn("near", F.struct("vendor", "carrier_country", "origin", "bucket"))
         .withColumn("wide", F.struct("vendor", "origin", "bucket"))
+        # Read six times below; adding up the calls again each time would cost more.
+        .checkpoint()
     )
 
     def with_peers(rows: DataFrame, peers: str) -> DataFrame:

@@ -22,7 +22,9 @@ aggregation). A hot customer therefore costs one row, not ``nB * nC``.
 Likewise every join with a rate card happens after the calls are
 pre-aggregated to the columns the report groups by: client charges are
 linear in the minutes, and carrier groups are keyed by the duration anyway, so
-the calls of a hot account collapse to a few rows before any shuffle.
+the calls of a hot account collapse to a few rows before any shuffle. Several
+reports of the same calls can share that step: wherever a function takes staged
+calls it also takes their ``call_groups``.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import rating
+from tollbook.plans.ledger import ok_calls, priced_calls
 
 _B_KEYS = ["customer", "account_id", "country"]
 _C_KEYS = [
@@ -47,14 +50,23 @@ _C_KEYS = [
 ]
 
 
+GROUP_KEYS = ["customer", "account_id", "duration_seconds", "called_from"]
+
+
+def call_groups(staged: DataFrame) -> DataFrame:
+    """The number of ``calls`` that every report prices alike."""
+    return staged.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("calls"))
+
+
 # ---------------------------------------------------------------- billing side
 
 
 def _client_charge_partials(staged: DataFrame, by: list[str]) -> DataFrame:
     """Calls reduced to summed client minutes per ``by`` and origin class."""
+    calls = F.col("calls") if "calls" in staged.columns else F.lit(1)
     return staged.groupBy(*by, rating.is_mobile(F.col("called_from")).alias("is_mobile")).agg(
-        F.sum(rating.client_minutes(F.col("duration_seconds"))).alias("minutes"),
-        F.count(F.lit(1)).alias("calls"),
+        F.sum(calls * rating.client_minutes(F.col("duration_seconds"))).alias("minutes"),
+        F.sum(calls).alias("calls"),
     )
 
 
@@ -95,9 +107,7 @@ def vendor_cost_groups(
     Billed seconds follow the rules the legacy reports hard-code by vendor
     name; other vendors and NULL durations cost NULL.
     """
-    partials = staged.groupBy("customer", "account_id", "duration_seconds", "called_from").agg(
-        F.count(F.lit(1)).alias("calls")
-    )
+    partials = staged if "calls" in staged.columns else call_groups(staged)
     card = carrier_rates.withColumnRenamed("country", "carrier_country")
     joined = partials.join(card, "account_id")
     billed = rating.rule_billed_seconds(F.col("vendor"), F.col("duration_seconds"))
@@ -271,16 +281,19 @@ def rounding_leakage(staged: DataFrame, carrier_rates: DataFrame) -> DataFrame:
 
 
 def report_reconciliation(
-    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, ledger: DataFrame
+    groups: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame
 ) -> DataFrame:
     """Per customer: legacy billing report, legacy fan-out billing and the
-    once-per-call ledger billing side by side, with the report-ledger gap."""
-    report = billing_by_client(staged, client_rates).withColumnRenamed("total_billing", "report_billing")
-    fanout = customer_fanout_audit(staged, client_rates, carrier_rates).select(
+    once-per-call ledger billing side by side, with the report-ledger gap.
+
+    ``groups`` are the ``call_groups`` of the staged calls."""
+    report = billing_by_client(groups, client_rates).withColumnRenamed("total_billing", "report_billing")
+    fanout = customer_fanout_audit(groups, client_rates, carrier_rates).select(
         "customer", rating.money(F.col("reported_billing")).alias("fanout_billing")
     )
-    ok = ledger.where(F.col("status") == F.lit("ok"))
-    booked = ok.groupBy("customer").agg(rating.money(F.sum("revenue")).alias("ledger_billing"))
+    ok = ok_calls(priced_calls(groups, client_rates, carrier_rates, vendor_rules))
+    revenue = F.sum(rating.exact(F.col("calls") * F.col("revenue")))
+    booked = ok.groupBy("customer").agg(rating.money(revenue).alias("ledger_billing"))
     keys = report.select("customer").unionByName(booked.select("customer")).distinct()
     joined = keys.join(report, "customer", "left").join(fanout, "customer", "left").join(
         booked, "customer", "left"

@@ -161,14 +161,15 @@ def hourly_traffic_profile(ledger: DataFrame) -> DataFrame:
         F.sum("duration_seconds").alias("seconds"),
         F.sum("revenue").alias("revenue"),
     )
-    total = ok.agg(F.count(F.lit(1)).alias("all_calls"))
-    return single_row_join(sums, total).select(
+    # One row per hour and origin, 48 at most, so one task can add them up.
+    all_calls = F.sum("calls").over(Window.partitionBy())
+    return sums.select(
         F.col("hour").cast("int"),
         "origin",
         F.col("calls").cast("long"),
         F.col("seconds").cast("long"),
         rating.money(F.col("revenue")).alias("total_billing"),
-        (F.col("calls") / F.col("all_calls")).cast("double").alias("share_of_calls"),
+        (F.col("calls") / all_calls).cast("double").alias("share_of_calls"),
     )
 
 
