@@ -10,6 +10,7 @@ put together from what is known.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from unicodedata import normalize
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words a worker remembers before it starts anew; bounds memory, not results.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Documents per Arrow batch handed back to Spark.
 BATCH_ROWS = 500
 #: Marks that often follow a word; a run of them is encoded apart from the letters before it.
@@ -74,19 +75,26 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words: letters alone, marks behind them alone, all others whole."""
         known, joined, letters, other = self._words, [], set(), set()
+        tokenize = self._letters.model.tokenize
         for word in words:
             stem = word.rstrip(MARKS)
+            marks = word[len(stem) :]
             if stem.isalpha():
                 lower = stem.lower()
+                if lower not in known:
+                    # ASCII letters are their own byte names, so the model takes them as they are.
+                    known[lower] = array("I", [token.id for token in tokenize(lower.decode())]).tobytes()
+                if not marks or marks in known:
+                    known[word] = known[lower] + known[marks] if marks else known[lower]
+                    continue
             # Some letters become a letter and an accent, which are encoded apart.
             elif stem.isascii() or not normalize("NFC", stem.decode()).lower().isalpha():
                 other.add(word)
                 continue
             else:
                 lower = stem
-            marks = word[len(stem) :]
-            if lower not in known:
-                letters.add(lower)
+                if lower not in known:
+                    letters.add(lower)
             if marks and marks not in known:
                 other.add(marks)
             if lower != word:
