@@ -56,13 +56,8 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corpus written as token files and read back: place, length and checksum of each document."""
     folder = fresh_folder(spark, "token-files")
     token_files.write_token_files(documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"), END_ID, folder)
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32)
-
     return token_files.read_token_files(spark, folder).select(
-        "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 
