@@ -693,7 +693,7 @@ def _stream_inputs(spark: SparkSession, source_dir: str, job: str):
 
 
 def streaming_call_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rate calls as they arrive, file by file, into the ledger table."""
+    """Rate calls as they arrive and append them to the ledger table."""
     rated, base = _stream_inputs(spark, source_dir, "streaming_call_rating")
     stream_jobs.stream_ledger(rated, f"{base}/ledger", f"{base}/checkpoint")
     schema = rated.select(*ledger_plan.LEDGER_COLUMNS).schema
@@ -724,5 +724,5 @@ def streaming_hourly_vendor_cost(spark: SparkSession, source_dir: str) -> DataFr
 def spend_threshold_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first day each customer's cumulative billing reaches each spend threshold, as files arrive."""
     rated, base = _stream_inputs(spark, source_dir, "spend_threshold_alerts")
-    stream_jobs.stream_spend_alerts(rated, f"{base}/alerts", f"{base}/checkpoint")
+    stream_jobs.stream_spend_alerts(rated, f"{base}/day_revenue", f"{base}/alerts", f"{base}/checkpoint")
     return stream_jobs.read_spend_alerts(spark, f"{base}/alerts")

@@ -1,8 +1,9 @@
 """Structured Streaming: rate calls as they arrive and keep running totals.
 
-The monthly call files are read as a file stream (one file per trigger) and
-rated with a stream-static join against the per-account card terms, exactly
-as the batch ledger rates them. Progress lives in a checkpoint folder under
+The monthly call files are read as a file stream and rated with a stream-static
+join against the per-account card terms, exactly as the batch ledger rates
+them. Each batch reads the rate cards again, so a batch takes as many of the
+waiting files as ``BATCH_BYTES`` allows, however small the part files are. Progress lives in a checkpoint folder under
 the session's shared ``spark.checkpoint.dir``; a stopped query restarted
 with the same folders resumes where it stopped, and the sinks are
 exactly-once (the file sink's commit log, or batch-id partitions for
@@ -16,16 +17,10 @@ vendors, countries or customers, not by calls.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
-from functools import partial
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tollbook.functions import rating
 from tollbook.functions.timeparts import utc_date, utc_hour_start
@@ -33,17 +28,21 @@ from tollbook.operators import cards
 from tollbook.plans.ledger import LEDGER_COLUMNS, call_ledger
 from tollbook.sources import schemas
 from tollbook.sources.tables import BillingFolder
-from tollbook.streaming.sinks import changelog_writer, latest_rows
+from tollbook.streaming.sinks import changelog_writer, latest_rows, read_changelog, write_batch
 
 
-def call_stream(spark: SparkSession, folder: BillingFolder, files_per_trigger: int = 1) -> DataFrame:
+#: Size of the files that one batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 512 << 20
+
+
+def call_stream(spark: SparkSession, folder: BillingFolder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The monthly call files as a stream of staged calls, each tagged with
     the billing period of the file it arrived in."""
     names = ",".join(m.table for m in folder.months)
     pattern = posixpath.join(folder.root, f"{{{names}}}.{folder.fmt}")
     raw = (
         spark.readStream.schema(schemas.MONTHLY_CALLS)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .format(folder.fmt)
         .load(pattern)
     )
@@ -63,9 +62,10 @@ def rated_stream(
     client_rates: DataFrame,
     carrier_rates: DataFrame,
     vendor_rules: DataFrame,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Arriving calls priced like ``call_ledger`` (stream-static left join)."""
-    return call_ledger(call_stream(spark, folder), client_rates, carrier_rates, vendor_rules)
+    return call_ledger(call_stream(spark, folder, batch_bytes), client_rates, carrier_rates, vendor_rules)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -166,80 +166,58 @@ def read_hourly_vendor_cost(spark: SparkSession, table_path: str, schema: Struct
     )
 
 
-# The rows a batch writes for the customers it touched. Without a day, the
-# threshold is not reached (any more).
-ALERT_SCHEMA = StructType(
-    [
-        StructField("customer", StringType()),
-        StructField("threshold", IntegerType()),
-        StructField("alert_day", DateType()),
-        StructField("billing_at_alert", DecimalType(38, 2)),
-    ]
-)
-
 # Cumulative billing levels that raise a spend alert.
 SPEND_THRESHOLDS = (100, 1000, 10000)
 
+_DAY_REVENUE = "customer string, day date, revenue decimal(38,6)"
 
-def sum_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per customer and day of a task's calls, so that a large customer's calls stay where they were read."""
-    sums = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if sums is not None:
-            rows = pa.concat_tables([sums, rows])
-        added = rows.group_by(["customer", "day"]).aggregate([("revenue", "sum")])
-        sums = added.rename_columns({"revenue_sum": "revenue"}).select(["customer", "day", "revenue"]).cast(batch.schema)
-    if sums is not None:
-        yield from sums.to_batches()
+# The rows a batch writes for the customers it touched. Without a day, the
+# threshold is not reached (any more).
+_ALERTS = "customer string, threshold int, alert_day date, billing_at_alert decimal(38,2)"
 
 
-def _alerts_of(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, thresholds: tuple[int, ...]
-) -> Iterator[pd.DataFrame]:
-    """Add new revenue to a customer's days and say when each threshold is first reached.
+def alert_standing(day_revenue: DataFrame, thresholds: tuple[int, ...] = SPEND_THRESHOLDS) -> DataFrame:
+    """For every customer of ``day_revenue`` and every threshold, the first day on which all revenue so far reaches it.
 
-    The state is the customer's revenue per day, so it grows with calendar days, not calls.
+    ``day_revenue`` may hold several rows of one customer and day.
     """
-    days = dict(zip(*state.get, strict=True)) if state.exists else {}
-    for batch in batches:
-        for day, revenue in zip(batch["day"], batch["revenue"], strict=True):
-            if revenue is not None:
-                days[day] = days.get(day, Decimal(0)) + revenue
-    ordered = sorted(days)
-    state.update((ordered, [days[day] for day in ordered]))
-    found = dict.fromkeys(thresholds, (None, None))
-    total = Decimal(0)
-    for day in ordered:
-        total += days[day]
-        for threshold in thresholds:
-            if found[threshold][0] is None and total >= threshold:
-                found[threshold] = (day, total.quantize(Decimal("0.01"), ROUND_HALF_UP))
-    yield pd.DataFrame(
-        [(key[0], threshold, day, total) for threshold, (day, total) in found.items()], columns=ALERT_SCHEMA.names
+    days = day_revenue.groupBy("customer", "day").agg(F.sum("revenue").alias("revenue"))
+    so_far = Window.partitionBy("customer").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.withColumn("total", F.sum("revenue").over(so_far).cast("decimal(38,6)"))
+    found = [
+        F.struct(F.lit(t).alias("threshold"), F.min(F.when(F.col("total") >= F.lit(t), F.struct("day", "total"))).alias("first"))
+        for t in thresholds
+    ]
+    return totals.groupBy("customer").agg(F.array(*found).alias("found")).select("customer", F.inline("found")).select(
+        "customer",
+        "threshold",
+        F.col("first.day").alias("alert_day"),
+        rating.money(F.col("first.total")).alias("billing_at_alert"),
     )
 
 
 def stream_spend_alerts(
-    rated: DataFrame, alerts_path: str, checkpoint: str, thresholds: tuple[int, ...] = SPEND_THRESHOLDS
+    rated: DataFrame, day_revenue_path: str, alerts_path: str, checkpoint: str, thresholds: tuple[int, ...] = SPEND_THRESHOLDS
 ) -> None:
     """Emit spend alerts as calls arrive, and withdraw those that late calls undo.
 
-    Each batch updates the running state of the customers it touches and writes
-    the standing of all their thresholds; earlier calls are never read again.
+    Each batch adds its revenue per customer and day to a table, and from that
+    writes the standing of all thresholds of the customers it touched. Earlier
+    calls are never read again, and no task holds the customers in memory.
     """
     revenue = _ok(rated).select("customer", utc_date(F.col("call_start")).alias("day"), "revenue")
-    days = revenue.mapInArrow(sum_by_day, revenue.schema)
-    alerts = days.groupBy("customer").applyInPandasWithState(
-        partial(_alerts_of, thresholds=thresholds),
-        ALERT_SCHEMA,
-        "days array<date>, revenue array<decimal(38,6)>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    _run(alerts.writeStream.outputMode("update").foreachBatch(changelog_writer(alerts_path)), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        days = batch.where("day IS NOT NULL AND revenue IS NOT NULL").groupBy("customer", "day")
+        write_batch(days.agg(F.sum("revenue").cast("decimal(38,6)").alias("revenue")), batch_id, day_revenue_path)
+        so_far = read_changelog(spark, day_revenue_path, StructType.fromDDL(_DAY_REVENUE))
+        touched = so_far.where(F.col("batch_id") == F.lit(batch_id)).select("customer").distinct()
+        write_batch(alert_standing(so_far.join(touched, "customer", "left_semi"), thresholds), batch_id, alerts_path)
+
+    _run(revenue.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_spend_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """The alerts that hold: the newest standing of each (customer, threshold) that is reached."""
-    return latest_rows(spark, alerts_path, ["customer", "threshold"], ALERT_SCHEMA).where("alert_day IS NOT NULL")
+    return latest_rows(spark, alerts_path, ["customer", "threshold"], StructType.fromDDL(_ALERTS)).where("alert_day IS NOT NULL")
