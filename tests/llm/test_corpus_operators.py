@@ -192,11 +192,12 @@ def test_bpe_codec_agrees_with_tiktoken(docs, texts, empty):
     table = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=table, special_tokens={})
-    short = docs.where("length(text) < 4000 or text is null")
-    for row in bpe_codec.decoded(bpe_codec.encoded(short, ranks), ranks).collect():
+    for row in bpe_codec.decoded(bpe_codec.encoded(docs, ranks), ranks).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
         assert bytes(row.bytes) == texts[row.doc_id].encode()
     assert bpe_codec.encoded(empty, ranks).count() == 0
+    letters = "".join(random.Random(3).choices("abcdeinrst", k=100_000))  # made up: one word without end
+    assert bpe_codec.piece_ids(letters.encode(), table) == library.encode_ordinary(letters)
 
 
 def test_token_counts_agree_with_tokenizers(docs, texts, empty, monkeypatch):

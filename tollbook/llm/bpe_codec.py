@@ -1,143 +1,80 @@
-"""Byte-level BPE encoding by Spark's higher-order functions, and decoding.
+"""Byte-level BPE encoding and decoding.
 
-Blocks of documents are reduced to their distinct pieces of text first. Each
-piece is then encoded inside Spark: an ``aggregate`` folds over its bytes and
-removes, step by step, the border between the parts whose joined bytes rank lowest. The ranks
-are a literal of the plan, spread over small maps because Spark looks a key up
-by going through a map. The ids of a document are those of its pieces in a row;
-decoding joins the bytes that its ids stand for.
-
-Inside the fold a byte is held as the character of the same number, so that
-byte strings can be joined and looked up as strings.
+Each task takes the words of its documents one by one, cuts them into the pieces
+that no merge crosses, and joins the bytes of each piece, lowest rank first. Words
+come again and again, so a task remembers the ids of a bounded number of them.
+The ids of a document are those of its words in a row; decoding joins the bytes
+that its ids stand for.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.byte_bpe import CUTS, PIECES, read_ranks
 
-#: Maps that the ranks are spread over.
-RANK_MAPS = 1 << 14
-#: Characters of text after which a block of documents is closed.
-BLOCK_CHARACTERS = 1 << 25
-NO_RANK = (1 << 31) - 1
-
-
-def named(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` standing in the plan, and computed, once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def rank_lookup(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal ``array<map<string,int>>``, placed by CRC-32."""
-    maps: list[dict[str, int]] = [{} for _ in range(RANK_MAPS)]
-    for token, rank in ranks.items():
-        name = token.decode("latin-1")
-        maps[zlib.crc32(name.encode()) % RANK_MAPS][name] = rank
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
+#: Words whose ids a task remembers before it starts anew, and the longest of them.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1 << 19, 100
+#: Bytes from which the neighbours in a piece wait in a heap.
+LONG_PIECE = 100
+NO_RANK = 1 << 32
+#: Documents that a task passes on at once.
+ROWS = 500
 
 
-def piece_ids(piece: Column, rank_maps: Column) -> Column:
-    """Ids of one piece: its own rank if it has one, else the fold over its bytes.
+def piece_ids(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one piece: its own rank if it has one, else those of its parts once no two neighbours can join.
 
-    The fold's state is the borders between the parts, in order. Each is one
-    number: the rank of the token that joining its two sides would give, times
-    2**32, plus the border's place. The least is therefore the next to go, and the
-    leftmost of equals. Both ends of the piece are borders that never go.
+    Of all neighbours whose joined bytes have a rank, the lowest joins first, and the
+    leftmost of equals.
     """
-    place = F.lit((1 << 32) - 1)
-
-    def rank(start: Column, end: Column) -> Column:
-        token = F.substring(piece, start.cast("int") + 1, (end - start).cast("int"))
-        return F.get(rank_maps, (F.crc32(token.cast("binary")) % F.lit(RANK_MAPS)).cast("int"))[token]
-
-    def border(at: Column, start: Column, end: Column) -> Column:
-        """The border ``at`` between parts from ``start`` to ``end``; a NULL side is no part."""
-        return F.shiftleft(F.coalesce(rank(start, end), F.lit(NO_RANK)).cast("long"), 32).bitwiseOR(at)
-
-    def without(borders: Column, i: Column) -> Column:
-        """The borders without the one at ``i`` (from 1), its neighbours ranked anew."""
-
-        def around(places: Column) -> Column:
-            two_before, before, after, two_after = (F.get(places, F.lit(k)) for k in (0, 1, 3, 4))
-            return F.concat(
-                F.slice(borders, F.lit(1), i - 2),
-                F.array(border(before, two_before, after), border(after, before, two_after)),
-                F.slice(borders, i + 2, F.size(borders)),
-            )
-
-        return named(F.array(*[F.get(borders, i + k).bitwiseAND(place) for k in (-3, -2, -1, 0, 1)]), around)
-
-    def join_lowest(borders: Column, _: Column) -> Column:
-        return named(
-            F.array_min(borders),
-            lambda least: F.when(least >= F.lit(NO_RANK << 32), borders).otherwise(
-                named(F.array_position(borders, least).cast("int"), lambda i: without(borders, i))
-            ),
-        )
-
-    size = F.length(piece).cast("long")
-    none = F.lit(None).cast("long")
-    inner = F.transform(
-        F.sequence(F.lit(0).cast("long"), size),
-        lambda at: border(at, F.when(at > 0, at - 1).otherwise(none), F.when(at < size, at + 1).otherwise(none)),
-    )
-
-    def tokens(borders: Column) -> Column:
-        places = F.transform(borders, lambda b: b.bitwiseAND(place))
-        return named(
-            places,
-            lambda at: F.zip_with(F.slice(at, F.lit(1), F.size(at) - 1), F.slice(at, F.lit(2), F.size(at)), rank),
-        )
-
-    folded = F.aggregate(F.sequence(F.lit(2), F.length(piece)), inner, join_lowest, tokens)
-    return named(rank(F.lit(0), F.length(piece)), lambda own: F.when(own.isNotNull(), F.array(own)).otherwise(folded))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents as distinct pieces and, for each document, their numbers."""
-    doc_ids: list[int] = []
-    places: list[bytes] = []
-    numbers: dict[str, int] = {}
-    words: dict[str, bytes] = {}
-    size = 0
-
-    def word(text: str) -> bytes:
-        found = words.get(text)
-        if found is None:
-            pieces = [numbers.setdefault(p, len(numbers)) for p in PIECES.findall(text)]
-            found = words[text] = np.array(pieces, dtype="<i4").tobytes()
-        return found
-
-    def block() -> pa.RecordBatch:
-        columns = [
-            pa.array([doc_ids], pa.list_(pa.int64())),
-            pa.array([places], pa.list_(pa.binary())),
-            pa.array([[p.encode().decode("latin-1") for p in numbers]], pa.list_(pa.string())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_ids", "places", "pieces"])
-
-    for batch in batches:
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            first, *rest = CUTS.split(text or "")
-            doc_ids.append(doc_id)
-            places.append(b"".join([word(first), *[word(" " + part) for part in rest]]))
-            size += len(text or "")
-            if size >= BLOCK_CHARACTERS:
-                yield block()
-                doc_ids, places, size = [], [], 0
-                numbers.clear()
-                words.clear()
-    if doc_ids:
-        yield block()
+    if piece in ranks:
+        return [ranks[piece]]
+    if len(piece) >= LONG_PIECE:
+        return long_piece_ids(piece, ranks)
+    parts = [piece[at : at + 1] for at in range(len(piece))]
+    pairs = [ranks.get(piece[at : at + 2], NO_RANK) for at in range(len(piece) - 1)]
+    while pairs and (lowest := min(pairs)) < NO_RANK:
+        at = pairs.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], NO_RANK)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], NO_RANK)
+    return [ranks[part] for part in parts]
+
+
+def long_piece_ids(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with the neighbours in a heap, so that time grows little faster than the piece."""
+    size = len(piece)
+    ends = list(range(1, size + 1))  # of the part that starts at each place; 0 once it has joined the one before
+    before = list(range(-1, size))  # where the part before starts
+    waiting = [(ranks[piece[at : at + 2]], at) for at in range(size - 1) if piece[at : at + 2] in ranks]
+    heapify(waiting)
+    while waiting:
+        rank, at = heappop(waiting)
+        middle = ends[at]
+        if not 0 < middle < size or ranks.get(piece[at : ends[middle]]) != rank:
+            continue  # one of the two has joined another part meanwhile
+        end = ends[at] = ends[middle]
+        ends[middle] = 0
+        before[end] = at
+        for start, stop in ((before[at], end), (at, ends[end] if end < size else 0)):
+            if start >= 0 and (joined := ranks.get(piece[start:stop])) is not None:
+                heappush(waiting, (joined, start))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at : ends[at]]])
+        at = ends[at]
+    return ids
 
 
 def encoded(docs: DataFrame, ranks_text: str) -> DataFrame:
@@ -147,32 +84,30 @@ def encoded(docs: DataFrame, ranks_text: str) -> DataFrame:
     text are ordinary text. NULL and empty texts have no ids.
     """
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc_ids, places, pieces = (column[row].values for column in batch.columns)
-                ends = pieces.offsets.to_numpy()
-                ids = pieces.values.to_numpy().astype("<u4").tobytes()
-                raw = [ids[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-                for at in range(0, len(doc_ids), 1_000):
-                    texts = [
-                        b"".join(map(raw.__getitem__, np.frombuffer(p, "<i4").tolist()))
-                        for p in places.slice(at, 1_000).to_pylist()
-                    ]
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids.slice(at, 1_000), pa.array(texts, pa.binary())], names=["doc_id", "ids"]
-                    )
-
-    ids = named(
-        rank_lookup(read_ranks(ranks_text)),
-        lambda rank_maps: F.transform("pieces", lambda piece: piece_ids(piece, rank_maps)),
-    )
-    return (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_blocks, "doc_ids array<long>, places array<binary>, pieces array<string>")
-        .select("doc_ids", "places", ids.alias("ids"))
-        .mapInArrow(assemble, "doc_id long, ids binary")
-    )
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = read_ranks(ranks_text)
+        words: dict[str, bytes] = {}
+
+        def word(text: str) -> bytes:
+            found = words.get(text)
+            if found is None:
+                ids = [i for piece in PIECES.findall(text) for i in piece_ids(piece.encode(), ranks)]
+                found = struct.pack(f"<{len(ids)}I", *ids)
+                if len(text) <= REMEMBERED_LENGTH:
+                    if len(words) >= REMEMBERED_WORDS:
+                        words.clear()
+                    words[text] = found
+            return found
+
+        def document(text: str | None) -> bytes:
+            first, *rest = CUTS.split(text or "")
+            return b"".join([word(first), *[word(" " + part) for part in rest]])
+
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+            found = pa.array([document(text.as_py()) for text in rows.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column(0), found], names=["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
 
 
 def decoded(ids: DataFrame, ranks_text: str) -> DataFrame:
@@ -183,10 +118,8 @@ def decoded(ids: DataFrame, ranks_text: str) -> DataFrame:
         pieces = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             pieces[rank] = token
-        for batch in batches:
-            texts = [
-                b"".join(map(pieces.__getitem__, np.frombuffer(raw, "<u4").tolist())) for raw in batch.column(1).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"])
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+            texts = [b"".join(map(pieces.__getitem__, np.frombuffer(raw, "<u4").tolist())) for raw in rows.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"])
 
     return ids.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, bytes binary")
