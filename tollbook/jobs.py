@@ -214,7 +214,7 @@ def call_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     path = job_dir(spark, "call_ledger", source_dir)
     ledger = i.ledger()
-    ledger_plan.write_ledger(ledger, path)
+    ledger_plan.write_ledger(ledger, path, [m.period for m in i.months])
     # With the schema given, an empty quarter (no partitions written) reads back as empty.
     return spark.read.schema(ledger.schema).parquet(path).select(*ledger_plan.LEDGER_COLUMNS)
 

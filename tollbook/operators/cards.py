@@ -78,7 +78,7 @@ def account_terms(
     client_rates: DataFrame, carrier_rates: DataFrame, vendor_rules: DataFrame
 ) -> DataFrame:
     """The per-account dimension the ledger joins: both cards plus the rule."""
-    terms = client_terms(client_rates).join(carrier_terms(carrier_rates), "account_id", "full_outer")
+    terms = client_terms(client_rates).join(carrier_terms(carrier_rates).hint("shuffle_hash"), "account_id", "full_outer")
     return with_status(terms, vendor_rules)
 
 

@@ -7,10 +7,10 @@ row can never multiply a call; instead the call gets the status
 ``ambiguous_rate`` and no price. Revenue and cost are exact (unrounded) and
 only set on ``ok`` calls, which is what every ledger analysis sums.
 
-The join is an equi-join on ``account_id``. The dimension has one row per
-account and is broadcast by the planner when its statistics say it is small;
-otherwise it is a sort-merge join in which adaptive execution splits the
-partition of a hot account.
+The join is an equi-join on ``account_id`` in which each task holds its part of
+the dimension, one row per account, and lets the calls pass by. Calls are never
+sorted for it, so the calls of a hot account take no memory, and adaptive
+execution can still split their partition.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def priced_calls(
     one call. Other columns are kept.
     """
     terms = cards.account_terms(client_rates, carrier_rates, vendor_rules)
-    return with_prices(calls.join(terms, "account_id", "left"))
+    return with_prices(calls.join(terms.hint("shuffle_hash"), "account_id", "left"))
 
 
 def with_prices(joined: DataFrame) -> DataFrame:
@@ -122,14 +122,14 @@ def ok_calls(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == F.lit(cards.STATUS_OK))
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Write the ledger partitioned by period, replacing any earlier copy."""
-    (
-        ledger.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("period")
-        .parquet(path)
-    )
+def write_ledger(ledger: DataFrame, path: str, periods: list[str]) -> None:
+    """Write the ledger partitioned by period, replacing any earlier copy; ``periods`` are all that it holds.
+
+    Each period is written by itself: a single write would have every task sort its calls by period first.
+    """
+    ledger.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period").parquet(path)
+    for period in periods:
+        replace_period(ledger.where(F.col("period") == F.lit(period)), path, period)
 
 
 def replace_period(rows: DataFrame, path: str, period: str) -> None:
