@@ -260,7 +260,8 @@ def quarter_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     i = Inputs(spark, source_dir)
     release = releases.new_release(spark, job_dir(spark, "quarter_close", source_dir))
-    return quarter.close_quarter(release, price_changes.dated_ledger(i.staged(), *i.dated_terms()), i.invoices())
+    ledger = price_changes.dated_ledger(i.staged(), *i.dated_terms())
+    return quarter.close_quarter(release, ledger, i.invoices(), [m.period for m in i.months])
 
 
 # ---------------------------------------------------- carriers and clients

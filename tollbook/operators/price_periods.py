@@ -27,7 +27,7 @@ def price_periods(client_history: DataFrame, carrier_history: DataFrame, vendor_
     """
     client = client_terms(client_history.where("effective_from IS NOT NULL"), _CHANGE)
     carrier = carrier_terms(carrier_history.where("effective_from IS NOT NULL"), _CHANGE)
-    changes = client.join(carrier, list(_CHANGE), "full_outer")
+    changes = client.join(carrier.hint("shuffle_hash"), list(_CHANGE), "full_outer")
     by_day = Window.partitionBy("account_id").orderBy("effective_from")
 
     def latest(side: DataFrame, rows: str, start: str) -> F.Column:
@@ -45,8 +45,11 @@ def price_periods(client_history: DataFrame, carrier_history: DataFrame, vendor_
 
 
 def join_price_periods(calls: DataFrame, periods: DataFrame, day: F.Column) -> DataFrame:
-    """``calls`` with the terms in force on ``day``; NULLs where the account has none yet."""
-    calls, periods = calls.withColumn("call_day", day).alias("calls"), periods.alias("periods")
+    """``calls`` with the terms in force on ``day``; NULLs where the account has none yet.
+
+    Tasks hold the periods and let the calls pass by unsorted.
+    """
+    calls, periods = calls.withColumn("call_day", day).alias("calls"), periods.alias("periods").hint("shuffle_hash")
     in_force = (
         (F.col("calls.account_id") == F.col("periods.account_id"))
         & (F.col("call_day") >= F.col("valid_from"))

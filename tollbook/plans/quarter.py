@@ -16,15 +16,15 @@ from tollbook.sources.releases import Release
 MARGIN_DIMS = ["customer", "country", "vendor", "number_type"]
 
 
-def close_quarter(release: Release, ledger: DataFrame, invoices: DataFrame) -> DataFrame:
+def close_quarter(release: Release, ledger: DataFrame, invoices: DataFrame, periods: list[str]) -> DataFrame:
     """Write and publish the quarter's tables; returns its control totals.
 
-    ``priced_calls`` is the ledger by period. The other tables follow from the
+    ``priced_calls`` is the ledger by period, and ``periods`` are all that it holds. The other tables follow from the
     billable calls' sums, which are small and written once: ``client_invoices`` per
     customer and call month, ``carrier_check`` per vendor and call month beside the
     carriers' own invoices, and ``margins`` per ``MARGIN_DIMS``.
     """
-    ledger = release.write("priced_calls", ledger, partition_by=("period",))
+    ledger = release.write("priced_calls", ledger, periods)
     by_month = ok_calls(ledger).groupBy(*MARGIN_DIMS, utc_month(F.col("call_start")).alias("call_month"))
     sums = release.write("billable_sums", by_month.agg(F.count(F.lit(1)).alias("calls"), *_sums("billed_seconds", "revenue", "cost")))
 

@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.plans.ledger import write_ledger
+
 _LOG = "release long, folder string, published_at timestamp"
 
 
@@ -39,10 +41,13 @@ class Release:
     root: str
     folder: str
 
-    def write(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``rows`` as ``table`` of this release; returns the table read back."""
+    def write(self, table: str, rows: DataFrame, periods: list[str] | None = None) -> DataFrame:
+        """Write ``rows`` as ``table`` of this release, by period if all its ``periods`` are given; returns the table read back."""
         path = posixpath.join(self.folder, table)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        if periods is None:
+            rows.write.parquet(path)
+        else:
+            write_ledger(rows, path, periods)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def publish(self) -> None:
