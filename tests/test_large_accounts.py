@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tollbook import jobs
+from tollbook.plans.summaries import call_summary
 
 
 @pytest.mark.parametrize(
@@ -21,3 +22,8 @@ def test_calls_are_not_sorted_by_account(spark, data_root, job, capsys):
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_calls_of_one_month_are_not_sorted_by_account(spark, data_root, capsys):
+    call_summary(jobs._rate_month(jobs.Inputs(spark, f"{data_root}/sf0.001"), "Jan")).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
