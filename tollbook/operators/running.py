@@ -30,6 +30,6 @@ def running_sums(
     )
     so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = df.select("*", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(name) for name, c in sums.items()])
-    return within.join(starts, parts).withColumns({n: F.col(n) + F.col(f"{n}_before") for n in sums}).drop(
+    return within.join(starts.hint("shuffle_hash"), parts).withColumns({n: F.col(n) + F.col(f"{n}_before") for n in sums}).drop(
         *[f"{name}_before" for name in sums]
     )
