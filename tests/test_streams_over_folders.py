@@ -52,3 +52,16 @@ def test_spend_alerts_do_not_depend_on_the_batches(spark, data_root, tmp_path, m
     monkeypatch.setattr(stream_jobs, "call_stream", lambda spark, folder, _: call_stream(spark, folder, 1))
     assert one_batch == sorted(map(str, jobs.spend_threshold_alerts(spark, str(tmp_path)).collect()))
     assert len(glob.glob(job_dir(spark, "spend_threshold_alerts", str(tmp_path)) + "/checkpoint/commits/[0-9]*")) == 3
+
+
+@pytest.mark.parametrize("job", ["streaming_client_spend"])
+def test_totals_add_up_over_batches_without_state(spark, data_root, tmp_path, monkeypatch, job):
+    one_batch = sorted(map(str, getattr(jobs, job)(spark, f"{data_root}/sf0.001").collect()))
+    for table in TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    call_stream = stream_jobs.call_stream
+    monkeypatch.setattr(stream_jobs, "call_stream", lambda spark, folder, _: call_stream(spark, folder, 1))
+    assert one_batch == sorted(map(str, getattr(jobs, job)(spark, str(tmp_path)).collect()))
+    checkpoint = job_dir(spark, job, str(tmp_path)) + "/checkpoint"
+    assert len(glob.glob(f"{checkpoint}/commits/[0-9]*")) == 3
+    assert not os.path.exists(f"{checkpoint}/state")

@@ -6,12 +6,12 @@ them. Each batch reads the rate cards again, so a batch takes as many of the
 waiting files as ``BATCH_BYTES`` allows, however small the part files are. Progress lives in a checkpoint folder under
 the session's shared ``spark.checkpoint.dir``; a stopped query restarted
 with the same folders resumes where it stopped, and the sinks are
-exactly-once (the file sink's commit log, or batch-id partitions for
-``foreachBatch``).
+exactly-once (each batch has its own partition, which a repeated batch
+replaces).
 
-No watermark is set: late calls must still count in their own day or hour, and
-the state of these aggregations is bounded by calendar hours or days times
-vendors, countries or customers, not by calls.
+Running totals are tables too: each batch adds its own sums, and readers add up
+the batches. So late calls count in their own day or hour, however late, and no
+task holds totals in memory between batches.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from tollbook.operators import cards
 from tollbook.plans.ledger import LEDGER_COLUMNS, call_ledger
 from tollbook.sources import schemas
 from tollbook.sources.tables import BillingFolder
-from tollbook.streaming.sinks import changelog_writer, latest_rows, read_changelog, write_batch
+from tollbook.streaming.sinks import latest_rows, read_changelog, write_batch
 
 
 #: Size of the files that one batch takes; a larger file is a batch of its own.
-BATCH_BYTES = 512 << 20
+BATCH_BYTES = 2 << 30
 
 
 def call_stream(spark: SparkSession, folder: BillingFolder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -92,19 +92,26 @@ def _ok(rated: DataFrame) -> DataFrame:
     return rated.where(F.col("status") == F.lit(cards.STATUS_OK))
 
 
+def _stream_sums(rows: DataFrame, keys: list[str], sums: list[F.Column], table_path: str, checkpoint: str) -> StructType:
+    """Add the ``sums`` of each batch per ``keys`` to a table; returns their schema."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*keys).agg(*sums), batch_id, table_path)
+
+    _run(rows.writeStream.foreachBatch(write), checkpoint)
+    return rows.groupBy(*keys).agg(*sums).schema
+
+
 def stream_daily_margin(rated: DataFrame, table_path: str, checkpoint: str) -> StructType:
     """Running billing and cost per UTC call day and client country."""
-    ok = _ok(rated)
-    sums = ok.groupBy(utc_date(F.col("call_start")).alias("day"), "country").agg(
-        F.count(F.lit(1)).alias("calls"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost")
-    )
-    writer = sums.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path))
-    _run(writer, checkpoint)
-    return sums.schema
+    rows = _ok(rated).select(utc_date(F.col("call_start")).alias("day"), "country", "revenue", "cost")
+    sums = [F.count(F.lit(1)).alias("calls"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost")]
+    return _stream_sums(rows, ["day", "country"], sums, table_path, checkpoint)
 
 
 def read_daily_margin(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    sums = latest_rows(spark, table_path, ["day", "country"], schema)
+    batches = read_changelog(spark, table_path, schema)
+    sums = batches.groupBy("day", "country").agg(*[F.sum(c).alias(c) for c in ("calls", "revenue", "cost")])
     billing = rating.money(F.col("revenue"))
     cost = rating.money(F.col("cost"))
     return sums.select(
@@ -119,19 +126,20 @@ def read_daily_margin(spark: SparkSession, table_path: str, schema: StructType |
 
 def stream_client_spend(rated: DataFrame, table_path: str, checkpoint: str) -> StructType:
     """Running calls, billing, cost and latest call per customer."""
-    sums = _ok(rated).groupBy("customer").agg(
+    sums = [
         F.count(F.lit(1)).alias("calls"),
         F.sum("revenue").alias("revenue"),
         F.sum("cost").alias("cost"),
         F.max("call_start").alias("last_call_start"),
-    )
-    writer = sums.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path))
-    _run(writer, checkpoint)
-    return sums.schema
+    ]
+    rows = _ok(rated).select("customer", "revenue", "cost", "call_start")
+    return _stream_sums(rows, ["customer"], sums, table_path, checkpoint)
 
 
 def read_client_spend(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    sums = latest_rows(spark, table_path, ["customer"], schema)
+    sums = read_changelog(spark, table_path, schema).groupBy("customer").agg(
+        *[F.sum(c).alias(c) for c in ("calls", "revenue", "cost")], F.max("last_call_start").alias("last_call_start")
+    )
     return sums.select(
         "customer",
         F.col("calls").cast("long"),
@@ -143,19 +151,14 @@ def read_client_spend(spark: SparkSession, table_path: str, schema: StructType |
 
 def stream_hourly_vendor_cost(rated: DataFrame, table_path: str, checkpoint: str) -> StructType:
     """Running carrier cost per vendor and UTC call-start hour."""
-    ok = _ok(rated)
-    sums = ok.groupBy("vendor", utc_hour_start(F.col("call_start")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.sum("billed_seconds").alias("billed_seconds"),
-        F.sum("cost").alias("cost"),
-    )
-    writer = sums.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path))
-    _run(writer, checkpoint)
-    return sums.schema
+    rows = _ok(rated).select("vendor", utc_hour_start(F.col("call_start")).alias("window_start"), "billed_seconds", "cost")
+    sums = [F.count(F.lit(1)).alias("calls"), F.sum("billed_seconds").alias("billed_seconds"), F.sum("cost").alias("cost")]
+    return _stream_sums(rows, ["vendor", "window_start"], sums, table_path, checkpoint)
 
 
 def read_hourly_vendor_cost(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    sums = latest_rows(spark, table_path, ["vendor", "window_start"], schema)
+    batches = read_changelog(spark, table_path, schema)
+    sums = batches.groupBy("vendor", "window_start").agg(*[F.sum(c).alias(c) for c in ("calls", "billed_seconds", "cost")])
     return sums.select(
         "vendor",
         "window_start",

@@ -1,19 +1,17 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
 Structured Streaming may re-run a micro-batch after a failure, with the same
-batch id and the same rows. Every sink here writes a batch into its own
-``batch_id=<n>`` partition with dynamic partition overwrite, so a re-run
-replaces its earlier attempt instead of adding to it.
+batch id and the same rows. ``write_batch`` writes a batch into its own
+``batch_id=<n>`` partition, so a re-run replaces its earlier attempt instead of
+adding to it.
 
-``changelog_writer`` stores the rows an update-mode aggregation emits;
-``latest_rows`` reads the current table back as the newest row per key,
-which is how a keyed upsert table is read without a transactional format.
+``read_changelog`` reads all batches, for rows that add up; ``latest_rows`` reads
+the newest row per key, which is how a keyed upsert table is read without a
+transactional format.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -21,22 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch as partition ``batch_id``, replacing a re-run."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's updated rows."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path)
-
-    return write
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_changelog(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
