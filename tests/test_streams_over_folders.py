@@ -54,7 +54,7 @@ def test_spend_alerts_do_not_depend_on_the_batches(spark, data_root, tmp_path, m
     assert len(glob.glob(job_dir(spark, "spend_threshold_alerts", str(tmp_path)) + "/checkpoint/commits/[0-9]*")) == 3
 
 
-@pytest.mark.parametrize("job", ["streaming_client_spend", "streaming_daily_margin"])
+@pytest.mark.parametrize("job", ["streaming_client_spend", "streaming_daily_margin", "streaming_hourly_vendor_cost"])
 def test_totals_add_up_over_batches_without_state(spark, data_root, tmp_path, monkeypatch, job):
     one_batch = sorted(map(str, getattr(jobs, job)(spark, f"{data_root}/sf0.001").collect()))
     for table in TABLES:
