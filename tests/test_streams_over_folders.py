@@ -65,3 +65,11 @@ def test_totals_add_up_over_batches_without_state(spark, data_root, tmp_path, mo
     checkpoint = job_dir(spark, job, str(tmp_path)) + "/checkpoint"
     assert len(glob.glob(f"{checkpoint}/commits/[0-9]*")) == 3
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_streamed_ledger_is_not_sorted_by_period(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    jobs.streaming_call_rating(spark, source)
+    ledger = job_dir(spark, "streaming_call_rating", source) + "/ledger"
+    assert glob.glob(f"{ledger}/*/*.parquet")
+    assert not glob.glob(f"{ledger}/**/period=*", recursive=True)

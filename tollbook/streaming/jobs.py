@@ -17,6 +17,7 @@ task holds totals in memory between batches.
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,15 +78,11 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_ledger(rated: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Append rated calls to the ledger table (file sink, exactly once)."""
-    writer = (
-        rated.select(*LEDGER_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("period")
-        .option("path", table_path)
-    )
-    _run(writer, checkpoint)
+    """Append rated calls to the ledger table, exactly once.
+
+    Batches are not split by period: every task would have to sort its calls for that.
+    """
+    _run(rated.select(*LEDGER_COLUMNS).writeStream.foreachBatch(partial(write_batch, path=table_path)), checkpoint)
 
 
 def _ok(rated: DataFrame) -> DataFrame:
