@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tollbook import jobs
+from tollbook.plans import statements
 from tollbook.plans.summaries import call_summary
 
 
@@ -27,3 +28,11 @@ def test_calls_are_not_sorted_by_account(spark, data_root, job, capsys):
 def test_calls_of_one_month_are_not_sorted_by_account(spark, data_root, capsys):
     call_summary(jobs._rate_month(jobs.Inputs(spark, f"{data_root}/sf0.001"), "Jan")).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_only_long_statements_are_cut_into_hours(spark, data_root):
+    inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
+    by_length = [
+        sorted(map(str, statements.client_statements(inputs.staged(), inputs.ledger, n).collect())) for n in (0, 20, 10**6)
+    ]
+    assert by_length[0] == by_length[1] == by_length[2]

@@ -286,7 +286,8 @@ def vendor_peak_channels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def client_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every billed call on a numbered line of its customer's monthly statement, with the running balance."""
-    return statements.client_statements(Inputs(spark, source_dir).ledger())
+    i = Inputs(spark, source_dir)
+    return statements.client_statements(i.staged(), i.ledger)
 
 
 # --------------------------------------------------------- ledger analyses

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sums_so_far(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, str]) -> DataFrame:
+    """``df`` with running sums within ``keys``, each group sorted in one task; ``sums`` as for ``running_sums``."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select("*", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(name) for name, c in sums.items()])
+
+
 def running_sums(
     df: DataFrame, keys: list[str], segment: str, order: list[str], sums: dict[str, str]
 ) -> DataFrame:
@@ -28,8 +34,7 @@ def running_sums(
         .agg(*[F.sum(column).alias(name) for name, column in sums.items()])
         .select(*parts, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in sums])
     )
-    so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = df.select("*", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(name) for name, c in sums.items()])
+    within = sums_so_far(df, parts, order, sums)
     return within.join(starts.hint("shuffle_hash"), parts).withColumns({n: F.col(n) + F.col(f"{n}_before") for n in sums}).drop(
         *[f"{name}_before" for name in sums]
     )
