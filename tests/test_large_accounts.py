@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tollbook import jobs
-from tollbook.plans import statements
+from tollbook.plans import reports, statements
 from tollbook.plans.summaries import call_summary
 
 
@@ -30,6 +30,13 @@ def test_calls_of_one_month_are_not_sorted_by_account(spark, data_root, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_margin_reports_of_a_run_share_their_subtotals(spark, data_root, tmp_path):
+    inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
+    built = inputs.legacy_reports(inputs.call_groups(f"{tmp_path}/groups"), str(tmp_path))
+    for name in ("margin_by_country", "cost_by_vendor", "margin_by_vendor", "margin_by_country_vendor_client"):
+        assert not [path for path in built[name].inputFiles() if "/groups/" in path]
+
+
 def test_only_long_statements_are_cut_into_hours(spark, data_root):
     inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
     by_length = [

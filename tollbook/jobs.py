@@ -91,20 +91,27 @@ class Inputs:
 
     def call_groups(self, path: str, staged: DataFrame | None = None) -> DataFrame:
         """The call groups of ``staged`` calls (default: all), written to ``path`` for several reports to read."""
-        groups = reports.call_groups(self.staged() if staged is None else staged)
-        groups.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(groups.schema).parquet(path)
+        return self._kept(reports.call_groups(self.staged() if staged is None else staged), path)
 
-    def legacy_reports(self, staged: DataFrame) -> dict[str, DataFrame]:
-        """The six legacy reports of ``staged`` calls or their groups, in print order."""
+    def _kept(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def legacy_reports(self, staged: DataFrame, base: str) -> dict[str, DataFrame]:
+        """The six legacy reports of ``staged`` calls or their groups, in print order.
+
+        The subtotals that they share are written once, under ``base``.
+        """
         client, carrier = self.client_rates(), self.carrier_rates()
+        billing, costs = reports.subtotals(staged, client, carrier)
+        shared = reports.Subtotals(self._kept(billing, f"{base}/account_billing"), self._kept(costs, f"{base}/customer_costs"))
         return {
             "billing_by_client": reports.billing_by_client(staged, client),
-            "margin_by_country": reports.margin_by_country(staged, client, carrier),
-            "cost_by_vendor": reports.cost_by_vendor(staged, carrier),
-            "margin_by_vendor": reports.margin_by_vendor(staged, client, carrier),
+            "margin_by_country": reports.margin_by_country(staged, client, carrier, shared=shared),
+            "cost_by_vendor": reports.cost_by_vendor(staged, carrier, shared),
+            "margin_by_vendor": reports.margin_by_vendor(staged, client, carrier, shared=shared),
             "margin_by_number_type": reports.margin_by_number_type(staged, client, carrier),
-            "margin_by_country_vendor_client": reports.margin_by_country_vendor_client(staged, client, carrier),
+            "margin_by_country_vendor_client": reports.margin_by_country_vendor_client(staged, client, carrier, shared),
         }
 
     def account_traffic(self) -> DataFrame:
@@ -120,7 +127,7 @@ def stage_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the monthly files into the staged call table and write it."""
     inputs = Inputs(spark, source_dir)
     path = job_dir(spark, "staged_calls", source_dir)
-    staging.write_staged(inputs.raw_calls(), path)
+    staging.write_staged(inputs.raw_calls(), path, [m.period for m in inputs.months])
     return staging.read_staged_table(spark, path)
 
 
@@ -609,7 +616,7 @@ def report_book(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six legacy reports in print order, every line numbered, written ready to hand out."""
     base = job_dir(spark, "report_book", source_dir)
     i = Inputs(spark, source_dir)
-    built = i.legacy_reports(i.call_groups(f"{base}/call_groups"))
+    built = i.legacy_reports(i.call_groups(f"{base}/call_groups"), base)
     return book.write_in_order(book.book_lines(built), f"{base}/sorted", f"{base}/book")
 
 
@@ -619,11 +626,11 @@ def monthly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     base = job_dir(spark, "monthly_report_run", source_dir)
     staged_path = f"{base}/staged_calls"
-    staging.write_staged(i.raw_calls(), staged_path)
+    staging.write_staged(i.raw_calls(), staged_path, [m.period for m in i.months])
     staged = staging.read_staged_table(spark, staged_path)
     groups = i.call_groups(f"{base}/call_groups", staged)
     counts = []
-    for name, report in i.legacy_reports(groups).items():
+    for name, report in i.legacy_reports(groups, base).items():
         path = f"{base}/{name}"
         report.write.mode("overwrite").parquet(path)
         counts.append(

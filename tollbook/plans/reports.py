@@ -24,12 +24,14 @@ pre-aggregated to the columns the report groups by: client charges are
 linear in the minutes, and carrier groups are keyed by the duration anyway, so
 the calls of a hot account collapse to a few rows before any shuffle. Several
 reports of the same calls can share that step: wherever a function takes staged
-calls it also takes their ``call_groups``.
+calls it also takes their ``call_groups``. The margin reports can share their
+``subtotals`` too.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,28 +107,30 @@ def vendor_cost_groups(
     """C: rounded carrier cost per the eight legacy keys (plus number type).
 
     Billed seconds follow the rules the legacy reports hard-code by vendor
-    name; other vendors and NULL durations cost NULL.
+    name; other vendors and NULL durations cost NULL. Repeated card rows are
+    counted before the join, so each pair of a call group and a distinct card
+    row is a cost group, and the call groups need not be grouped again.
     """
     partials = staged if "calls" in staged.columns else call_groups(staged)
-    card = carrier_rates.withColumnRenamed("country", "carrier_country")
-    joined = partials.join(card, "account_id")
-    billed = rating.rule_billed_seconds(F.col("vendor"), F.col("duration_seconds"))
-    rate = rating.rate_for_origin(F.col("called_from"), F.col("mobile_rate"), F.col("landline_rate"))
-    charge = F.col("calls") * billed * rate
     keys = _C_KEYS + (["number_type"] if by_number_type else [])
-    grouped = joined.groupBy(*keys).agg(
-        F.sum(charge).alias("exact_cost"), F.sum("calls").cast("long").alias("calls")
+    card = carrier_rates.withColumnRenamed("country", "carrier_country").groupBy(
+        "account_id", *[k for k in keys if k not in GROUP_KEYS]
     )
-    out = [*keys, rating.money(F.col("exact_cost")).alias("vendor_cost"), "calls"]
+    joined = partials.join(card.agg(F.count(F.lit(1)).alias("card_rows")).hint("shuffle_hash"), "account_id")
+    billed = rating.rule_billed_seconds(F.col("vendor"), F.col("duration_seconds"))
+    rate = rating.rate_for_origin(F.col("called_from"), F.col("mobile_rate"), F.col("landline_rate"))
+    calls = F.col("calls") * F.col("card_rows")
+    cost = rating.exact(calls * billed * rate)
+    out = [*keys, rating.money(cost).alias("vendor_cost"), calls.alias("calls")]
     if with_exact:
-        out.append(rating.exact(F.col("exact_cost")).alias("exact_cost"))
-    return grouped.select(*out)
+        out.append(cost.alias("exact_cost"))
+    return joined.select(*out)
 
 
-def cost_by_vendor(staged: DataFrame, carrier_rates: DataFrame) -> DataFrame:
+def cost_by_vendor(staged: DataFrame, carrier_rates: DataFrame, shared: Subtotals | None = None) -> DataFrame:
     """Carrier cost per vendor: the rounded cost groups summed and rounded."""
-    groups = vendor_cost_groups(staged, carrier_rates)
-    return groups.groupBy("vendor").agg(rating.money(F.sum("vendor_cost")).alias("total_cost"))
+    costs = shared.costs if shared else _cost_side(vendor_cost_groups(staged, carrier_rates), ["vendor"])
+    return costs.groupBy("vendor").agg(rating.money(F.sum("s_cost")).alias("total_cost"))
 
 
 # ------------------------------------------------------------- pairing (fan-out)
@@ -144,6 +148,22 @@ def _cost_side(c_rows: DataFrame, dims: list[str]) -> DataFrame:
     )
 
 
+class Subtotals(NamedTuple):
+    """What the margin reports of the same calls have in common."""
+
+    billing: DataFrame  # B
+    costs: DataFrame  # sum and number of the C rows per customer and vendor
+
+
+def subtotals(staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame) -> Subtotals:
+    costs = _cost_side(vendor_cost_groups(staged, carrier_rates), ["vendor"])
+    return Subtotals(account_billing(staged, client_rates), costs)
+
+
+def _customer_costs(costs: DataFrame) -> DataFrame:
+    return costs.groupBy("customer").agg(F.sum("s_cost").alias("s_cost"), F.sum("n_cost").alias("n_cost"))
+
+
 def paired_totals(b_side: DataFrame, c_side: DataFrame, dims: list[str]) -> DataFrame:
     """Sums over all (B row, C row) pairs of a customer, grouped by ``dims``,
     without building the pairs: billing = sum(S_B * n_C), cost = sum(S_C * n_B)."""
@@ -174,29 +194,37 @@ def _raise_on_zero_billing(report: DataFrame) -> DataFrame:
 
 
 def margin_by_country(
-    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, on_zero: str = "null"
+    staged: DataFrame,
+    client_rates: DataFrame,
+    carrier_rates: DataFrame,
+    on_zero: str = "null",
+    shared: Subtotals | None = None,
 ) -> DataFrame:
     """Margin by the client card's country, with the customer-level overcount.
 
     ``on_zero``: 'null' gives a NULL margin for zero billing, 'zero' gives 0,
     'error' fails the job like the unguarded legacy report.
     """
-    b = _billing_side(account_billing(staged, client_rates), ["country"])
-    c = _cost_side(vendor_cost_groups(staged, carrier_rates), [])
+    billing, costs = shared or subtotals(staged, client_rates, carrier_rates)
+    b = _billing_side(billing, ["country"])
+    c = _customer_costs(costs)
     out = _report(paired_totals(b, c, ["country"]), ["country"], on_zero == "zero")
     return _raise_on_zero_billing(out) if on_zero == "error" else out
 
 
 def margin_by_vendor(
-    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, on_zero: str = "null"
+    staged: DataFrame,
+    client_rates: DataFrame,
+    carrier_rates: DataFrame,
+    on_zero: str = "null",
+    shared: Subtotals | None = None,
 ) -> DataFrame:
     """Margin by the vendor of the *billing* account's carrier rows, so a
     vendor is charged with the customer's calls on other vendors."""
-    b_rows = account_billing(staged, client_rates).join(
-        carrier_rates.select("account_id", "vendor"), "account_id"
-    )
+    billing, costs = shared or subtotals(staged, client_rates, carrier_rates)
+    b_rows = billing.join(carrier_rates.select("account_id", "vendor"), "account_id")
     b = _billing_side(b_rows, ["vendor"])
-    c = _cost_side(vendor_cost_groups(staged, carrier_rates), [])
+    c = _customer_costs(costs)
     out = _report(paired_totals(b, c, ["vendor"]), ["vendor"], on_zero == "zero")
     return _raise_on_zero_billing(out) if on_zero == "error" else out
 
@@ -211,19 +239,19 @@ def margin_by_number_type(
 
 
 def margin_by_country_vendor_client(
-    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame
+    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, shared: Subtotals | None = None
 ) -> DataFrame:
     """Margin by the billing account's client country, carrier vendor and
     customer, each card joined again on the billing row's account."""
+    billing, costs = shared or subtotals(staged, client_rates, carrier_rates)
     b_rows = (
-        account_billing(staged, client_rates)
-        .drop("country")
+        billing.drop("country")
         .join(client_rates.select("account_id", "country"), "account_id")
         .join(carrier_rates.select("account_id", "vendor"), "account_id")
     )
     dims = ["country", "vendor"]
     b = _billing_side(b_rows, dims)
-    c = _cost_side(vendor_cost_groups(staged, carrier_rates), [])
+    c = _customer_costs(costs)
     totals = paired_totals(b, c, [*dims, "customer"])
     return _report(totals, [*dims, "customer"], zero_guard=True)
 

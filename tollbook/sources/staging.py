@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.plans.ledger import write_ledger
 from tollbook.sources import schemas
 from tollbook.sources.tables import BillingFolder, read_months
 
@@ -30,19 +31,13 @@ def read_staged(spark: SparkSession, folder: BillingFolder) -> DataFrame:
     return staged_calls(read_months(spark, folder))
 
 
-def write_staged(calls: DataFrame, path: str) -> None:
-    """Write the staged table, partitioned by period, replacing any earlier copy.
+def write_staged(calls: DataFrame, path: str, periods: list[str]) -> None:
+    """Write the staged table, partitioned by period, replacing any earlier copy; ``periods`` are all that it holds.
 
     The write replaces the whole table, so running it again, or again after a
     stop part way, leaves exactly the same rows.
     """
-    (
-        staged_calls(calls)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("period")
-        .parquet(path)
-    )
+    write_ledger(staged_calls(calls), path, periods)
 
 
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
