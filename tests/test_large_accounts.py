@@ -30,6 +30,13 @@ def test_calls_of_one_month_are_not_sorted_by_account(spark, data_root, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_call_groups_are_not_grouped_again_for_their_cost(spark, data_root, tmp_path, capsys):
+    inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
+    groups = inputs.call_groups(f"{tmp_path}/groups")
+    reports.vendor_cost_groups(groups, inputs.carrier_rates()).explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("ShuffledHashJoin")[0]
+
+
 def test_margin_reports_of_a_run_share_their_subtotals(spark, data_root, tmp_path):
     inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
     built = inputs.legacy_reports(inputs.call_groups(f"{tmp_path}/groups"), str(tmp_path))
