@@ -50,3 +50,11 @@ def test_only_long_statements_are_cut_into_hours(spark, data_root):
         sorted(map(str, statements.client_statements(inputs.staged(), inputs.ledger, n).collect())) for n in (0, 20, 10**6)
     ]
     assert by_length[0] == by_length[1] == by_length[2]
+
+
+def test_summed_calls_are_not_sorted(spark, data_root, capsys):
+    inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
+    call_summary(inputs.ledger().localCheckpoint()).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan
+    assert "Sort" not in plan

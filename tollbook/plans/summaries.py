@@ -15,6 +15,8 @@ from tollbook.operators.cards import STATUS_OK
 from tollbook.plans.ledger import ok_calls
 
 SUMMARY_KEYS = ["period", "customer", "account_id", "origin"]
+# Each account has one value of these. As keys they spare the tasks from sorting their calls.
+ACCOUNT_COLUMNS = ["country", "vendor", "number_type"]
 
 
 def call_summary(ledger: DataFrame) -> DataFrame:
@@ -23,9 +25,8 @@ def call_summary(ledger: DataFrame) -> DataFrame:
     return (
         ok_calls(ledger)
         .withColumn("origin", origin)
-        .groupBy(*SUMMARY_KEYS)
+        .groupBy(*SUMMARY_KEYS, *ACCOUNT_COLUMNS)
         .agg(
-            *[F.first(c).alias(c) for c in ("country", "vendor", "number_type")],
             F.count(F.lit(1)).alias("calls"),
             *[F.sum(c).alias(c) for c in ("client_minutes", "billed_seconds", "revenue", "cost")],
         )
