@@ -330,3 +330,38 @@ def test_pipeline_runs_on_real_tables(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     by_id = packed.groupBy("doc_id").agg(F.sum("tokens").alias("n"), F.max("doc_tokens").alias("all")).collect()
     assert by_id and all(r["n"] == r["all"] for r in by_id)
+
+
+def test_parities_differ_no_more_than_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.union1d(one[size // 8 :], rng.integers(0, 1 << 63, size // 6, dtype=np.uint64))
+        for numbers in (near_dedup.PARITIES, near_dedup.MORE_PARITIES):
+            a, b = (near_dedup.parities(items, numbers) for items in (one, other))
+            assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(np.setxor1d(one, other))
+
+
+def test_variants_of_a_text_are_not_paired_with_each_other(spark, monkeypatch):
+    """Made-up variants of one text, alike enough to meet but not to be linked; two of them have a copy."""
+    rng = random.Random(8)
+    base = [rng.choice(WORDS) for _ in range(300)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for place in rng.sample(range(0, 300, 3), 7):
+            words[place] = f"v{i}x{place}"
+        texts.append(" ".join(words))
+    texts += [texts[0] + " end", texts[1] + " end"]
+    compared = []
+    confirmed = near_dedup._confirmed
+
+    def counted(docs, pairs, *settings):
+        compared.append(pairs.count())
+        return confirmed(docs, pairs, *settings)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_dedup.near_groups(docs, 3, 85).collect()}
+    assert groups == {i: i - 150 if i >= 150 else i for i in range(152)}
+    assert sum(compared) < 30

@@ -9,13 +9,17 @@ were drawn independently. Large sets fill the sketch in a round or two.
 
 Sets that agree on a band of coordinates are candidates. Identical sets are
 merged first. Then each bucket names one hub, by an order that all buckets share,
-so a group of copies mostly meets the same few. The hub is compared with the
-members, what is linked is merged, and buckets whose members are still apart go on
-to another hub. A group of copies is thus joined without pairing its members.
-After the last hub, members in different components are paired if their bucket is
+so a group of copies mostly meets the same few. Every member is compared with the
+first of its hubs, what is linked is merged, and buckets whose members are still
+apart go on to another hub. A group of copies is thus joined without pairing its
+members. After that, members in different components are paired if their bucket is
 small. Those of large buckets are paired only where they share one of their rarest
-shingles, as any two sets that are similar enough must. Links are confirmed on
-whole sets.
+shingles, as any two sets that are similar enough must.
+
+Each set also has a string of parity bits, one for the shingles of each slot. Two
+sets differ in at least as many shingles as parities, so pairs with too many
+different parities are never made, and no link is lost. Links are confirmed on whole
+sets.
 """
 
 from __future__ import annotations
@@ -37,8 +41,12 @@ from tollbook.operators.components import connected_components
 #: those with 0.8 with probability 4e-4.
 BANDS, BAND_SIZE = 32, 7
 COORDINATES = BANDS * BAND_SIZE
-#: Hubs of a bucket, one after another, as long as one comparison in FEW_LINKS finds a link.
+#: Hubs of a bucket, one after another, as long as one member in FEW_LINKS may be linked to a hub.
 HUBS, FEW_LINKS = 4, 20
+#: Parity bits of a set, as 64-bit numbers; the second is for sets in large buckets.
+PARITIES, MORE_PARITIES = 8, 32
+#: Slots in which shingles are counted to tell rare ones from common ones.
+SLOTS = 1 << 20
 #: Members that are compared with a hub in one task.
 GROUP = 500
 #: Members of a bucket up to which those of different components are paired directly.
@@ -107,6 +115,12 @@ def band_keys(filled: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parities(items: np.ndarray, numbers: int = PARITIES) -> np.ndarray:
+    """For each slot whether an odd number of the hashes falls into it, packed into 64-bit ``numbers``."""
+    found = np.bincount((items % np.uint64(64 * numbers)).astype(np.int64), minlength=64 * numbers)
+    return np.packbits((found & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(docs: DataFrame, words_each: int) -> DataFrame:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,12 +133,13 @@ def _sketches(docs: DataFrame, words_each: int) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                         pa.array([band_keys(sketch(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        pa.array([parities(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "bands"],
+                    names=["doc_id", "n_shingles", "set_key", "bands", "bits"],
                 )
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return columns.mapInArrow(make, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+    return columns.mapInArrow(make, "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -180,7 +195,13 @@ def _apart(placed: DataFrame, key: str) -> DataFrame:
     return placed.join(split.select(key, "size"), key)
 
 
-def _pairs_across(apart: DataFrame, key: str, percent: int) -> DataFrame:
+def _may_be_linked(one: str, other: str, percent: int, numbers: int = PARITIES) -> F.Column:
+    """Whether two sets have so few different parities that they can be similar enough."""
+    different = sum(F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(numbers))
+    return F.lit(100 + percent) * different <= F.lit(100 - percent) * (F.col(f"{one}.n") + F.col(f"{other}.n"))
+
+
+def _pairs_across(apart: DataFrame, key: str, percent: int, numbers: int = PARITIES) -> DataFrame:
     """Pairs (hub, member) of different components that share ``key`` and may be linked.
 
     ``most`` bounds what a set can have in common with another one that it first
@@ -188,39 +209,41 @@ def _pairs_across(apart: DataFrame, key: str, percent: int) -> DataFrame:
     """
     one, other = apart.alias("one"), apart.alias("other")
     common = F.least("one.most", "other.most")
-    return (
-        one.join(other, F.col(f"one.{key}") == F.col(f"other.{key}"))
-        .where("one.component < other.component")
-        .where(F.lit(100 + percent) * common >= F.lit(percent) * (F.col("one.n") + F.col("other.n")))
-        .select(F.least("one.doc", "other.doc").alias("hub"), F.greatest("one.doc", "other.doc").alias("member"))
-        .distinct()
+    linked = (
+        (F.col(f"one.{key}") == F.col(f"other.{key}"))
+        & (F.col("one.component") < F.col("other.component"))
+        & (F.lit(100 + percent) * common >= F.lit(percent) * (F.col("one.n") + F.col("other.n")))
+        & _may_be_linked("one", "other", percent, numbers)
+    )
+    return one.join(other, linked).select(
+        F.least("one.doc", "other.doc").alias("hub"), F.greatest("one.doc", "other.doc").alias("member")
     )
 
 
-def _joined_by_hubs(docs: DataFrame, members: DataFrame, words_each: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Links found by comparing hubs, the pairs (hub, member) tried, and the members still apart."""
-    apart = written(_apart(members.withColumn("component", F.col("doc")), "bucket"), "apart")
-    links = tried = docs.sparkSession.createDataFrame([], "hub long, member long")
+def _joined_by_hubs(docs: DataFrame, members: DataFrame, sets: DataFrame, words_each: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links found by comparing members with hubs, and the members still apart."""
+    apart = _apart(members.withColumn("component", F.col("doc")), "bucket")
+    apart = written(apart.join(sets.select("doc", "n", "bits"), "doc"), "apart")
+    links = docs.sparkSession.createDataFrame([], "hub long, doc long")
     for number in range(HUBS):
-        first = F.min_by(F.struct("doc", "component"), F.xxhash64(F.lit(number), "doc")).alias("first")
+        first = F.min_by(F.struct("doc", "component", "n", "bits"), F.xxhash64(F.lit(number), "doc")).alias("first")
+        hubs = apart.groupBy("bucket").agg(first).select("bucket", "first.*").alias("first")
+        met = (F.col("member.bucket") == F.col("first.bucket")) & (F.col("member.component") != F.col("first.component"))
         pairs = (
-            apart.join(apart.groupBy("bucket").agg(first), "bucket")
-            .where("component != first.component")
-            .select(F.col("first.doc").alias("hub"), F.col("doc").alias("member"))
-            .distinct()
+            apart.alias("member")
+            .join(hubs, met & _may_be_linked("member", "first", percent))
+            .groupBy(F.col("member.doc").alias("member"))
+            .agg(F.min_by("first.doc", F.xxhash64(F.lit(number), "first.doc")).alias("hub"))
         )
-        pairs = written(pairs.join(tried, ["hub", "member"], "left_anti"), "hubs")
-        if pairs.isEmpty():
+        pairs = written(pairs, "hubs")
+        # Few are left to the pairs across components, which hold them too.
+        if pairs.count() * FEW_LINKS <= apart.agg(F.count_distinct("doc")).first()[0]:
             break
-        tried = tried.union(pairs)
-        found = written(_confirmed(docs, pairs, words_each, percent), "links")
-        links = links.union(found)
+        links = links.union(written(_confirmed(docs, pairs, words_each, percent), "links"))
         components = connected_components(links).withColumnRenamed("node", "doc")
-        placed = apart.select("bucket", "doc", "n").join(components, "doc", "left")
+        placed = apart.drop("component", "size").join(components, "doc", "left")
         apart = written(_apart(placed.withColumn("component", F.coalesce("component", "doc")), "bucket"), "apart")
-        if found.count() * FEW_LINKS < pairs.count():
-            break
-    return links, tried, apart
+    return links, apart
 
 
 def _rarest_shingles(docs: DataFrame, placed: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -229,25 +252,39 @@ def _rarest_shingles(docs: DataFrame, placed: DataFrame, words_each: int, percen
     Two sets linked at ``percent`` have all but n - ceil(percent / 100 n) of their n
     shingles in common. In one order for all sets, the first n - ceil(percent / 100 n)
     + 1 shingles of both then meet. Where they meet first, they can have no more in
-    common than the shingles from there on, ``most``.
+    common than the shingles from there on, ``most``. The order is by how many
+    shingles fall into the same slot, so that counting them takes bounded memory.
     """
 
     @F.pandas_udf("array<long>")
     def items(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingles(text, words_each).view(np.int64))
 
-    each = (
+    whole = written(
         docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string"))
         .join(placed.select("doc", "n", "component").distinct(), "doc")
-        .select("doc", "n", "component", F.explode(items("text")).alias("shingle"))
+        .select("doc", "n", "component", items("text").alias("items")),
+        "large-buckets",
     )
-    found = each.groupBy("shingle").agg(F.count("*").alias("found"))
-    place = F.row_number().over(Window.partitionBy("doc").orderBy("found", "shingle"))
-    return (
-        each.join(found, "shingle")
-        .withColumn("place", place)
-        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * F.lit(percent) / F.lit(100)) + F.lit(1))
-        .select("shingle", "doc", "n", "component", (F.col("n") - F.col("place") + F.lit(1)).alias("most"))
+    slots = whole.select(F.explode("items").alias("item")).groupBy(F.pmod("item", F.lit(SLOTS)).alias("slot")).agg(F.count("*").alias("n"))
+    table = slots.toArrow()
+    found = np.zeros(SLOTS, dtype=np.int64)
+    found[table["slot"].to_numpy()] = table["n"].to_numpy()
+
+    @F.pandas_udf("array<long>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        def first(items: np.ndarray) -> np.ndarray:
+            least = -(-percent * len(items) // 100)
+            return items[np.lexsort((items, found[items % SLOTS]))[: len(items) - least + 1]]
+
+        return sets.map(first)
+
+    @F.pandas_udf("array<long>")
+    def bits(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda items: parities(items.view(np.uint64), MORE_PARITIES))
+
+    return whole.withColumn("bits", bits("items")).select("doc", "n", "component", "bits", F.posexplode(rarest("items")).alias("place", "shingle")).select(
+        "shingle", "doc", "n", "component", "bits", (F.col("n") - F.col("place")).alias("most")
     )
 
 
@@ -263,18 +300,15 @@ def near_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Data
     """
     sketches = written(_sketches(docs, words_each), "sketches")
     sets = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n")
+        F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")
     )
-    members = written(sets.select("doc", "n", F.explode("bands").alias("bucket")), "buckets")
-    linked, tried, apart = _joined_by_hubs(docs, members, words_each, percent)
+    members = written(sets.select("doc", F.explode("bands").alias("bucket")), "buckets")
+    linked, apart = _joined_by_hubs(docs, members, sets, words_each, percent)
     large = apart.where(F.col("size") > SMALL_BUCKET)
-    rarest = _apart(_rarest_shingles(docs, large, words_each, percent), "shingle")
+    rarest = _rarest_shingles(docs, large, words_each, percent)
     small = apart.where(F.col("size") <= SMALL_BUCKET).withColumn("most", F.col("n"))
-    rest = _pairs_across(small, "bucket", percent).union(
-        _pairs_across(rarest, "shingle", percent)
-    ).distinct()
-    tried = tried.select(F.least("hub", "member").alias("hub"), F.greatest("hub", "member").alias("member"))
-    more = _confirmed(docs, written(rest.join(tried, ["hub", "member"], "left_anti"), "rest"), words_each, percent)
+    rest = _pairs_across(small, "bucket", percent).union(_pairs_across(rarest, "shingle", percent, MORE_PARITIES)).distinct()
+    more = _confirmed(docs, written(rest, "rest"), words_each, percent)
     components = connected_components(linked.union(more))
 
     return (
