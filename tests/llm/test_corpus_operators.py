@@ -307,6 +307,21 @@ def test_perplexity_bands_reject_noise(spark, empty):
     assert quality.quality_verdicts(empty).count() == 0
 
 
+def test_words_are_scored_after_the_word_before_them(spark):
+    """Made-up sentences: the same words in another order are less likely."""
+    rng = random.Random(6)
+    sentences = [" ".join(WORDS[10 * i : 10 * i + 10]) for i in range(8)]
+    usual = [" ".join(rng.choice(sentences) for _ in range(12)) for _ in range(30)]
+    model = quality.corpus_model(spark.createDataFrame([(t,) for t in [*usual, None, " "]], "text string"))
+    mixed = usual[0].split()
+    rng.shuffle(mixed)
+    in_order, out_of_order, none = model.log_perplexities([usual[0], " ".join(mixed), " "])
+    assert none is None and out_of_order > in_order + 1
+    width = model.vocabulary.width
+    for before in (0, 1, 5, width - 1):
+        assert np.exp(model.log_probability(before * width + np.arange(width))).sum() == pytest.approx(1)
+
+
 def test_toxicity_on_held_out_documents(spark, empty):
     """Made-up marker words stand for insults; only half of the documents are labelled."""
     rng = random.Random(9)

@@ -1,11 +1,12 @@
 """Quality rules: word statistics, and perplexity within a band for the language.
 
-Spark counts the words of the whole corpus and the character n-grams within them.
-The counts become a modified Kneser-Ney model in which the longest n-gram is a
-whole word: what is taken off the words' counts goes to all words by their
-characters. Probabilities lie beside sorted arrays of hashes. The model keeps words
-that are more frequent the larger the corpus is, so it grows with the square root
-of the corpus, which bounds its size; other words are scored by their characters.
+Spark counts the words of the whole corpus, the pairs of neighbouring words and the
+character n-grams. The counts become a modified Kneser-Ney model that scores each
+word after the one before it: what is taken off the pairs' counts goes to all words
+by the number of different words they follow. Probabilities lie beside sorted
+arrays. The model keeps words and pairs that are more frequent the larger the corpus
+is, so it grows with the square root of the corpus, which bounds its size; other
+words count as one, which is spelled by a Kneser-Ney model of characters.
 
 Every document is scored by it. Prose mixes common and rare words in much the same
 way; lists, tables and symbol noise do not. A document whose perplexity lies below
@@ -15,8 +16,9 @@ the lower or above the upper limit of its language is rejected.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +32,8 @@ from tollbook.operators.broadcast import bounded_broadcast
 
 #: A corpus of n words keeps those that occur sqrt(n) / VOCABULARY times, so at most VOCABULARY * sqrt(n).
 VOCABULARY = 20
-#: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 1 << 18
+#: Distinct words, and pairs of neighbouring words, that a task counts before it passes them on.
+COUNTED_WORDS, COUNTED_PAIRS = 1 << 18, 1 << 21
 ORDER, CLASS_BITS = 4, 6
 CLASSES = 1 << CLASS_BITS
 SYMBOLS = "#*$%&|<>"
@@ -106,34 +108,91 @@ class KneserNey:
 
 
 
+class Words(NamedTuple):
+    """The words of some texts in a row."""
+
+    distinct: list[bytes]
+    places: np.ndarray  # of each word of the texts among the distinct ones
+    ends: np.ndarray  # of each text among the words
+
+    @classmethod
+    def of(cls, texts: Iterable[str | None]) -> Words:
+        split = [(text or "").encode().split() for text in texts]
+        ends = np.cumsum([len(words) for words in split], dtype=np.int64)
+        numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        places = map(numbers.__getitem__, chain.from_iterable(split))
+        found = np.fromiter(places, np.int64, ends[-1] if len(ends) else 0)
+        return cls(list(numbers), found, ends)
+
+
+class Vocabulary(NamedTuple):
+    """The frequent words of a corpus, numbered from 1; 0 is any other word."""
+
+    hashes: np.ndarray  # sorted
+
+    @property
+    def width(self) -> int:
+        """Numbers in use, that of the start of a text included."""
+        return len(self.hashes) + 2
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(words), dtype=np.int64)
+        hashes = word_hashes(words)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at + 1, 0)
+
+    def pairs(self, words: Words, numbers: np.ndarray) -> np.ndarray:
+        """Each word of the texts and the one before it as one number, given the numbers of the distinct words."""
+        found = numbers[words.places]
+        before = np.concatenate([[self.width - 1], found[:-1]])[: len(found)]
+        begins = np.concatenate([[0], words.ends[:-1]])
+        before[begins[begins < len(found)]] = self.width - 1
+        return before * self.width + found
+
+
 class WordModel(NamedTuple):
-    """Frequent words over a model of characters."""
+    """A Kneser-Ney model of words given the word before, over a model of characters for rare words."""
 
     characters: KneserNey
-    hashes: np.ndarray  # of the words kept, sorted
-    shares: np.ndarray  # of the corpus, discounted
-    rest: float  # what all words share by their characters
+    vocabulary: Vocabulary
+    pairs: np.ndarray  # frequent ones, sorted
+    shares: np.ndarray  # of each pair among those with the same first word, discounted
+    back_off: np.ndarray  # by first word: what its frequent pairs leave
+    kinds: np.ndarray  # by word: its share of all distinct pairs
 
     def log_perplexities(self, texts: list[str]) -> list[float | None]:
-        """Mean negative log probability of each text's words; None without words."""
-        numbers: dict[bytes, int] = {}
-        words = [[numbers.setdefault(w, len(numbers)) for w in text.encode().split()] for text in texts]
-        if not numbers:
+        """Mean negative log probability of each text's words after those before them; None without words."""
+        words = Words.of(texts)
+        if not words.distinct:
             return [None] * len(texts)
-        scores = self.log_probability(list(numbers))
-        return [-float(scores[found].mean()) if found else None for found in words]
+        numbers = self.vocabulary.numbers(words.distinct)
+        pairs, pair_of = np.unique(self.vocabulary.pairs(words, numbers), return_inverse=True)
+        spelled = np.zeros(len(numbers))
+        if len(rare := np.flatnonzero(numbers == 0)):
+            spelled[rare] = self.log_spelling([words.distinct[i] for i in rare])
+        total = np.concatenate([[0], np.cumsum(self.log_probability(pairs)[pair_of] + spelled[words.places])])
+        begins = np.concatenate([[0], words.ends[:-1]])
+        return [
+            float(total[begin] - total[end]) / (end - begin) if end > begin else None
+            for begin, end in zip(begins.tolist(), words.ends.tolist(), strict=True)
+        ]
+
+    def log_probability(self, pairs: np.ndarray) -> np.ndarray:
+        """Log probability of the second word of each pair after the first."""
+        before, word = np.divmod(pairs, self.vocabulary.width)
+        found = self.back_off[before] * self.kinds[word]
+        if len(self.pairs):
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            found += np.where(self.pairs[at] == pairs, self.shares[at], 0.0)
+        return np.log(np.maximum(found, 1e-300))
 
-    def log_probability(self, words: list[bytes]) -> np.ndarray:
+    def log_spelling(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of the characters of each word and the space after it."""
         text = b" ".join(words).decode() + " "
         by_character = self.characters.log_probability(grams(text))
         ends = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype="<u4") == ord(" "))
-        total = np.concatenate([[0], np.cumsum(by_character)[ends]])
-        found = self.rest * np.exp(np.diff(total))
-        if len(self.hashes):
-            hashes = word_hashes(words)
-            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            found += np.where(self.hashes[at] == hashes, self.shares[at], 0.0)
-        return np.log(np.maximum(found, 1e-300))
+        return np.diff(np.concatenate([[0], np.cumsum(by_character)[ends]]))
 
 
 def word_hashes(words: Iterable[bytes]) -> np.ndarray:
@@ -169,12 +228,55 @@ def corpus_model(docs: DataFrame) -> WordModel | None:
 
     words = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = written(words, "word-counts")
-    total, *few = words.agg(F.sum("n"), *[F.count_if(F.col("n") == F.lit(c)) for c in range(1, 5)]).first()
+    total = words.agg(F.sum("n")).first()[0]
     if not total:
         return None
-    kept = words.where(F.col("n") >= F.lit(max(3, math.isqrt(total) // VOCABULARY))).toArrow().sort_by("word")
-    shares = (kept["n"].to_numpy() - discounts(few)[3]) / total
-    return WordModel(characters, kept["word"].to_numpy(), shares, 1 - float(shares.sum()))
+    least = max(3, math.isqrt(total) // VOCABULARY)
+    kept = words.where(F.col("n") >= F.lit(least)).select("word").toArrow().sort_by("word")
+    return word_model(docs, characters, Vocabulary(kept["word"].to_numpy()), least)
+
+
+def word_model(docs: DataFrame, characters: KneserNey, vocabulary: Vocabulary, least: int) -> WordModel:
+    """The model of all pairs of neighbouring words; those that occur ``least`` times have a probability of their own.
+
+    So has a rare word after each word of the vocabulary.
+    """
+    width = vocabulary.width
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def found() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                words = Words.of(batch.column(0).slice(at, 500).to_pylist())
+                waiting.append(vocabulary.pairs(words, vocabulary.numbers(words.distinct)))
+                if sum(map(len, waiting)) > COUNTED_PAIRS:
+                    yield found()
+                    waiting.clear()
+        yield found()
+
+    pairs = docs.select(F.col("text").cast("string")).mapInArrow(neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = written(pairs, "word-pairs")
+    before, word = F.floor(F.col("pair") / F.lit(width)), F.col("pair") % F.lit(width)
+    after = pairs.groupBy(before.alias("word")).agg(F.sum("n").alias("n")).toArrow()
+    rare = [F.count_if(F.col("n") == F.lit(c)).alias(f"found_{c}") for c in range(1, 5)]
+    kinds = pairs.groupBy(word.alias("word")).agg(F.count("*").alias("n"), *rare).toArrow()
+    few = [int(kinds[f"found_{c}"].to_numpy().sum()) for c in range(1, 5)]
+    frequent = pairs.where((F.col("n") >= F.lit(least)) | (word == F.lit(0))).toArrow().sort_by("pair")
+
+    def by_word(table: pa.Table) -> np.ndarray:
+        counts = np.zeros(width)
+        counts[table["word"].to_numpy()] = table["n"].to_numpy()
+        return counts
+
+    keys, n = frequent["pair"].to_numpy(), frequent["n"].to_numpy()
+    shares = (n - discounts(few)[np.minimum(n, 3)]) / by_word(after)[keys // width]
+    back_off = 1 - np.bincount(keys // width, shares, minlength=width)
+    return WordModel(characters, vocabulary, keys, shares, back_off, by_word(kinds) / kinds["n"].to_numpy().sum())
 
 
 def character_model(docs: DataFrame) -> KneserNey | None:
