@@ -134,6 +134,15 @@ def test_words_are_encoded_as_in_the_whole_text():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(source).encode(texts)] == expected
 
 
+def test_frequent_words_are_known_to_the_next_task(monkeypatch):
+    encoder = WordEncoder(queries.tokenizer_file("word_bpe_49k.json"))
+    texts = ["Some words, SOME été. Été <|endoftext|> <|ENDOFTEXT|>"]
+    ids = encoder.encode(texts)
+    encoder.forget()
+    monkeypatch.setattr(encoder, "_learn", lambda words: pytest.fail(f"{words} were forgotten"))
+    assert encoder.encode(texts) == ids
+
+
 def test_token_files_return_every_document_in_order(spark, docs, empty, word_ids):
     for given, expected in ((docs, word_ids), (empty, {})):
         folder = fresh_folder(spark, "test")

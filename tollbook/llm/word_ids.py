@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 from unicodedata import normalize
 
 import numpy as np
@@ -19,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.llm.byte_bpe import byte_names
+
 #: Words a worker remembers before it starts anew; bounds memory, not results.
 REMEMBERED_WORDS = 600_000
+#: Words a worker keeps from one task to the next. Those it met first are the frequent ones.
+KEPT_WORDS = 200_000
 #: Documents per Arrow batch handed back to Spark.
 BATCH_ROWS = 500
 #: Marks that often follow a word; a run of them is encoded apart from the letters before it.
 MARKS = b",.;:!?%#$&*"
+#: Below it all letters are precomposed and have one lower-case form, wherever they stand.
+PLAIN_LETTERS = "\u0250"
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -55,6 +62,9 @@ class WordEncoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
         self._words: dict[bytes, bytes] = {}
+        self._added = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        #: The character by which the model knows each byte of a word.
+        self._names = {byte: name for name, byte in byte_names().items()}
         mark = self._tokenizer.encode("0", add_special_tokens=False).ids
         self._mark = mark[0] if len(mark) == 1 else None
 
@@ -75,15 +85,20 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words: letters alone, marks behind them alone, all others whole."""
         known, joined, letters, other = self._words, [], set(), set()
-        tokenize = self._letters.model.tokenize
+        tokenize, names = self._letters.model.tokenize, self._names
         for word in words:
-            stem = word.rstrip(MARKS)
-            marks = word[len(stem) :]
-            if stem.isalpha():
-                lower = stem.lower()
+            if word.isalpha():
+                stem, marks = word, b""
+            else:
+                stem = word.rstrip(MARKS)
+                marks = word[len(stem) :]
+            text = "" if stem.isalpha() else stem.decode().lower()
+            if stem and (not text or (text.isalpha() and max(text) < PLAIN_LETTERS)):
+                lower = text.encode() if text else stem.lower()
                 if lower not in known:
                     # ASCII letters are their own byte names, so the model takes them as they are.
-                    known[lower] = array("I", [token.id for token in tokenize(lower.decode())]).tobytes()
+                    named = lower.decode("latin-1").translate(names) if text else lower.decode()
+                    known[lower] = array("I", [token.id for token in tokenize(named)]).tobytes()
                 if not marks or marks in known:
                     known[word] = known[lower] + known[marks] if marks else known[lower]
                     continue
@@ -108,13 +123,18 @@ class WordEncoder:
         for word, lower, marks in joined:
             known[word] = known[lower] + known[marks] if marks else known[lower]
 
+    def _lower(self, text: bytes) -> bytes:
+        """``text`` with A-Z lower-cased, which leaves fewer words to know. Added tokens differ by case, so texts with one stay as they are."""
+        lower = text.lower()
+        return text if any(token in lower for token in self._added) else lower
+
     def forget(self) -> None:
-        """Give back the memory of the words, for other workers of the executor."""
-        self._words = {}
+        """Give back the memory of most words, for other workers of the executor."""
+        self._words = dict(islice(self._words.items(), KEPT_WORDS))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
-        split = [(text or "").encode().split() for text in texts]
+        split = [self._lower((text or "").encode()).split() for text in texts]
         if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
         new = [word for word in set().union(*split) if word not in self._words]
