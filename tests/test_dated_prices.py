@@ -15,7 +15,7 @@ from tests import worked_example
 from tests.worked_example import UTC, VENDOR_RULES, write_tables
 from tollbook import jobs
 from tollbook.operators.running import running_sums
-from tollbook.plans import carriers, price_changes, statements
+from tollbook.plans import carriers, price_changes, quarter, statements
 from tollbook.plans.report_book import book_lines, write_in_order
 from tollbook.sources import releases, schemas
 
@@ -242,6 +242,39 @@ def test_a_stopped_release_leaves_the_last_one_readable(spark, tmp_path):
     assert [releases.released_table(spark, root, t).count() for t in "ab"] == [3, 3]
 
 
+def test_quarter_close_reads_the_priced_calls_once(spark, tmp_path):
+    """Repeated, unnamed and unbillable calls; the control totals come from the sums behind the other tables."""
+    calls = [
+        ("Jan", "A", "US", "Vendor 2", "DID", at(1, 5), 60, D("0.105"), D("0.06"), "ok"),
+        ("Jan", "A", "US", "Vendor 2", "DID", at(1, 5), 60, D("0.105"), D("0.06"), "ok"),
+        ("Jan", "", None, "Vendor 2", None, None, None, None, None, "ok"),
+        ("Jan", "A", None, None, None, at(1, 5), None, None, None, "no_client_rate"),
+        ("Jan", "B", "US", None, None, at(1, 6), 9, None, None, "no_client_rate"),
+        ("Feb", "A", "US", "Vendor 2", "DID", at(1, 31), 30, D("0.2"), D("0.03"), "ok"),
+    ]
+    schema = "period string, customer string, country string, vendor string, number_type string, call_start timestamp, billed_seconds long, revenue decimal(38,6), cost decimal(38,6), status string"
+    invoices = spark.createDataFrame([(1, "Vendor 2", "2026-01", 200, D("2.00"))], schemas.CARRIER_INVOICES)
+    release = releases.new_release(spark, str(tmp_path))
+    totals = quarter.close_quarter(release, spark.createDataFrame(calls, schema), invoices, ["Jan", "Feb", "March"])
+    assert {tuple(r) for r in totals.collect()} == {
+        ("Jan", "ok", 3, D("0.21"), D("0.12")),
+        ("Jan", "no_client_rate", 2, D("0"), D("0")),
+        ("Feb", "ok", 1, D("0.20"), D("0.03")),
+    }
+    assert not [f for f in totals.inputFiles() if "/priced_calls/" in f]
+
+    def published(table):
+        return releases.released_table(spark, str(tmp_path), table).collect()
+
+    assert len(published("priced_calls")) == len(calls)
+    assert {tuple(r) for r in published("client_invoices")} == {("A", "2026-01", 3, D("0.41")), ("", None, 1, None)}
+    assert {(r.vendor, r.call_month, r.carried_seconds, r.carried_cost) for r in published("carrier_check")} == {
+        ("Vendor 2", "2026-01", 150, D("0.15")),
+        ("Vendor 2", None, 0, D("0")),
+    }
+    assert {(r.customer, r.country, r.number_type, r.calls) for r in published("margins")} == {("A", "US", "DID", 3), ("", None, None, 1)}
+
+
 def test_a_late_negative_call_withdraws_a_spend_alert(spark, tmp_path, monkeypatch):
     # The February file brings a call that started before the alert's day.
     monkeypatch.setitem(worked_example.FIRST_CALL, "calls_feb", at(1, 9))
