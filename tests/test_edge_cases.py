@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.worked_example import CALLS, CLIENT_RATES, write_tables
+from tests.worked_example import CALLS, CARRIER_RATES, CLIENT_RATES, write_tables
 from tollbook import jobs
 from tollbook.operators.broadcast import join_every_row
 
@@ -22,6 +22,31 @@ def make_folder(spark, tmp_path_factory):
     return make
 
 
+def test_reports_of_one_run_equal_the_single_reports(spark, make_folder, tmp_path):
+    """Also with missing names, accounts and durations, half cents, and accounts on several card rows."""
+    calls = {
+        "calls_jan": [*CALLS["calls_jan"], ("", 4, 61, "Landline"), ("Acme", None, 61, "Mobile"), ("Cora", 4, 61, None)],
+        "calls_feb": [*CALLS["calls_feb"], ("Gale", 4, None, None), ("Acme", 8, 61, "Mobile"), ("Acme", 8, 61, "mobile")],
+        "calls_mar": CALLS["calls_mar"],
+    }
+    folder = make_folder(
+        calls=calls,
+        client_rates=[*CLIENT_RATES, CLIENT_RATES[3], (1, "UK", "0.115", "0.335"), (8, None, "0.005", "0.335")],
+        carrier_rates=[
+            *CARRIER_RATES,
+            CARRIER_RATES[3],
+            (1, "Vendor 1", "US", "ITFS", "0.004", "0.002"),
+            (4, "Vendor 3", "DE", None, "0.005", "0.002"),
+            (8, None, None, "DID", "0.004", "0.002"),
+        ],
+    )
+    inputs = jobs.Inputs(spark, folder)
+    for name, report in inputs.legacy_reports(inputs.call_groups(f"{tmp_path}/groups"), str(tmp_path)).items():
+        rows = sorted(map(str, report.collect()))
+        assert rows
+        assert rows == sorted(map(str, getattr(jobs, name)(spark, folder).collect())), name
+
+
 def test_repeated_client_row_multiplies_legacy_billing_and_blocks_the_ledger(spark, make_folder):
     folder = make_folder(client_rates=CLIENT_RATES + [CLIENT_RATES[0]])
     billing = dict(jobs.billing_by_client(spark, folder).collect())

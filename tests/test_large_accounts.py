@@ -37,11 +37,12 @@ def test_call_groups_are_not_grouped_again_for_their_cost(spark, data_root, tmp_
     assert "Aggregate" not in capsys.readouterr().out.split("ShuffledHashJoin")[0]
 
 
-def test_margin_reports_of_a_run_share_their_subtotals(spark, data_root, tmp_path):
+def test_reports_of_a_run_share_their_subtotals(spark, data_root, tmp_path):
     inputs = jobs.Inputs(spark, f"{data_root}/sf0.001")
     built = inputs.legacy_reports(inputs.call_groups(f"{tmp_path}/groups"), str(tmp_path))
-    for name in ("margin_by_country", "cost_by_vendor", "margin_by_vendor", "margin_by_country_vendor_client"):
-        assert not [path for path in built[name].inputFiles() if "/groups/" in path]
+    assert len(built) == 6
+    for report in built.values():
+        assert not [path for path in report.inputFiles() if "/groups/" in path]
 
 
 def test_only_long_statements_are_cut_into_hours(spark, data_root):

report_book: price the call groups once for all reports that bill them

Symptom: report_book read its table of call groups five times: three times to add up client billing and twice to add up carrier cost.
Evidence: On 0.10 GB of input it read 29,882,894 rows and shuffled 865 MB; each pass over the 4.1 million groups repeated the same joins with the rate cards.
Fix: The billing per account and origin is written once with its exact charges, and the other billing adds those up. Both kinds of carrier cost are written in one query, which deals the groups out to the accounts once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1272 s, shuffle 9.54 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.23 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 453 -> 411 MB; at 6 GB of input CPU 7426 -> 5494 s, shuffle 63.44 -> 40.78 GB, spill 0.00 -> 0.00 GB, read 33.35 -> 19.01 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 872 -> 789 MB; with hot keys, at 1 GB of input CPU 1680 -> 1399 s, shuffle 10.77 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 672 -> 571 MB.

@@ -103,14 +103,13 @@ class Inputs:
         The subtotals that they share are written once, under ``base``.
         """
         client, carrier = self.client_rates(), self.carrier_rates()
-        billing, costs = reports.subtotals(staged, client, carrier)
-        shared = reports.Subtotals(self._kept(billing, f"{base}/account_billing"), self._kept(costs, f"{base}/customer_costs"))
+        shared = reports.kept_subtotals(staged, client, carrier, lambda rows, name: self._kept(rows, f"{base}/{name}"))
         return {
-            "billing_by_client": reports.billing_by_client(staged, client),
+            "billing_by_client": reports.billing_by_client(shared.origin_billing, client),
             "margin_by_country": reports.margin_by_country(staged, client, carrier, shared=shared),
             "cost_by_vendor": reports.cost_by_vendor(staged, carrier, shared),
             "margin_by_vendor": reports.margin_by_vendor(staged, client, carrier, shared=shared),
-            "margin_by_number_type": reports.margin_by_number_type(staged, client, carrier),
+            "margin_by_number_type": reports.margin_by_number_type(staged, client, carrier, shared),
             "margin_by_country_vendor_client": reports.margin_by_country_vendor_client(staged, client, carrier, shared),
         }
 

@@ -24,12 +24,14 @@ pre-aggregated to the columns the report groups by: client charges are
 linear in the minutes, and carrier groups are keyed by the duration anyway, so
 the calls of a hot account collapse to a few rows before any shuffle. Several
 reports of the same calls can share that step: wherever a function takes staged
-calls it also takes their ``call_groups``. The margin reports can share their
-``subtotals`` too.
+calls it also takes their ``call_groups``. The reports can share their
+``subtotals`` too, and where billing is added up, its exact charges stand in for
+the calls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -74,7 +76,11 @@ def _client_charge_partials(staged: DataFrame, by: list[str]) -> DataFrame:
 
 def _priced_partials(staged: DataFrame, client_rates: DataFrame, by: list[str]) -> DataFrame:
     """Partials joined to every client card row of their account (inner; a
-    repeated card row counts the calls again), with the summed charge."""
+    repeated card row counts the calls again), with the summed charge.
+
+    Rows that carry their exact ``charge`` are priced already."""
+    if "charge" in staged.columns:
+        return staged
     partials = _client_charge_partials(staged, by)
     joined = partials.join(client_rates, "account_id")
     rate = F.when(F.col("is_mobile"), F.col("mobile_rate")).otherwise(F.col("landline_rate"))
@@ -87,14 +93,18 @@ def billing_by_client(staged: DataFrame, client_rates: DataFrame) -> DataFrame:
     return priced.groupBy("customer").agg(rating.money(F.sum("charge")).alias("total_billing"))
 
 
-def account_billing(staged: DataFrame, client_rates: DataFrame, by_origin: bool = False) -> DataFrame:
+def account_billing(
+    staged: DataFrame, client_rates: DataFrame, by_origin: bool = False, with_exact: bool = False
+) -> DataFrame:
     """B: rounded client billing per customer, account and client country
-    (and raw origin when ``by_origin``), with the joined call rows."""
+    (and raw origin when ``by_origin``), with the joined call rows and, when
+    ``with_exact``, the unrounded ``charge``."""
     extra = ["called_from"] if by_origin else []
     priced = _priced_partials(staged, client_rates, ["customer", "account_id", *extra])
     return priced.groupBy(*_B_KEYS, *extra).agg(
         rating.money(F.sum("charge")).alias("total_billing"),
         F.sum("calls").cast("long").alias("calls"),
+        *([F.sum("charge").alias("charge")] if with_exact else []),
     )
 
 
@@ -153,11 +163,38 @@ class Subtotals(NamedTuple):
 
     billing: DataFrame  # B
     costs: DataFrame  # sum and number of the C rows per customer and vendor
+    origin_billing: DataFrame  # B split by raw origin
+    type_costs: DataFrame  # sum and number of the C rows per customer and number type, split by the latter
 
 
 def subtotals(staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame) -> Subtotals:
-    costs = _cost_side(vendor_cost_groups(staged, carrier_rates), ["vendor"])
-    return Subtotals(account_billing(staged, client_rates), costs)
+    return Subtotals(
+        account_billing(staged, client_rates),
+        _cost_side(vendor_cost_groups(staged, carrier_rates), ["vendor"]),
+        account_billing(staged, client_rates, by_origin=True),
+        _cost_side(vendor_cost_groups(staged, carrier_rates, by_number_type=True), ["number_type"]),
+    )
+
+
+def kept_subtotals(
+    groups: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, keep: Callable[[DataFrame, str], DataFrame]
+) -> Subtotals:
+    """The ``subtotals`` of call groups as tables for several reports; ``keep`` writes one under a name and reads it back.
+
+    The groups are priced once on the client card, for the billing by origin that the other billing adds up. Both kinds
+    of costs are written together, so that the groups are dealt out to the accounts once.
+    """
+    origin_billing = keep(account_billing(groups, client_rates, by_origin=True, with_exact=True), "origin_billing")
+    sums = subtotals(groups, client_rates, carrier_rates)
+    split = {"vendor": sums.costs, "number_type": sums.type_costs}
+    per_vendor, per_type = (costs.withColumn("split_by", F.lit(name)) for name, costs in split.items())
+    costs = keep(per_vendor.unionByName(per_type, allowMissingColumns=True), "customer_costs")
+    return Subtotals(
+        keep(account_billing(origin_billing, client_rates), "account_billing"),
+        costs.where(F.col("split_by") == F.lit("vendor")),
+        origin_billing,
+        costs.where(F.col("split_by") == F.lit("number_type")),
+    )
 
 
 def _customer_costs(costs: DataFrame) -> DataFrame:
@@ -205,9 +242,9 @@ def margin_by_country(
     ``on_zero``: 'null' gives a NULL margin for zero billing, 'zero' gives 0,
     'error' fails the job like the unguarded legacy report.
     """
-    billing, costs = shared or subtotals(staged, client_rates, carrier_rates)
-    b = _billing_side(billing, ["country"])
-    c = _customer_costs(costs)
+    shared = shared or subtotals(staged, client_rates, carrier_rates)
+    b = _billing_side(shared.billing, ["country"])
+    c = _customer_costs(shared.costs)
     out = _report(paired_totals(b, c, ["country"]), ["country"], on_zero == "zero")
     return _raise_on_zero_billing(out) if on_zero == "error" else out
 
@@ -221,21 +258,21 @@ def margin_by_vendor(
 ) -> DataFrame:
     """Margin by the vendor of the *billing* account's carrier rows, so a
     vendor is charged with the customer's calls on other vendors."""
-    billing, costs = shared or subtotals(staged, client_rates, carrier_rates)
-    b_rows = billing.join(carrier_rates.select("account_id", "vendor"), "account_id")
+    shared = shared or subtotals(staged, client_rates, carrier_rates)
+    b_rows = shared.billing.join(carrier_rates.select("account_id", "vendor"), "account_id")
     b = _billing_side(b_rows, ["vendor"])
-    c = _customer_costs(costs)
+    c = _customer_costs(shared.costs)
     out = _report(paired_totals(b, c, ["vendor"]), ["vendor"], on_zero == "zero")
     return _raise_on_zero_billing(out) if on_zero == "error" else out
 
 
 def margin_by_number_type(
-    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame
+    staged: DataFrame, client_rates: DataFrame, carrier_rates: DataFrame, shared: Subtotals | None = None
 ) -> DataFrame:
     """Margin by the cost row's number type; B is split by raw origin."""
-    b = _billing_side(account_billing(staged, client_rates, by_origin=True), [])
-    c = _cost_side(vendor_cost_groups(staged, carrier_rates, by_number_type=True), ["number_type"])
-    return _report(paired_totals(b, c, ["number_type"]), ["number_type"], zero_guard=True)
+    shared = shared or subtotals(staged, client_rates, carrier_rates)
+    b = _billing_side(shared.origin_billing, [])
+    return _report(paired_totals(b, shared.type_costs, ["number_type"]), ["number_type"], zero_guard=True)
 
 
 def margin_by_country_vendor_client(
@@ -243,15 +280,15 @@ def margin_by_country_vendor_client(
 ) -> DataFrame:
     """Margin by the billing account's client country, carrier vendor and
     customer, each card joined again on the billing row's account."""
-    billing, costs = shared or subtotals(staged, client_rates, carrier_rates)
+    shared = shared or subtotals(staged, client_rates, carrier_rates)
     b_rows = (
-        billing.drop("country")
+        shared.billing.drop("country")
         .join(client_rates.select("account_id", "country"), "account_id")
         .join(carrier_rates.select("account_id", "vendor"), "account_id")
     )
     dims = ["country", "vendor"]
     b = _billing_side(b_rows, dims)
-    c = _customer_costs(costs)
+    c = _customer_costs(shared.costs)
     totals = paired_totals(b, c, [*dims, "customer"])
     return _report(totals, [*dims, "customer"], zero_guard=True)
 
