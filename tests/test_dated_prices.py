@@ -194,6 +194,24 @@ def test_peak_channels(spark):
     }
 
 
+def test_channel_changes_are_not_gathered_by_instant(spark, capsys):
+    """One call without a start, and calls that start together just as another ends."""
+    calls = [
+        ("Vendor 1", at(1, 5), 60),
+        ("Vendor 1", at(1, 5, 0, 1), 60),
+        ("Vendor 1", at(1, 5, 0, 1), 60),
+        ("Vendor 1", at(1, 5, 0, 1), 30),
+        ("Vendor 1", at(1, 5, 0, 1, 30), 5),
+        ("Vendor 1", None, 60),
+    ]
+    peaks = carriers.vendor_peak_channels(carried(spark, [(*c, True) for c in calls]))
+    (row,) = peaks.collect()
+    assert (row.vendor, str(row.day), row.calls, row.peak_calls) == ("Vendor 1", "2026-01-05", 5, 3)
+    assert row.peak_start.astimezone(UTC) == at(1, 5, 0, 1)
+    carriers.vendor_peak_channels(carried(spark, [("Vendor 1", at(1, 5), 60, True)])).explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Window", 1)[1].split("Generate")[0]
+
+
 def test_running_sums_go_on_over_segments(spark):
     rows = spark.range(300).select((F.col("id") % 2).alias("k"), F.floor(F.col("id") / 7).alias("part"), "id", F.lit(2).alias("v"))
     got = {r.id: r.total for r in running_sums(rows, ["k"], "part", ["id"], {"total": "v"}).collect()}

vendor_peak_channels: add up channel changes without gathering instants first

Symptom: vendor_peak_channels spilled to disk on large tables, and worked out every start and end of a call twice.
Evidence: Before the running sum, each task kept all instants of its calls in a hash table. On 30 million calls with distinct start times (local[8], 5.7 GB heap, event log) 2,741 MB were spilled, and the largest task held 940 MB.
Fix: The running sum takes the starts and ends themselves, ends first where they fall together, so nothing is grouped by instant before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 800 s, shuffle 5.32 -> 2.33 GB, spill 0.25 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 875 -> 604 MB; at 6 GB of input CPU 7439 -> 3622 s, shuffle 32.18 -> 14.08 GB, spill 1.33 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 870 -> 503 MB; with hot keys, at 1 GB of input CPU 1557 -> 790 s, shuffle 5.19 -> 2.24 GB, spill 0.72 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 1174 -> 671 MB.

@@ -129,8 +129,9 @@ def vendor_peak_channels(carried: DataFrame) -> DataFrame:
     """Per vendor and UTC day, the most calls in progress at once and when that was first reached.
 
     Every call adds one channel when it starts and frees it when it ends. The
-    changes are added up per instant and then over time, minute by minute, so that
-    no task sees more than one minute of a vendor.
+    changes are added up over time, minute by minute, so that no group of rows is
+    longer than one minute of a vendor. At the same instant channels are freed first,
+    so the last call to start there sees all that are in progress.
     """
     start = F.unix_micros("call_start")
     calls = carried.where("duration_seconds > 0").select(
@@ -138,20 +139,17 @@ def vendor_peak_channels(carried: DataFrame) -> DataFrame:
     )
     change = F.explode(
         F.array(
-            F.struct(F.col("start").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("channels")),
-            F.struct(F.col("end").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("channels")),
+            F.struct(F.col("start").alias("at"), F.lit(1).alias("channels")),
+            F.struct(F.col("end").alias("at"), F.lit(-1).alias("channels")),
         )
     )
-    instants = (
-        calls.select("vendor", change.alias("c"))
-        .groupBy("vendor", F.col("c.at").alias("at"))
-        .agg(F.sum("c.started").alias("started"), F.sum("c.channels").alias("channels"))
-        .withColumn("minute", F.floor(F.col("at") / F.lit(60_000_000)))
+    changes = calls.select("vendor", change.alias("c")).select(
+        "vendor", "c.at", "c.channels", F.floor(F.col("c.at") / F.lit(60_000_000)).alias("minute")
     )
-    busy = running_sums(instants, ["vendor"], "minute", ["at"], {"in_progress": "channels"}).where("started > 0")
+    busy = running_sums(changes, ["vendor"], "minute", ["at", "channels"], {"in_progress": "channels"}).where("channels > 0")
     day = F.floor(F.col("at") / F.lit(MICROS_PER_DAY))
     first_peak = F.max(F.struct(F.col("in_progress"), (-F.col("at")).alias("earliest")))
-    days = busy.groupBy("vendor", day.alias("d")).agg(F.sum("started").alias("calls"), first_peak.alias("peak"))
+    days = busy.groupBy("vendor", day.alias("d")).agg(F.count(F.lit(1)).alias("calls"), first_peak.alias("peak"))
     return days.select(
         "vendor",
         F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
